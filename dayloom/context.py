@@ -11,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.operators import calendars, runs, versions
+from dayloom.operators import calendars, runs, versions, weather
+from dayloom.sources import forecasts, snapshots
 from dayloom.sources.tables import Landed
 
 
@@ -55,3 +56,39 @@ class Context:
     @cached_property
     def next_events(self) -> DataFrame:
         return calendars.next_events_per_calendar(self.upcoming_events)
+
+    @cached_property
+    def good_pulls(self) -> DataFrame:
+        return forecasts.good_pulls(self.landed.forecast_pulls)
+
+    @cached_property
+    def forecast_days(self) -> DataFrame:
+        return forecasts.forecast_days(self.good_pulls)
+
+    @cached_property
+    def run_locations(self) -> DataFrame:
+        return weather.run_locations(self.runs, self.landed.places, self.good_pulls)
+
+    @cached_property
+    def first_day(self) -> DataFrame:
+        return weather.forecast_first_day(self.run_locations, self.forecast_days)
+
+    @cached_property
+    def weather_moments(self) -> DataFrame:
+        return weather.weather_moments(self.first_day)
+
+    @cached_property
+    def good_snapshots(self) -> DataFrame:
+        return snapshots.good_snapshots(self.landed.service_snapshots)
+
+    @cached_property
+    def latest_snapshots(self) -> DataFrame:
+        return snapshots.latest_good_snapshot(self.runs, self.good_snapshots)
+
+    @cached_property
+    def project_dimension(self) -> DataFrame:
+        return snapshots.project_dimension(self.latest_snapshots, self.good_snapshots)
+
+    @cached_property
+    def label_dimension(self) -> DataFrame:
+        return snapshots.label_dimension(self.latest_snapshots, self.good_snapshots)

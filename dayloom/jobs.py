@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.context import Context
-from dayloom.operators import calendars, runs
+from dayloom.operators import calendars, runs, weather
+from dayloom.operators.weather import FIRST_DAY_FIELDS
+from dayloom.sources import forecasts
 
 
 def digest_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -77,3 +79,93 @@ def upcoming_events(spark: SparkSession, base: str) -> DataFrame:
 def next_events_per_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Per run and calendar, the earliest 100 upcoming events."""
     return Context(spark, base).next_events
+
+
+def forecast_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Typed forecast days of every good pull."""
+    return Context(spark, base).forecast_days
+
+
+def forecast_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast pulls set aside as failed or malformed."""
+    return forecasts.quarantine(Context(spark, base).landed.forecast_pulls)
+
+
+def forecast_fetch_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per cell and UTC date: pulls landed, good, failed, malformed and repeated."""
+    ctx = Context(spark, base)
+    pulls = ctx.landed.forecast_pulls
+    return weather.forecast_fetch_health(pulls, forecasts.classify_pulls(pulls))
+
+
+def run_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's place, coordinates, zone and latest good forecast pull."""
+    return Context(spark, base).run_locations
+
+
+def forecast_first_day(spark: SparkSession, base: str) -> DataFrame:
+    """First daily record of each run's chosen forecast pull."""
+    fd = Context(spark, base).first_day
+    return fd.select(*runs.RUN_KEY, "location_id", "forecast_fetched_at", *FIRST_DAY_FIELDS)
+
+
+def weather_moments(spark: SparkSession, base: str) -> DataFrame:
+    """Timed weather moments of each agenda run's forecast day."""
+    return Context(spark, base).weather_moments
+
+
+def weather_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's forecast alerts as list items and plain lines."""
+    return weather.weather_alerts(Context(spark, base).first_day)
+
+
+def weather_report_html(spark: SparkSession, base: str) -> DataFrame:
+    """The agenda's weather section as HTML list items."""
+    ctx = Context(spark, base)
+    return weather.weather_report_html(ctx.first_day, ctx.runs)
+
+
+def weather_report_text(spark: SparkSession, base: str) -> DataFrame:
+    """Plain-text weather report of each run with a forecast."""
+    ctx = Context(spark, base)
+    return weather.weather_report_text(ctx.first_day, ctx.runs)
+
+
+def weather_icon_glyphs(spark: SparkSession, base: str) -> DataFrame:
+    """Display glyph of each forecast day's condition code."""
+    return weather.weather_icon_glyphs(Context(spark, base).forecast_days)
+
+
+def moon_glyphs(spark: SparkSession, base: str) -> DataFrame:
+    """Nearest eighth and glyph of each forecast day's moon phase."""
+    return weather.moon_glyphs(Context(spark, base).forecast_days)
+
+
+def precip_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Precipitation sentence of each forecast day."""
+    return weather.precip_texts(Context(spark, base).forecast_days)
+
+
+def temperature_texts(spark: SparkSession, base: str) -> DataFrame:
+    """High and low texts of each forecast day."""
+    return weather.temperature_texts(Context(spark, base).forecast_days)
+
+
+def epoch_iso_texts(spark: SparkSession, base: str) -> DataFrame:
+    """UTC ISO-8601 texts of each forecast day's instants."""
+    return weather.epoch_iso_texts(Context(spark, base).forecast_days)
+
+
+def latest_good_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Per run and resource, the last good task-service fetch at or before the run."""
+    return Context(spark, base).latest_snapshots
+
+
+def project_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's projects, fields by key name, prefixed project_."""
+    return Context(spark, base).project_dimension
+
+
+def label_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's labels with the work-label flag."""
+    return Context(spark, base).label_dimension
