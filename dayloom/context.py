@@ -11,20 +11,28 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.operators import calendars, runs, versions, weather
+from dayloom.operators import activity, calendars, completions, runs, tasks, timeline, versions, weather
+from dayloom.plans import digests, outbox, sections
 from dayloom.sources import forecasts, snapshots
+from dayloom.sources.activity import activity_ingest
+from dayloom.sources.completed import completed_ingest
 from dayloom.sources.tables import Landed
 
 
 class Context:
     """Landed tables plus the derived tables most jobs start from."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, runs: DataFrame | None = None):
+        """``runs`` restricts every per-run result to the given digest runs
+        (as :func:`dayloom.operators.runs.digest_runs` returns them)."""
         self.landed = Landed(spark, base)
         self.spark = self.landed.spark
+        self._runs = runs
 
     @cached_property
     def runs(self) -> DataFrame:
+        if self._runs is not None:
+            return self._runs
         return runs.digest_runs(self.landed.digest_requests, self.landed.members)
 
     @cached_property
@@ -92,3 +100,129 @@ class Context:
     @cached_property
     def label_dimension(self) -> DataFrame:
         return snapshots.label_dimension(self.latest_snapshots, self.good_snapshots)
+
+    # Timeline and event sections.
+    @cached_property
+    def timeline(self) -> DataFrame:
+        return timeline.agenda_timeline(self.next_events, self.weather_moments, self.runs)
+
+    @cached_property
+    def event_dedup(self) -> DataFrame:
+        return timeline.event_dedup(self.timeline)
+
+    @cached_property
+    def events_today(self) -> DataFrame:
+        return timeline.agenda_events_today(self.event_dedup)
+
+    @cached_property
+    def events_tomorrow(self) -> DataFrame:
+        return timeline.agenda_events_tomorrow(self.event_dedup)
+
+    @cached_property
+    def journal_events(self) -> DataFrame:
+        return timeline.journal_events_day(self.next_events, self.runs)
+
+    # Tasks.
+    @cached_property
+    def tasks_with_projects(self) -> DataFrame:
+        return tasks.tasks_with_projects(self.landed.task_changes, self.runs, self.project_dimension)
+
+    @cached_property
+    def work_tasks(self) -> DataFrame:
+        return tasks.work_tasks_due(self.tasks_with_projects, self.label_dimension)
+
+    @cached_property
+    def other_tasks(self) -> DataFrame:
+        return tasks.other_tasks_due(self.tasks_with_projects, self.label_dimension)
+
+    @cached_property
+    def tomorrow_tasks(self) -> DataFrame:
+        return tasks.tasks_due_tomorrow(self.tasks_with_projects)
+
+    # Completions.
+    @cached_property
+    def completed(self) -> DataFrame:
+        return completed_ingest(self.landed.completed_pages)
+
+    @cached_property
+    def completed_since(self) -> DataFrame:
+        return completions.completed_since_midnight(self.landed.completed_pages, self.runs)
+
+    @cached_property
+    def completed_counts(self) -> DataFrame:
+        return completions.completed_counts(self.completed_since, self.runs)
+
+    @cached_property
+    def completed_with_projects(self) -> DataFrame:
+        return completions.completed_with_projects(self.completed_since, self.project_dimension)
+
+    @cached_property
+    def completed_dedup(self) -> DataFrame:
+        return completions.completed_dedup(self.completed_with_projects)
+
+    # Tracked time.
+    @cached_property
+    def activity_rows(self) -> DataFrame:
+        return activity_ingest(self.landed.activity_reports)
+
+    @cached_property
+    def activity_day_rows(self) -> DataFrame:
+        return activity.activity_day_rows(self.landed.activity_reports, self.runs)
+
+    @cached_property
+    def activity_totals(self) -> DataFrame:
+        return activity.activity_totals(self.activity_day_rows)
+
+    @cached_property
+    def activity_ranked(self) -> DataFrame:
+        return activity.activity_ranked(self.activity_totals)
+
+    # Rendering.
+    @cached_property
+    def section_rows(self) -> DataFrame:
+        return sections.all_section_rows(
+            {
+                "today_events": self.events_today,
+                "tomorrow_events": self.events_tomorrow,
+                "work_tasks": self.work_tasks,
+                "other_tasks": self.other_tasks,
+                "tomorrow_tasks": self.tomorrow_tasks,
+                "journal_events": self.journal_events,
+                "completed": self.completed_dedup,
+                "time": self.activity_ranked,
+            }
+        )
+
+    @cached_property
+    def section_tables(self) -> DataFrame:
+        return sections.section_html_tables(self.section_rows, self.journal_runs)
+
+    @cached_property
+    def placeholders(self) -> DataFrame:
+        return sections.empty_section_placeholders(self.runs, self.section_tables)
+
+    @cached_property
+    def date_labels(self) -> DataFrame:
+        return runs.date_labels(self.runs)
+
+    @cached_property
+    def agenda_digests(self) -> DataFrame:
+        return digests.agenda_digests(
+            self.runs,
+            self.landed.members,
+            self.placeholders,
+            self.section_tables,
+            weather.weather_report_html(self.first_day, self.runs),
+            weather.moon_for_runs(self.first_day),
+            self.date_labels,
+        )
+
+    @cached_property
+    def journal_digests(self) -> DataFrame:
+        return digests.journal_digests(
+            self.runs, self.landed.members, self.placeholders, self.section_tables, self.completed_counts
+        )
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        return outbox.messages(self.agenda_digests, self.journal_digests, self.landed.members)

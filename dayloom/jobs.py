@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.context import Context
-from dayloom.operators import calendars, runs, weather
+from dayloom.operators import activity, calendars, completions, recurrence, reports, runs, tasks, weather
+from dayloom.plans import outbox
+from dayloom.session import scratch_path
 from dayloom.operators.weather import FIRST_DAY_FIELDS
 from dayloom.sources import forecasts
 
@@ -169,3 +171,236 @@ def project_dimension(spark: SparkSession, base: str) -> DataFrame:
 def label_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Each run's labels with the work-label flag."""
     return Context(spark, base).label_dimension
+
+
+def recurring_instances(spark: SparkSession, base: str) -> DataFrame:
+    """Daily and weekly series expanded into instances within each run's two local days."""
+    ctx = Context(spark, base)
+    return recurrence.recurring_instances(recurrence.series_masters(ctx.current_events), ctx.runs)
+
+
+def agenda_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Agenda runs' kept calendar events united with their weather moments."""
+    return Context(spark, base).timeline.select(
+        "user_id", "as_of", "source", "calendar_id", "source_pos", "item_id", "start_ts", "summary", "time_label"
+    )
+
+
+def event_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One timeline item per run, start and summary: the first in source order."""
+    return Context(spark, base).event_dedup.select(
+        "user_id", "as_of", "source", "calendar_id", "source_pos", "item_id", "start_ts", "summary", "dup_count"
+    )
+
+
+def agenda_events_today(spark: SparkSession, base: str) -> DataFrame:
+    """The rest of today's items of each agenda run."""
+    return Context(spark, base).events_today
+
+
+def agenda_events_tomorrow(spark: SparkSession, base: str) -> DataFrame:
+    """Tomorrow's items of each agenda run."""
+    return Context(spark, base).events_tomorrow
+
+
+def journal_events_day(spark: SparkSession, base: str) -> DataFrame:
+    """The journal run's whole-day events, deduplicated."""
+    return Context(spark, base).journal_events
+
+
+def tasks_with_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Each agenda run's open tasks joined to its projects."""
+    return Context(spark, base).tasks_with_projects.drop("local_date")
+
+
+def work_tasks_due(spark: SparkSession, base: str) -> DataFrame:
+    """Due or overdue tasks carrying the work label."""
+    return Context(spark, base).work_tasks
+
+
+def other_tasks_due(spark: SparkSession, base: str) -> DataFrame:
+    """Due or overdue tasks without the work label."""
+    return Context(spark, base).other_tasks
+
+
+def tasks_due_tomorrow(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks due tomorrow."""
+    return Context(spark, base).tomorrow_tasks
+
+
+def overdue_task_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per agenda run: due-today, overdue and undated counts, oldest overdue date."""
+    ctx = Context(spark, base)
+    return tasks.overdue_task_summary(ctx.tasks_with_projects, ctx.runs)
+
+
+def completed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct completions from overlapping pages, with parsed instants."""
+    return Context(spark, base).completed
+
+
+def completed_since_midnight(spark: SparkSession, base: str) -> DataFrame:
+    """Per journal run, distinct completions since local midnight."""
+    return Context(spark, base).completed_since
+
+
+def completed_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per journal run, the number of completions since local midnight."""
+    return Context(spark, base).completed_counts
+
+
+def completed_with_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Today's completions joined to the run's projects."""
+    return Context(spark, base).completed_with_projects
+
+
+def completed_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Today's completions, one per task text and project name."""
+    return Context(spark, base).completed_dedup
+
+
+def daily_completion_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and local date: completions, distinct tasks and texts."""
+    ctx = Context(spark, base)
+    return completions.daily_completion_trend(ctx.completed, ctx.landed.members)
+
+
+def activity_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of each user-day's latest time-tracker report."""
+    return Context(spark, base).activity_rows
+
+
+def activity_day_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Per journal run, the tracked-time rows of its local date."""
+    return Context(spark, base).activity_day_rows
+
+
+def activity_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per journal run and activity, total seconds and entries."""
+    return Context(spark, base).activity_totals
+
+
+def activity_ranked(spark: SparkSession, base: str) -> DataFrame:
+    """The journal's time section: ranked activities with minutes."""
+    return Context(spark, base).activity_ranked
+
+
+def activity_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Per journal run, seconds per local hour and activity."""
+    return activity.activity_by_hour(Context(spark, base).activity_day_rows)
+
+
+def minutes_spent(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes at one decimal for every unpacked time-tracker row."""
+    return activity.minutes_spent(Context(spark, base).activity_rows)
+
+
+def weekly_activity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and week, ranked time per activity."""
+    return activity.weekly_activity_report(Context(spark, base).activity_rows)
+
+
+def approx_activity_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per activity, approximate median and 95th percentile of daily seconds."""
+    return activity.approx_activity_quantiles(Context(spark, base).activity_rows)
+
+
+def section_html_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's non-empty sections as escaped HTML tables."""
+    return Context(spark, base).section_tables
+
+
+def empty_section_placeholders(spark: SparkSession, base: str) -> DataFrame:
+    """Every section of every run, with placeholders for empty ones."""
+    return Context(spark, base).placeholders
+
+
+def agenda_digests(spark: SparkSession, base: str) -> DataFrame:
+    """The morning agenda of every agenda run."""
+    return Context(spark, base).agenda_digests
+
+
+def journal_digests(spark: SparkSession, base: str) -> DataFrame:
+    """The evening journal of every journal run."""
+    return Context(spark, base).journal_digests
+
+
+def outbox_write(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write every digest as a message into a partitioned outbox and return what it holds.
+
+    ``path`` defaults to a new folder under the session's checkpoint root.
+    """
+    path = path or scratch_path(spark, "outbox")
+    outbox.write_outbox(Context(spark, base).messages, path)
+    return outbox.read_outbox(spark, path)
+
+
+def digest_backfill_resume(
+    spark: SparkSession,
+    base: str,
+    window: tuple[str, str] = ("1970-01-01 00:00:00", "9999-12-31 00:00:00"),
+    outbox_path: str | None = None,
+    state_path: str | None = None,
+    batch_size: int = 4,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Backfill the outbox for requests in ``window`` in restartable partition batches.
+
+    Rerunning with the same ``outbox_path`` and ``state_path`` resumes: finished
+    partitions are skipped, an interrupted one is redone whole.
+    """
+    from pyspark.sql import functions as F
+
+    root = scratch_path(spark, "backfill")
+    outbox_path = outbox_path or f"{root}/outbox"
+    state_path = state_path or f"{root}/state"
+    ctx = Context(spark, base)
+
+    def build(batch_runs):
+        return Context(spark, base, runs=batch_runs).messages
+
+    parts = outbox.backfill(
+        spark, build, ctx.runs, ctx.landed.digest_requests, window, outbox_path, state_path,
+        batch_size=batch_size, stop_after=stop_after,
+    )
+    keys = spark.createDataFrame(parts, "kind string, local_date string").select(
+        "kind", F.col("local_date").cast("date").alias("local_date")
+    )
+    return outbox.read_outbox(spark, outbox_path).join(F.broadcast(keys), ["kind", "local_date"], "left_semi")
+
+
+def busy_blocks_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's overlapping timed events merged into busy blocks."""
+    ctx = Context(spark, base)
+    return reports.busy_blocks_per_day(ctx.current_events, ctx.landed.members)
+
+
+def daily_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and local date: events, all-day events, calendars, tentative."""
+    ctx = Context(spark, base)
+    return reports.daily_event_counts(ctx.current_events, ctx.landed.members)
+
+
+def snapshot_fetch_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per resource and UTC date: fetches, failures and users without a good fetch."""
+    return reports.snapshot_fetch_health(Context(spark, base).landed.service_snapshots)
+
+
+def stale_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and calendar: repeats and stale versions landed after newer ones."""
+    return reports.stale_delivery_report(Context(spark, base).landed.calendar_items)
+
+
+def project_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's project outline: parents, depth and full paths."""
+    return reports.project_paths(Context(spark, base).good_snapshots)
+
+
+def approx_active_users_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC date, the estimated number of users with an event starting."""
+    return reports.approx_active_users_per_day(Context(spark, base).current_events)
+
+
+def approx_top_event_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Event titles making up at least one percent of current events."""
+    return reports.approx_top_event_titles(Context(spark, base).current_events)
