@@ -16,24 +16,47 @@ from dayloom.plans import digests, outbox, sections
 from dayloom.sources import forecasts, snapshots
 from dayloom.sources.activity import activity_ingest
 from dayloom.sources.completed import completed_ingest
+from dayloom.session import materialize
 from dayloom.sources.tables import Landed
 
 
 class Context:
     """Landed tables plus the derived tables most jobs start from."""
 
-    def __init__(self, spark: SparkSession, base: str, runs: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        runs: DataFrame | None = None,
+        materialized: frozenset[str] | bool = False,
+    ):
         """``runs`` restricts every per-run result to the given digest runs
-        (as :func:`dayloom.operators.runs.digest_runs` returns them)."""
+        (as :func:`dayloom.operators.runs.digest_runs` returns them).
+
+        ``materialized`` names the shared intermediates written once as
+        tables under the checkpoint root (see :func:`dayloom.session.materialize`);
+        ``True`` writes all of them; ``False`` (the default) none, so every
+        result is one lazy plan that Catalyst optimises as a whole, reusing
+        shared exchanges.  Writing intermediates pays off when the same
+        Context serves several actions or the upstream work is large.
+        """
         self.landed = Landed(spark, base)
         self.spark = self.landed.spark
         self._runs = runs
+        self.materialized = materialized
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        m = self.materialized
+        if m is True or (m and name in m):
+            return materialize(df, name)
+        return df
 
     @cached_property
     def runs(self) -> DataFrame:
-        if self._runs is not None:
-            return self._runs
-        return runs.digest_runs(self.landed.digest_requests, self.landed.members)
+        r = self._runs
+        if r is None:
+            r = runs.digest_runs(self.landed.digest_requests, self.landed.members)
+        return self._shared(r, "runs")
 
     @cached_property
     def agenda_runs(self) -> DataFrame:
@@ -63,7 +86,10 @@ class Context:
 
     @cached_property
     def next_events(self) -> DataFrame:
-        return calendars.next_events_per_calendar(self.upcoming_events)
+        return self._shared(
+            calendars.next_events_per_calendar(self.upcoming_events),
+            "next-events",
+        )
 
     @cached_property
     def good_pulls(self) -> DataFrame:
@@ -79,7 +105,10 @@ class Context:
 
     @cached_property
     def first_day(self) -> DataFrame:
-        return weather.forecast_first_day(self.run_locations, self.forecast_days)
+        return self._shared(
+            weather.forecast_first_day(self.run_locations, self.forecast_days),
+            "first-day",
+        )
 
     @cached_property
     def weather_moments(self) -> DataFrame:
@@ -95,11 +124,17 @@ class Context:
 
     @cached_property
     def project_dimension(self) -> DataFrame:
-        return snapshots.project_dimension(self.latest_snapshots, self.good_snapshots)
+        return self._shared(
+            snapshots.project_dimension(self.latest_snapshots, self.good_snapshots),
+            "projects",
+        )
 
     @cached_property
     def label_dimension(self) -> DataFrame:
-        return snapshots.label_dimension(self.latest_snapshots, self.good_snapshots)
+        return self._shared(
+            snapshots.label_dimension(self.latest_snapshots, self.good_snapshots),
+            "labels",
+        )
 
     # Timeline and event sections.
     @cached_property
@@ -125,7 +160,10 @@ class Context:
     # Tasks.
     @cached_property
     def tasks_with_projects(self) -> DataFrame:
-        return tasks.tasks_with_projects(self.landed.task_changes, self.runs, self.project_dimension)
+        return self._shared(
+            tasks.tasks_with_projects(self.landed.task_changes, self.runs, self.project_dimension),
+            "tasks",
+        )
 
     @cached_property
     def work_tasks(self) -> DataFrame:
@@ -146,7 +184,10 @@ class Context:
 
     @cached_property
     def completed_since(self) -> DataFrame:
-        return completions.completed_since_midnight(self.landed.completed_pages, self.runs)
+        return self._shared(
+            completions.completed_since_midnight(self.landed.completed_pages, self.runs),
+            "completed-since",
+        )
 
     @cached_property
     def completed_counts(self) -> DataFrame:
@@ -167,7 +208,10 @@ class Context:
 
     @cached_property
     def activity_day_rows(self) -> DataFrame:
-        return activity.activity_day_rows(self.landed.activity_reports, self.runs)
+        return self._shared(
+            activity.activity_day_rows(self.landed.activity_reports, self.runs),
+            "activity-day-rows",
+        )
 
     @cached_property
     def activity_totals(self) -> DataFrame:
@@ -195,7 +239,10 @@ class Context:
 
     @cached_property
     def section_tables(self) -> DataFrame:
-        return sections.section_html_tables(self.section_rows, self.journal_runs)
+        return self._shared(
+            sections.section_html_tables(self.section_rows, self.journal_runs),
+            "sections",
+        )
 
     @cached_property
     def placeholders(self) -> DataFrame:

@@ -9,7 +9,12 @@ from dayloom.functions.times import parse_iso_date
 from dayloom.operators.versions import in_interval, task_intervals
 
 RUN = ["user_id", "as_of"]
-TASK_ORDER = [F.col("project_order").asc_nulls_last(), F.col("item_order"), F.col("task_id")]
+
+
+def task_order() -> list[F.Column]:
+    """Project order (unmatched projects last), then task order, then id."""
+    return [F.col("project_order").asc_nulls_last(), F.col("item_order"), F.col("task_id")]
+
 SECTION_COLUMNS = ["user_id", "as_of", "seq", "task_id", "content", "project_name", "due_date"]
 
 
@@ -28,7 +33,7 @@ def tasks_with_projects(changes: DataFrame, runs: DataFrame, projects: DataFrame
         *RUN, "project_id", "project_name", "project_order"
     )
     t = open_tasks.join(p, [*RUN, "project_id"], "left")
-    w = Window.partitionBy(*RUN).orderBy(*TASK_ORDER)
+    w = Window.partitionBy(*RUN).orderBy(*task_order())
     return t.select(
         *RUN,
         F.row_number().over(w).cast("int").alias("seq"),
@@ -45,7 +50,7 @@ def tasks_with_projects(changes: DataFrame, runs: DataFrame, projects: DataFrame
 
 
 def _renumbered(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*RUN).orderBy(*TASK_ORDER)
+    w = Window.partitionBy(*RUN).orderBy(*task_order())
     return rows.withColumn("seq", F.row_number().over(w).cast("int")).select(*SECTION_COLUMNS)
 
 

@@ -9,7 +9,10 @@ from dayloom.functions.times import clock_12h
 
 RUN = ["user_id", "as_of"]
 # Source order: calendars by wanted position, weather moments last.
-SOURCE_ORDER = [F.col("source_pos").asc_nulls_last(), F.col("calendar_id"), F.col("item_id")]
+
+
+def source_order() -> list[F.Column]:
+    return [F.col("source_pos").asc_nulls_last(), F.col("calendar_id"), F.col("item_id")]
 
 
 def agenda_timeline(next_events: DataFrame, moments: DataFrame, runs: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def agenda_events_between(dedup: DataFrame, lo: str, hi: str) -> DataFrame:
     """Items with ``lo < start_ts < hi`` (both strict), numbered in start order."""
     lo_col = F.col("as_of") if lo == "as_of" else F.col(lo)
     kept = dedup.filter((F.col("start_ts") > lo_col) & (F.col("start_ts") < F.col(hi)))
-    out = _numbered(kept, [F.col("start_ts"), *SOURCE_ORDER])
+    out = _numbered(kept, [F.col("start_ts"), *source_order()])
     return out.select(*RUN, "seq", "start_ts", "time_label", "summary", "source")
 
 
@@ -103,7 +106,7 @@ def journal_events_day(next_events: DataFrame, runs: DataFrame) -> DataFrame:
     j = j.filter((F.col("start_ts") > F.col("d0")) & (F.col("start_ts") < F.col("d1")))
     j = j.select(*RUN, "calendar_id", "source_pos", F.col("event_id").alias("item_id"), "start_ts", "summary", "zone")
     kept = keep_first(j, group=[*RUN, "start_ts", "summary"], order=["source_pos", "calendar_id", "item_id"])
-    out = _numbered(kept, [F.col("start_ts"), *SOURCE_ORDER])
+    out = _numbered(kept, [F.col("start_ts"), *source_order()])
     return out.select(
         *RUN, "seq", "start_ts", clock_12h("start_ts", "zone").alias("time_label"), "summary"
     )

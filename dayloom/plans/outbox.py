@@ -100,6 +100,18 @@ def record_finished(spark: SparkSession, state: str, kind: str, day: str, rows:
     out.close()
 
 
+def _marker_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def backfill(
     spark: SparkSession,
     build_messages,
@@ -108,18 +120,24 @@ def backfill(
     window: tuple[str, str],
     outbox: str,
     state: str,
-    batch_size: int = 4,
+    batch_size: int = 8,
     stop_after: int | None = None,
 ) -> list[tuple[str, str]]:
     """Write digests for every (kind, local_date) partition touched by requests in
     ``window`` = [from, to) on ``requested_at``, in restartable batches.
 
-    ``build_messages(runs)`` returns the messages of the given runs.  Each batch
-    writes its partitions whole (dynamic overwrite), then records each one as
-    finished.  A restart skips finished partitions; a partition interrupted
-    mid-write is not recorded and is rewritten whole.  ``stop_after`` stops
-    after that many batches (to exercise restarts).  Returns the partitions
-    covered by the window.
+    Step 1 builds the messages of every run in the touched partitions once,
+    with ``build_messages(runs)``, into a staging table under ``state``; a
+    marker records that staging finished, so a restart does not rebuild it.
+    Writing the staging table also cuts the long digest lineage, so later
+    steps never recompute it after a lost executor.
+
+    Step 2 commits partitions in batches of ``batch_size``: each batch copies
+    its partitions whole from staging into ``outbox`` (dynamic overwrite) and
+    then records each partition as finished.  A restart skips finished
+    partitions; one interrupted mid-copy is not recorded and is copied again
+    whole.  ``stop_after`` stops after that many batches (to exercise
+    restarts).  Returns the partitions covered by the window.
     """
     lo, hi = window
     touched = (
@@ -129,12 +147,22 @@ def backfill(
         )
         .select("user_id", "kind", "as_of")
         .join(runs.select("user_id", "kind", "as_of", "local_date"), ["user_id", "kind", "as_of"])
-        .select("kind", F.col("local_date").cast("string").alias("local_date"))
+        .select("kind", "local_date")
         .distinct()
     )
-    # The partition list is one row per (kind, date): small, and only used to
-    # schedule batches.
-    parts = sorted((r["kind"], r["local_date"]) for r in touched.collect())
+    staging = os.path.join(state, "staging")
+    staged = os.path.join(state, "staging.done")
+    if not _marker_exists(spark, staged):
+        batch_runs = runs.join(F.broadcast(touched), ["kind", "local_date"], "left_semi")
+        write_outbox(build_messages(batch_runs), staging)
+        _touch(spark, staged)
+    staged_rows = spark.read.parquet(staging)
+    # One row per (kind, date): small, and only used to schedule the commits.
+    counts = {
+        (r["kind"], str(r["local_date"])): r["n"]
+        for r in staged_rows.groupBy("kind", "local_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    parts = sorted(counts)
     done = finished_partitions(spark, state)
     todo = [p for p in parts if p not in done]
     for i in range(0, len(todo), batch_size):
@@ -144,18 +172,7 @@ def backfill(
         keys = spark.createDataFrame(batch, "kind string, local_date string").select(
             "kind", F.col("local_date").cast("date").alias("local_date")
         )
-        batch_runs = runs.join(F.broadcast(keys), ["kind", "local_date"], "left_semi")
-        msgs = build_messages(batch_runs)
-        write_outbox(msgs, outbox)
-        counts = {
-            (r["kind"], str(r["local_date"])): r["n"]
-            for r in spark.read.parquet(outbox)
-            .join(F.broadcast(keys), ["kind", "local_date"], "left_semi")
-            .groupBy("kind", "local_date")
-            .count()
-            .withColumnRenamed("count", "n")
-            .collect()
-        }
+        write_outbox(staged_rows.join(F.broadcast(keys), ["kind", "local_date"], "left_semi"), outbox)
         for kind, day in batch:
-            record_finished(spark, state, kind, day, counts.get((kind, day), 0))
+            record_finished(spark, state, kind, day, counts[(kind, day)])
     return parts

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Instants are stored in UTC; all local-time logic converts explicitly with
 # zone columns, so the session zone must be UTC for the conversions to hold.
@@ -47,3 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Used for intermediates that many later steps share (the runs, per-run
+    events, dimensions, rendered sections).  The written table cuts the
+    lineage, so a lost executor never forces the upstream plan to rerun, and
+    every later plan starts from a small scan instead of re-deriving and
+    re-analysing the whole sub-plan.  Reading Parquet back keeps column
+    pruning and filter pushdown for the consumers.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

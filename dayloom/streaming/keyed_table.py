@@ -1,0 +1,76 @@
+"""A persistent table with one row per key, upserted batch by batch.
+
+Rows are stored as Parquet partitioned by ``bucket`` = hash(key) mod N.  An
+upsert touches only the buckets its rows hash to: it reads those buckets,
+combines them with the incoming rows, writes the result to a staging folder
+and then replaces exactly those buckets (dynamic partition overwrite).  The
+staging write cuts lineage before the table is overwritten, so the job never
+reads files it is replacing.  Replaying a batch gives the same table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 16):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.buckets = buckets
+        self.data = os.path.join(path, "data")
+        self.staging = os.path.join(path, "staging")
+
+    def _fs_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _delete_own(self, path: str) -> None:
+        """Remove a staging folder this table wrote in the current run."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+    def exists(self) -> bool:
+        return self._fs_exists(self.data)
+
+    def read(self) -> DataFrame:
+        """All stored rows (without the bucket column)."""
+        return self.spark.read.parquet(self.data).drop("bucket")
+
+    def upsert(self, rows: DataFrame, batch_id: int, order: list[str] | None = None) -> None:
+        """Merge ``rows`` (unique per key) into the table.
+
+        With ``order``, the stored and incoming rows of a key are compared and
+        the greatest by ``order`` stays (an order-free merge).  Without it the
+        incoming row replaces the stored one.
+        """
+        incoming = rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)))
+        if self.exists():
+            touched = incoming.select("bucket").distinct()
+            stored = self.spark.read.parquet(self.data).join(F.broadcast(touched), "bucket", "left_semi")
+            if order is None:
+                stored = stored.join(incoming.select(*self.key), self.key, "left_anti")
+                merged = stored.unionByName(incoming)
+            else:
+                both = stored.unionByName(incoming)
+                best = F.max(F.struct(*[F.col(c) for c in order], F.struct(*both.columns).alias("_r")))
+                merged = both.groupBy(*self.key).agg(best.alias("_b")).select("_b._r.*")
+        else:
+            merged = incoming
+        stage = os.path.join(self.staging, f"batch={batch_id}")
+        merged.write.mode("overwrite").parquet(stage)
+        (
+            self.spark.read.parquet(stage)
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.data)
+        )
+        self._delete_own(stage)
