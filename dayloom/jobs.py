@@ -404,3 +404,10 @@ def approx_active_users_per_day(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_event_titles(spark: SparkSession, base: str) -> DataFrame:
     """Event titles making up at least one percent of current events."""
     return reports.approx_top_event_titles(Context(spark, base).current_events)
+
+
+def productivity_score_model(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out predictions of a productivity-score model trained on report rows."""
+    from dayloom.operators.productivity import productivity_score_model as fit_and_predict
+
+    return fit_and_predict(Context(spark, base).activity_rows)
