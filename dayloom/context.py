@@ -28,17 +28,19 @@ class Context:
         spark: SparkSession,
         base: str,
         runs: DataFrame | None = None,
-        materialized: frozenset[str] | bool = False,
+        materialized: frozenset[str] | bool = frozenset({"runs"}),
     ):
         """``runs`` restricts every per-run result to the given digest runs
         (as :func:`dayloom.operators.runs.digest_runs` returns them).
 
         ``materialized`` names the shared intermediates written once as
         tables under the checkpoint root (see :func:`dayloom.session.materialize`);
-        ``True`` writes all of them; ``False`` (the default) none, so every
-        result is one lazy plan that Catalyst optimises as a whole, reusing
-        shared exchanges.  Writing intermediates pays off when the same
-        Context serves several actions or the upstream work is large.
+        ``True`` writes all of them; ``False`` none, so every result is one
+        lazy plan.  By default only the runs are written: every per-run step
+        starts from them, each with its own column pruning, so without the
+        written table each branch would re-aggregate the requests in its own
+        shuffle.  Other intermediates stay lazy and Catalyst optimises the
+        rest of a digest as one plan.
         """
         self.landed = Landed(spark, base)
         self.spark = self.landed.spark
