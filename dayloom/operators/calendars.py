@@ -143,22 +143,27 @@ def upcoming_events(
     account) are salted so that no single task takes them whole.
     """
     probes = run_calendars(runs, resolution)
-    versions = event_intervals(items)
+    # Instants are parsed once per version, before the run join multiplies rows.
+    # A run inside an interval whose winner is cancelled sees no event, which
+    # is the same as that interval not being there, so those are dropped first.
+    versions = event_intervals(items, columns=["status", "summary", "start", "end", "cal_zone"])
+    versions = with_instants(versions.filter(F.col("status") != "cancelled")).select(
+        "user_id", "calendar_id", "event_id", "summary", "start_ts", "journal_start_ts", "end_ts",
+        "valid_from", "valid_to",
+    )
     hot = hot_keys(items.select("user_id", "calendar_id"), ["user_id", "calendar_id"], rows_per_task)
     facts = salt_facts(versions, hot, ["user_id", "calendar_id"], F.col("event_id"))
     probes = salt_probes(probes, hot, ["user_id", "calendar_id"])
-    seen = probes.join(facts, ["user_id", "calendar_id", "_salt"], "inner").filter(
-        in_interval("as_of") & (F.col("status") != "cancelled")
-    )
-    ev = with_instants(seen)
-    start = F.when(F.col("kind") == "journal", F.col("journal_start_ts")).otherwise(
-        F.col("start_ts")
+    start = F.when(F.col("kind") == "journal", F.col("journal_start_ts")).otherwise(F.col("start_ts"))
+    seen = (
+        probes.join(facts, ["user_id", "calendar_id", "_salt"], "inner")
+        .filter(in_interval("as_of"))
+        .withColumn("start_ts", start)
     )
-    ev = ev.withColumn("start_ts", start)
     upcoming = (F.col("end_ts") > F.col("as_of")) | (
         F.col("end_ts").isNull() & (F.col("start_ts") > F.col("as_of"))
     )
-    return ev.filter(upcoming).select(
+    return seen.filter(upcoming).select(
         *RUN_KEY,
         "calendar_id",
         "event_id",

@@ -98,30 +98,43 @@ def current_events(items: DataFrame, cutoff=None) -> DataFrame:
     )
 
 
-def event_intervals(items: DataFrame) -> DataFrame:
+def event_intervals(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per event key, each winner with the landing-time interval it is current in.
 
     Columns: the event columns, ``version_count`` (distinct rows seen by then),
     ``valid_from`` and ``valid_to`` (null = still current).  Cancelled winners
     are kept so a run inside a cancellation interval sees no event.
+
+    With ``columns``, only those winner columns are carried and no version
+    count is kept: repeated rows cannot change a maximum, so the exact-repeat
+    removal (a shuffle of whole rows, long descriptions included) is skipped
+    and only the needed columns cross the shuffle.
     """
-    rows = _distinct_by_key(items, EVENT_KEY, ITEM_ALL)
-    per_instant = rows.groupBy(*EVENT_KEY, "fetched_at").agg(
-        F.max(_winner_struct(["updated", "fetched_at"], ITEM_ALL)).alias("best"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    counted = columns is None
+    cols = ITEM_ALL if counted else list(dict.fromkeys([*EVENT_KEY, "updated", "fetched_at", *columns]))
+    if counted:
+        rows = _distinct_by_key(items, EVENT_KEY, cols)
+    else:
+        rows = items.select(*cols)
+    aggs = [F.max(_winner_struct(["updated", "fetched_at"], cols)).alias("best")]
+    if counted:
+        aggs.append(F.count(F.lit(1)).alias("n"))
+    per_instant = rows.groupBy(*EVENT_KEY, "fetched_at").agg(*aggs)
     w = Window.partitionBy(*EVENT_KEY).orderBy("fetched_at")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = per_instant.select(
+    out = [
         *EVENT_KEY,
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(w).alias("valid_to"),
         F.max("best").over(upto).alias("w"),
-        F.sum("n").over(upto).cast("int").alias("version_count"),
-    )
+    ]
+    if counted:
+        out.append(F.sum("n").over(upto).cast("int").alias("version_count"))
+    spans = per_instant.select(*out)
+    keep = EVENT_COLUMNS if counted else [c for c in cols]
     return spans.select(
-        *[F.col(f"w.{c}").alias(c) for c in EVENT_COLUMNS],
-        "version_count",
+        *[F.col(f"w.{c}").alias(c) for c in keep],
+        *(["version_count"] if counted else []),
         "valid_from",
         "valid_to",
     )
