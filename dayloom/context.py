@@ -260,7 +260,6 @@ class Context:
             self.runs,
             self.landed.members,
             self.placeholders,
-            self.section_tables,
             weather.weather_report_html(self.first_day, self.runs),
             weather.moon_for_runs(self.first_day),
             self.date_labels,
@@ -269,7 +268,7 @@ class Context:
     @cached_property
     def journal_digests(self) -> DataFrame:
         return digests.journal_digests(
-            self.runs, self.landed.members, self.placeholders, self.section_tables, self.completed_counts
+            self.runs, self.landed.members, self.placeholders, self.completed_counts
         )
 
     @cached_property

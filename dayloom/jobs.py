@@ -312,7 +312,7 @@ def section_html_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def empty_section_placeholders(spark: SparkSession, base: str) -> DataFrame:
     """Every section of every run, with placeholders for empty ones."""
-    return Context(spark, base).placeholders
+    return Context(spark, base).placeholders.drop("row_count")
 
 
 def agenda_digests(spark: SparkSession, base: str) -> DataFrame:

@@ -15,11 +15,9 @@ from dayloom.functions.text import html_escape
 RUN = ["user_id", "kind", "as_of"]
 
 
-def _per_run(placeholders: DataFrame, tables: DataFrame, kind: str) -> DataFrame:
+def _per_run(placeholders: DataFrame, kind: str) -> DataFrame:
     """Sections of one kind as columns: ``<section>`` content and ``<section>_n`` row counts."""
-    p = placeholders.filter(F.col("kind") == kind).join(
-        tables.select(*RUN, "section", "row_count"), [*RUN, "section"], "left"
-    )
+    p = placeholders.filter(F.col("kind") == kind)
     from dayloom.plans.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS
 
     names = AGENDA_SECTIONS if kind == "agenda" else JOURNAL_SECTIONS
@@ -43,7 +41,6 @@ def agenda_digests(
     runs: DataFrame,
     members: DataFrame,
     placeholders: DataFrame,
-    tables: DataFrame,
     weather_html: DataFrame,
     moon: DataFrame,
     labels: DataFrame,
@@ -53,7 +50,7 @@ def agenda_digests(
     still gets every placeholder; a missing forecast leaves the weather empty."""
     r = runs.filter(F.col("kind") == "agenda").select(*RUN, "local_date")
     r = r.join(members.select("user_id", "display_name"), "user_id", "left")
-    s = _per_run(placeholders, tables, "agenda")
+    s = _per_run(placeholders, "agenda")
     w = weather_html.select("user_id", "as_of", "icon_glyph", F.col("html").alias("weather"))
     m = moon.filter(F.col("kind") == "agenda").select("user_id", "as_of", "moon_glyph")
     lb = labels.filter(F.col("kind") == "agenda").select("user_id", "as_of", "today_header", "tomorrow_header")
@@ -108,13 +105,12 @@ def journal_digests(
     runs: DataFrame,
     members: DataFrame,
     placeholders: DataFrame,
-    tables: DataFrame,
     counts: DataFrame,
 ) -> DataFrame:
     """One journal per journal run: today's events, tasks completed today, time."""
     r = runs.filter(F.col("kind") == "journal").select(*RUN, "local_date")
     r = r.join(members.select("user_id", "display_name"), "user_id", "left")
-    s = _per_run(placeholders, tables, "journal")
+    s = _per_run(placeholders, "journal")
     d = r.join(s, RUN, "left").join(counts, ["user_id", "as_of"], "left")
 
     def part(c):

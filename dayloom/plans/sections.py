@@ -117,11 +117,18 @@ def _placeholder() -> F.Column:
 
 
 def empty_section_placeholders(runs: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every section of every run: its table, or the fixed message when empty."""
+    """Every section of every run: its table, or the fixed message when empty,
+    with the section's ``row_count`` (0 when empty)."""
     all_sections = runs.select(*RUN, F.explode(_sections_of_kind()).alias("section"))
     j = all_sections.join(tables, [*RUN, "section"], "left")
     empty = F.coalesce(F.col("row_count"), F.lit(0)) == 0
     content = F.when(empty & (F.col("section") != "time"), _placeholder()).otherwise(
         F.coalesce(F.col("html"), F.lit(EMPTY_TABLE))
     )
-    return j.select(*RUN, "section", empty.alias("is_empty"), content.alias("content"))
+    return j.select(
+        *RUN,
+        "section",
+        empty.alias("is_empty"),
+        content.alias("content"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("int").alias("row_count"),
+    )
