@@ -6,4 +6,4 @@ days at once.  Every job is a lazy DataFrame plan; nothing is collected to
 the driver.
 """
 
-__all__ = ["queries"]
+__all__ = ["jobs"]
