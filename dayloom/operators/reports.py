@@ -200,17 +200,16 @@ def approx_top_event_titles(current: DataFrame, min_share: float = 0.01) -> Data
     """Normalised titles holding at least ``min_share`` of all titled current events.
 
     Counts come from a partial-then-final aggregate per title; the total is a
-    one-row aggregate joined back on a constant key (a one-row broadcast).
+    scalar subquery (one global count, computed once), so no join is needed.
     """
     t = current.select(F.lower(F.trim("summary")).alias("title")).filter(
         F.col("title").isNotNull() & (F.col("title") != "")
     )
-    counts = t.groupBy("title").agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
-    total = t.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
-    j = counts.join(F.broadcast(total), "_k", "inner")
-    j = j.filter(F.col("n") >= F.col("total") * F.lit(min_share))
-    return j.select(
+    counts = t.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    total = t.select(F.count(F.lit(1))).scalar()
+    kept = counts.filter(F.col("n") >= total * F.lit(min_share))
+    return kept.select(
         "title",
         F.col("n").cast("double").alias("approx_count"),
-        (F.col("n") / F.col("total")).alias("share"),
+        (F.col("n") / total).alias("share"),
     )
