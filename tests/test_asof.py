@@ -1,4 +1,4 @@
-"""As-of lookup against a brute-force scan, and salted joins against unsalted ones."""
+"""As-of lookup against a brute-force scan (on made-up rows), and salted joins against unsalted ones."""
 
 import datetime as dt
 import random

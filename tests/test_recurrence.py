@@ -1,4 +1,7 @@
-"""Recurring series against a brute-force expansion with Python's zoneinfo."""
+"""Recurring series against a brute-force expansion with Python's zoneinfo.
+
+The series and runs are made up for the test.
+"""
 
 import datetime as dt
 from zoneinfo import ZoneInfo

@@ -1,4 +1,7 @@
-"""Versioned upserts: order-free, replay-safe, and consistent with per-run intervals."""
+"""Versioned upserts: order-free, replay-safe, and consistent with per-run intervals.
+
+All event and task rows here are made up for the tests.
+"""
 
 import datetime as dt
 
