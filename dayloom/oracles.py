@@ -154,3 +154,32 @@ ORACLE_SQL: dict[str, str] = {
     "daily_completion_trend": DAILY_COMPLETION_TREND_SQL,
     "request_lateness_report": REQUEST_LATENESS_REPORT_SQL,
 }
+
+
+# Statements of jobs with timestamp columns, compared by the tests after
+# normalising instants to UTC.
+STALE_DELIVERY_REPORT_SQL = """
+WITH raw AS (
+    SELECT user_id, calendar_id, count(*) AS raw_rows, max(fetched_at) AS last_fetched_at
+    FROM calendar_items GROUP BY ALL
+),
+d AS (SELECT DISTINCT * FROM calendar_items),
+flagged AS (
+    SELECT d.user_id, d.calendar_id, d.event_id,
+           EXISTS (
+               SELECT 1 FROM d AS e
+               WHERE e.user_id = d.user_id AND e.calendar_id = d.calendar_id AND e.event_id = d.event_id
+                 AND e.fetched_at < d.fetched_at AND e.updated > d.updated
+           ) AS stale
+    FROM d
+)
+SELECT f.user_id, f.calendar_id, count(*) AS "rows", any_value(raw.raw_rows) - count(*) AS repeated,
+       count(DISTINCT f.event_id) AS events, count(*) FILTER (WHERE f.stale) AS stale,
+       any_value(raw.last_fetched_at) AS last_fetched_at
+FROM flagged f JOIN raw USING (user_id, calendar_id)
+GROUP BY f.user_id, f.calendar_id
+"""
+
+TIMESTAMPED_SQL: dict[str, str] = {
+    "stale_delivery_report": STALE_DELIVERY_REPORT_SQL,
+}

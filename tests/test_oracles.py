@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from dayloom import jobs
-from dayloom.oracles import ORACLE_SQL
+from dayloom.oracles import ORACLE_SQL, TIMESTAMPED_SQL
 from dayloom.sources.tables import SCHEMAS
 
 
@@ -27,12 +27,15 @@ def norm(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+ALL_SQL = {**ORACLE_SQL, **TIMESTAMPED_SQL}
+
+
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_equals_reference_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     got = getattr(jobs, name)(spark, base)
-    want = duck(base).execute(ORACLE_SQL[name]).fetchall()
+    want = duck(base).execute(ALL_SQL[name]).fetchall()
     got_rows = sorted((tuple(norm(v) for v in r) for r in got.collect()), key=repr)
     want_rows = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert len(got_rows) == len(want_rows)
