@@ -2,18 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from dayloom.llm import quality, toxicity
+from dayloom.llm.bpe import round_trip_digests
 from dayloom.llm.fingerprints import fingerprinted_edits
 from dayloom.llm.jaccard import similar_groups
+from dayloom.llm.licenses import license_findings
 from dayloom.llm.mixing import mixed_copies
+from dayloom.llm.neighbours import nearest_vectors
 from dayloom.llm.repeats import without_repeats
+from dayloom.llm.secrets import secret_findings
+
+QUALITY_CUT = 0.3
+TOXICITY_CUT = 0.5
+
+
+def vocabulary_file() -> str:
+    """The default vocabulary, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every long string in the documents that could be a secret."""
+    return secret_findings(_documents(spark, folder), path="source")
+
+
+def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; those below 0.3 are predicted to be bad."""
+    documents = _documents(spark, folder)
+    scored = quality.quality_scores(documents, quality.trained(documents, _labels(spark, folder)))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
+
+
+def toxicity_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity; those from 0.5 are predicted to be toxic."""
+    documents = _documents(spark, folder)
+    scored = toxicity.toxicity_scores(documents, toxicity.trained(documents, _labels(spark, folder)))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_CUT).cast("int"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the known licences in every document."""
+    return license_findings(_documents(spark, folder))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode it again, and digest both."""
+    return round_trip_digests(_documents(spark, folder), vocabulary_file())
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document, its half-replaced text and its successor, with their likeness."""
     return fingerprinted_edits(_documents(spark, folder))

@@ -21,6 +21,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,7 +63,8 @@ class Words:
 
     ``data`` holds the texts' bytes, ``texts`` the offset of each text in it,
     ``starts`` and ``ends`` the byte span of each word, ``hashes`` the words'
-    hashes, and ``offsets`` the first word of each text (one more than texts).
+    hashes, ``offsets`` the first word of each text (one more than texts), and
+    ``sums`` the running sums of the bytes' values.
     """
 
     first: int
@@ -72,10 +74,16 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word, or of the whole word if it has fewer."""
+        ends = np.minimum(self.starts + size, self.ends)
+        return (self.sums[ends] - self.sums[self.starts]) * _scales(len(self.sums))[1][self.starts]
+
     def spans(self, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
         """Hash of each span of words, from ``starts`` up to but not including ``ends``."""
         sums = _sums(self.hashes) if sums is None else sums
@@ -106,17 +114,20 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def words_of(column: pa.Array, fold: bool = False) -> Iterator[Words]:
-    """The words of a text column, block by block; ``fold`` lower-cases A to Z first."""
+def words_of(column: pa.Array, fold: bool = False, signs: bool = True) -> Iterator[Words]:
+    """The words of a text column, block by block.
+
+    ``fold`` lower-cases A to Z first; without ``signs`` words also end at ASCII signs.
+    """
     for first, data, texts in text_blocks(column):
-        inside = ~_SPACE[data]
+        inside = ~(_SPACE if signs else _SIGNS)[data]
         edge = np.zeros(len(data) + 1, dtype=bool)  # a word also ends where its text does
         edge[texts] = True
         starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
         ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
         sums = _sums((_FOLDED if fold else _BYTES)[data])
         hashes = mix((sums[ends] - sums[starts]) * _scales(len(sums))[1][starts])
-        yield Words(first, data, texts, starts, ends, hashes, np.searchsorted(starts, texts))
+        yield Words(first, data, texts, starts, ends, hashes, np.searchsorted(starts, texts), sums)
 
 
 def long_lists(arrays: list[np.ndarray]) -> pa.Array:
