@@ -25,20 +25,22 @@ SKETCH_BITS = 18
 RANGES = 32
 
 
-def ngram_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """Sorted distinct n-gram hashes of each text, A to Z lower-cased.
+def ngram_sets(column: pa.Array, length: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """Sorted distinct n-gram hashes of each text, A to Z lower-cased, for some texts at a time.
 
     A text of fewer words is one n-gram of all of them; an empty or null text has none.
     """
     for words in words_of(column, fold=True):
         grams, offsets = words.ngrams(length)
         short = words.spans(words.offsets[:-1], words.offsets[1:])
+        sets = []
         for i in range(len(words)):
             found = np.sort(grams[offsets[i] : offsets[i + 1]])
             if len(found):
-                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+                sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
             else:
-                yield short[i : i + 1] if words.offsets[i + 1] > words.offsets[i] else found
+                sets.append(short[i : i + 1] if words.offsets[i + 1] > words.offsets[i] else found)
+        yield slice(words.first, words.first + len(words)), sets
 
 
 def frequency_sketch(documents: DataFrame, length: int) -> np.ndarray:
@@ -47,8 +49,9 @@ def frequency_sketch(documents: DataFrame, length: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for batch in batches:
-            grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(batch.column(0), length)])
-            total += np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
+            for _, sets in ngram_sets(batch.column(0), length):
+                buckets = np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)
+                total += np.bincount(buckets.astype(np.int64), minlength=len(total))
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,24 +75,24 @@ def signatures(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, ranges, prefixes = [], [], [], []
-            for grams in ngram_sets(batch.column(1), length):
-                n = len(grams)
-                sizes.append(n)
-                sets.append(np.bitwise_xor.reduce(mix(grams + np.uint64(n))) if n else np.uint64(0))
-                ranges.append(np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=RANGES))
-                order = np.lexsort((grams, sketch[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
-                prefixes.append(grams[order[: n - -(-percent * n // 100) + 1]] if n else grams)
-            yield pa.record_batch(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(sets, dtype=np.uint64).view(np.int64)),
-                    long_lists(ranges),
-                    long_lists(prefixes),
-                ],
-                ["doc_id", "n_shingles", "set_hash", "ranges", "prefix"],
-            )
+            for rows, sets in ngram_sets(batch.column(1), length):
+                sizes = [len(grams) for grams in sets]
+                hashes = [np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))) for grams in sets]
+                ranges = [np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=RANGES) for grams in sets]
+                prefixes = []
+                for grams, n in zip(sets, sizes):
+                    order = np.lexsort((grams, sketch[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
+                    prefixes.append(grams[order[: n - -(-percent * n // 100) + 1]])
+                yield pa.record_batch(
+                    [
+                        batch.column(0)[rows],
+                        pa.array(sizes, pa.int64()),
+                        pa.array(np.array(hashes, dtype=np.uint64).view(np.int64)),
+                        long_lists(ranges),
+                        long_lists(prefixes),
+                    ],
+                    ["doc_id", "n_shingles", "set_hash", "ranges", "prefix"],
+                )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, set_hash long, ranges array<long>, prefix array<long>"
@@ -110,8 +113,8 @@ def verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, length: i
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = list(ngram_sets(batch.column(1), length))
-            yield pa.record_batch([batch.column(0), long_lists(grams)], ["doc_id", "grams"])
+            for rows, grams in ngram_sets(batch.column(1), length):
+                yield pa.record_batch([batch.column(0)[rows], long_lists(grams)], ["doc_id", "grams"])
 
     side = lambda c: heads.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("ranges").alias(f"r_{c}"))
     apart = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
@@ -143,7 +146,7 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     entries = heads.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "gram"))
     hubs = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min_by("doc_id", "at").alias("hub")).where("n > 1")
-    shared = materialize(entries.join(hubs.drop("n"), "gram"), "shared")
+    shared = materialize(entries.join(materialize(hubs.drop("n"), "hubs"), "gram"), "shared")
 
     pair = (F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
     central = materialize(shared.where("doc_id <> hub").select(*pair).distinct(), "central")

@@ -113,17 +113,18 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
         F.max("doc_id").alias("last"),
         (F.min("content") != F.max("content")).alias("branches"),
     )
-    anchors = anchors.where("first < last").select("anchor", "first", "branches")
+    anchors = materialize(anchors.where("first < last").select("anchor", "first", "branches"), "anchors")
     shared = materialize(each.join(anchors, "anchor"), "shared")
 
     contents = shared.where("branches").groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"))
+    contents = materialize(contents, "contents")
     branched = materialize(shared.where("branches").join(contents, ["anchor", "content"]), "branched")
     places = branched.where("doc_id = holder").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows", "anchor")).alias("places")
     )
     single = materialize(branching_windows(documents, materialize(places, "places"), length), "windows")
     known = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    known = known.where("source_id < last").drop("last")
+    known = materialize(known.where("source_id < last").drop("last"), "known")
 
     span = (F.col("windows") + F.lit(length - 1)).alias("words")
     whole = shared.where("not branches and first < doc_id").select("doc_id", "start", span, F.col("first").alias("source_id"))
@@ -161,5 +162,5 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     spans = repeated_spans(documents, length).groupBy("doc_id")
     spans = materialize(spans.agg(F.collect_set(F.struct("start", "words")).alias("spans")), "spans")
-    texts = attach(documents.select(F.col("doc_id").cast("long"), "text"), spans, "doc_id", "left", "spans")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
     return texts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
