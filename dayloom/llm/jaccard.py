@@ -22,7 +22,7 @@ from dayloom.llm.words import long_lists, mix, words_of
 from dayloom.session import materialize
 
 SKETCH_BITS = 18
-RANGES = 32
+RANGE_BITS = 7
 
 
 def ngram_sets(column: pa.Array, length: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -78,7 +78,7 @@ def signatures(documents: DataFrame, length: int, percent: int) -> DataFrame:
             for rows, sets in ngram_sets(batch.column(1), length):
                 sizes = [len(grams) for grams in sets]
                 hashes = [np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))) for grams in sets]
-                ranges = [np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=RANGES) for grams in sets]
+                ranges = [np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS) for grams in sets]
                 prefixes = []
                 for grams, n in zip(sets, sizes):
                     order = np.lexsort((grams, sketch[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
@@ -104,6 +104,16 @@ def overlap(a: str, b: str, percent: int) -> F.Column:
     return F.ceil(F.lit(percent) * (F.col(a) + F.col(b)) / F.lit(100 + percent))
 
 
+def possible(n_a: str, at_a: str, n_b: str, at_b: str, percent: int) -> F.Column:
+    """Length and positional filters for two sets whose first shared n-gram is at the given places.
+
+    At a later shared n-gram they may fail for similar sets, but never at the first.
+    """
+    most = F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b))
+    near = F.lit(100) * F.least(n_a, n_b) >= F.lit(percent) * F.greatest(n_a, n_b)
+    return near & (most >= overlap(n_a, n_b, percent))
+
+
 def verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, length: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose sets are similar enough.
 
@@ -145,11 +155,17 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     heads = materialize(heads.drop("set_hash"), "heads")
 
     entries = heads.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "gram"))
-    hubs = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min_by("doc_id", "at").alias("hub")).where("n > 1")
-    shared = materialize(entries.join(materialize(hubs.drop("n"), "hubs"), "gram"), "shared")
+    hubs = entries.groupBy("gram").agg(
+        F.count("*").alias("n"),
+        F.min("at").alias("at_hub"),
+        *[F.min_by(c, "at").alias(name) for c, name in (("doc_id", "hub"), ("n_shingles", "n_hub"))],
+    )
+    hubs = materialize(hubs.where("n > 1").drop("n"), "hubs")
+    shared = materialize(entries.join(hubs, "gram"), "shared")
 
     pair = (F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
-    central = materialize(shared.where("doc_id <> hub").select(*pair).distinct(), "central")
+    central = shared.where("doc_id <> hub").where(possible("n_shingles", "at", "n_hub", "at_hub", percent))
+    central = materialize(central.select(*pair).distinct(), "central")
     links = materialize(verified(central, documents, heads, length, percent), "links")
 
     groups = components(links)
@@ -158,11 +174,8 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     side = lambda c: placed.select(
         "gram", F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("at").alias(f"at_{c}"), F.col("component").alias(f"c_{c}")
     )
-    left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))  # the most that can still be shared
-    rest = side("a").join(side("b"), "gram").where(F.col("a") < F.col("b")).where("c_a <> c_b")
-    rest = rest.where(left >= overlap("n_a", "n_b", percent)).where(
-        F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
-    )
+    rest = side("a").join(side("b"), "gram").where("a < b and c_a <> c_b")
+    rest = rest.where(possible("n_a", "at_a", "n_b", "at_b", percent))
     rest = materialize(rest.select("a", "b").distinct().join(central, ["a", "b"], "left_anti"), "rest")
     more = materialize(verified(rest, documents, heads, length, percent), "links")
     if more.take(1):
