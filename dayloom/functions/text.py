@@ -47,3 +47,8 @@ def minutes_from_seconds(seconds) -> Column:
 def one_decimal_text(value) -> Column:
     """A double written with exactly one decimal, e.g. '0.1', '12.0'."""
     return F.regexp_replace(F.format_number(_col(value), 1), ",", "")
+
+
+def trimmed(text: str) -> Column:
+    """A text column without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")

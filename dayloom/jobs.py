@@ -342,7 +342,6 @@ def digest_backfill_resume(
     outbox_path: str | None = None,
     state_path: str | None = None,
     batch_size: int = 4,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Backfill the outbox for requests in ``window`` in restartable partition batches.
 
@@ -361,11 +360,11 @@ def digest_backfill_resume(
 
     parts = outbox.backfill(
         spark, build, ctx.runs, ctx.landed.digest_requests, window, outbox_path, state_path,
-        batch_size=batch_size, stop_after=stop_after,
-    )
-    keys = spark.createDataFrame(parts, "kind string, local_date string").select(
-        "kind", F.col("local_date").cast("date").alias("local_date")
+        batch_size=batch_size,
     )
+    if not parts:
+        return spark.createDataFrame([], outbox.OUTBOX_SCHEMA).select(*outbox.OUTBOX_COLUMNS)
+    keys = outbox.partition_keys(spark, parts)
     return outbox.read_outbox(spark, outbox_path).join(F.broadcast(keys), ["kind", "local_date"], "left_semi")
 
 

@@ -22,7 +22,16 @@ def series_masters(current: DataFrame) -> DataFrame:
     m = current.withColumn("_rule", line).filter(F.col("_rule").isNotNull())
     parts = F.str_to_map(F.substring_index(F.col("_rule"), ":", -1), F.lit(";"), F.lit("="))
     m = m.withColumn("_p", parts)
-    interval = F.coalesce(F.col("_p")["INTERVAL"].cast("int"), F.lit(1))
+    # A number too large or an impossible date makes the rule one of the others, which give nothing.
+    given = lambda part: F.col("_p")[part]
+    read = {
+        "INTERVAL": given("INTERVAL").try_cast("int"),
+        "COUNT": given("COUNT").try_cast("long"),
+        "UNTIL": F.try_to_timestamp(given("UNTIL"), F.lit("yyyyMMdd'T'HHmmss'Z'")),
+    }
+    for part, value in read.items():
+        m = m.filter(given(part).isNull() | value.isNotNull())
+    interval = F.coalesce(read["INTERVAL"], F.lit(1)).cast("long")
     weekly = F.col("_p")["FREQ"] == "WEEKLY"
     zone = F.coalesce(F.col("start.timeZone"), F.col("cal_zone"))
     start_date = parse_iso_date(F.col("start.date"))
@@ -43,8 +52,8 @@ def series_masters(current: DataFrame) -> DataFrame:
         start_ts.alias("master_start"),
         (F.unix_seconds(end_ts) - F.unix_seconds(start_ts)).alias("duration_s"),
         (interval * F.when(weekly, 7).otherwise(1)).alias("step_days"),
-        F.col("_p")["COUNT"].cast("long").alias("count"),
-        F.to_timestamp(F.col("_p")["UNTIL"], "yyyyMMdd'T'HHmmss'Z'").alias("until"),
+        read["COUNT"].alias("count"),
+        read["UNTIL"].alias("until"),
     ).filter(F.col("master_start").isNotNull())
 
 
@@ -57,7 +66,7 @@ def recurring_instances(masters: DataFrame, runs: DataFrame) -> DataFrame:
     offset_lo = (F.unix_seconds("d0") - F.unix_seconds("master_start")) / F.lit(DAY_SECONDS) - 1
     offset_hi = (F.unix_seconds("d2") - F.unix_seconds("master_start")) / F.lit(DAY_SECONDS) + 1
     k_lo = F.greatest(F.lit(0), F.floor(offset_lo / F.col("step_days")))
-    k_hi = F.ceil(offset_hi / F.col("step_days"))
+    k_hi = F.floor(offset_hi / F.col("step_days"))
     k_hi = F.when(F.col("count").isNotNull(), F.least(k_hi, F.col("count") - 1)).otherwise(k_hi)
     j = j.filter(k_hi >= k_lo).withColumn("k", F.explode(F.sequence(k_lo.cast("long"), k_hi.cast("long"))))
     days = (F.col("k") * F.col("step_days")).cast("int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayloom.functions.text import trimmed
 from dayloom.functions.times import local_date
 from dayloom.operators.calendars import with_instants
 from dayloom.operators.versions import EVENT_KEY
@@ -202,7 +203,7 @@ def approx_top_event_titles(current: DataFrame, min_share: float = 0.01) -> Data
     Counts come from a partial-then-final aggregate per title; the total is a
     scalar subquery (one global count, computed once), so no join is needed.
     """
-    t = current.select(F.lower(F.trim("summary")).alias("title")).filter(
+    t = current.select(F.lower(trimmed("summary")).alias("title")).filter(
         F.col("title").isNotNull() & (F.col("title") != "")
     )
     counts = t.groupBy("title").agg(F.count(F.lit(1)).alias("n"))

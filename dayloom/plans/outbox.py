@@ -8,12 +8,15 @@ gives the same folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.functions.text import trimmed
+
 # Plain-text bodies sent alongside the HTML of each digest kind.
 TEXT_BODIES = {"agenda": "Daily Agenda", "journal": "htmlFailed"}
 OUTBOX_COLUMNS = [
@@ -28,12 +31,17 @@ OUTBOX_COLUMNS = [
     "html_body",
 ]
 
+OUTBOX_SCHEMA = (
+    "user_id bigint, as_of timestamp, sender string, recipient string, subject string, text_body string, "
+    "html_body string, kind string, local_date date"
+)
+
 
 def messages(agenda: DataFrame, journal: DataFrame, members: DataFrame) -> DataFrame:
     """Digests of both kinds as messages addressed to the member's trimmed, lower-cased e-mail."""
     a = agenda.select("user_id", "as_of", "local_date", "subject", "html", F.lit("agenda").alias("kind"))
     j = journal.select("user_id", "as_of", "local_date", "subject", "html", F.lit("journal").alias("kind"))
-    addr = members.select("user_id", F.lower(F.trim("email")).alias("address"))
+    addr = members.select("user_id", F.lower(trimmed("email")).alias("address"))
     m = a.unionByName(j).join(addr, "user_id", "left")
     body = F.create_map(*[x for k, v in TEXT_BODIES.items() for x in (F.lit(k), F.lit(v))])
     return m.select(
@@ -51,10 +59,13 @@ def messages(agenda: DataFrame, journal: DataFrame, members: DataFrame) -> DataF
 
 def write_outbox(msgs: DataFrame, path: str) -> None:
     """Write messages into ``path`` partitioned by kind and local date,
-    replacing only the partitions present in ``msgs``."""
+    replacing only the partitions present in ``msgs``.
+
+    Rows are dealt by partition, and large partitions are split over several tasks.
+    """
     (
         msgs.select(*OUTBOX_COLUMNS)
-        .repartition("kind", "local_date")
+        .hint("rebalance", "kind", "local_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("kind", "local_date")
@@ -64,7 +75,7 @@ def write_outbox(msgs: DataFrame, path: str) -> None:
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The outbox folder as a DataFrame with the message columns."""
-    return spark.read.parquet(path).select(*OUTBOX_COLUMNS)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_COLUMNS)
 
 
 def _manifest_path(state: str) -> str:
@@ -90,28 +101,16 @@ def finished_partitions(spark: SparkSession, state: str) -> set[tuple[str, str]]
     return done
 
 
-def record_finished(spark: SparkSession, state: str, kind: str, day: str, rows: int) -> None:
+def record_finished(spark: SparkSession, state: str, kind: str, day: str) -> None:
     """Durably mark one partition finished, after its data is fully written."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(os.path.join(_manifest_path(state), f"{kind}__{day}.json"))
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = fs.create(p, True)
-    out.write(bytearray(json.dumps({"kind": kind, "local_date": day, "rows": rows}).encode()))
+    out.write(bytearray(json.dumps({"kind": kind, "local_date": day}).encode()))
     out.close()
 
 
-def _marker_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
-
-
 def backfill(
     spark: SparkSession,
     build_messages,
@@ -121,23 +120,16 @@ def backfill(
     outbox: str,
     state: str,
     batch_size: int = 8,
-    stop_after: int | None = None,
 ) -> list[tuple[str, str]]:
     """Write digests for every (kind, local_date) partition touched by requests in
     ``window`` = [from, to) on ``requested_at``, in restartable batches.
 
-    Step 1 builds the messages of every run in the touched partitions once,
-    with ``build_messages(runs)``, into a staging table under ``state``; a
-    marker records that staging finished, so a restart does not rebuild it.
-    Writing the staging table also cuts the long digest lineage, so later
-    steps never recompute it after a lost executor.
-
-    Step 2 commits partitions in batches of ``batch_size``: each batch copies
-    its partitions whole from staging into ``outbox`` (dynamic overwrite) and
-    then records each partition as finished.  A restart skips finished
-    partitions; one interrupted mid-copy is not recorded and is copied again
-    whole.  ``stop_after`` stops after that many batches (to exercise
-    restarts).  Returns the partitions covered by the window.
+    Each batch builds the messages of its partitions' runs with
+    ``build_messages(runs)``, writes them whole into ``outbox`` and then records
+    each partition as finished.  A restart skips finished partitions; one that
+    was interrupted is built again.  What is finished is kept for each window
+    apart under ``state``, so a later window rewrites the partitions to which it
+    brings requests.  Returns the partitions covered by the window.
     """
     lo, hi = window
     touched = (
@@ -150,29 +142,21 @@ def backfill(
         .select("kind", "local_date")
         .distinct()
     )
-    staging = os.path.join(state, "staging")
-    staged = os.path.join(state, "staging.done")
-    if not _marker_exists(spark, staged):
-        batch_runs = runs.join(F.broadcast(touched), ["kind", "local_date"], "left_semi")
-        write_outbox(build_messages(batch_runs), staging)
-        _touch(spark, staged)
-    staged_rows = spark.read.parquet(staging)
-    # One row per (kind, date): small, and only used to schedule the commits.
-    counts = {
-        (r["kind"], str(r["local_date"])): r["n"]
-        for r in staged_rows.groupBy("kind", "local_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    parts = sorted(counts)
+    # One row per (kind, date): small, and only used to schedule the batches.
+    parts = sorted((r["kind"], str(r["local_date"])) for r in touched.collect())
+    state = os.path.join(state, hashlib.sha256(json.dumps([lo, hi]).encode()).hexdigest()[:16])
     done = finished_partitions(spark, state)
     todo = [p for p in parts if p not in done]
     for i in range(0, len(todo), batch_size):
-        if stop_after is not None and i // batch_size >= stop_after:
-            break
         batch = todo[i : i + batch_size]
-        keys = spark.createDataFrame(batch, "kind string, local_date string").select(
-            "kind", F.col("local_date").cast("date").alias("local_date")
-        )
-        write_outbox(staged_rows.join(F.broadcast(keys), ["kind", "local_date"], "left_semi"), outbox)
+        keys = partition_keys(spark, batch)
+        write_outbox(build_messages(runs.join(F.broadcast(keys), ["kind", "local_date"], "left_semi")), outbox)
         for kind, day in batch:
-            record_finished(spark, state, kind, day, counts[(kind, day)])
+            record_finished(spark, state, kind, day)
     return parts
+
+
+def partition_keys(spark: SparkSession, parts: list[tuple[str, str]]) -> DataFrame:
+    """Partitions (kind, local date) as a table."""
+    keys = spark.createDataFrame(parts, "kind string, local_date string")
+    return keys.select("kind", F.col("local_date").cast("date").alias("local_date"))

@@ -1,47 +1,73 @@
 """A persistent table with one row per key, upserted batch by batch.
 
-Rows are stored as Parquet partitioned by ``bucket`` = hash(key) mod N.  An
-upsert touches only the buckets its rows hash to: it reads those buckets,
-combines them with the incoming rows, writes the result to a staging folder
-and then replaces exactly those buckets (dynamic partition overwrite).  The
-staging write cuts lineage before the table is overwritten, so the job never
-reads files it is replacing.  Replaying a batch gives the same table.
+Nothing that was written is ever changed.  Each batch adds a folder with the new
+rows of its keys and then a list of the folders that make up the table; the
+newest list counts, and it appears in one step by renaming.  A stop at any point
+leaves the table as it was before the batch, and a replayed batch takes its own
+earlier folder's place.  A reader keeps each key's row from the last folder that
+has it.  When many folders have gathered, the next batch merges them into one.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MERGE_AT = 16
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
         self.spark = spark
         self.path = path
         self.key = key
-        self.buckets = buckets
-        self.data = os.path.join(path, "data")
-        self.staging = os.path.join(path, "staging")
+        self.lists = os.path.join(path, "lists")
+
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        p = hadoop_path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, hadoop_path
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def _newest(self) -> tuple[int, list[dict]]:
+        """Number and content of the newest list of folders; 0 and none for a new table."""
+        fs, p, _ = self._file_system(self.lists)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        number = max([int(n[:-5]) for n in names if n.endswith(".json")], default=0)
+        if not number:
+            return 0, []
+        text = self.spark.read.text(os.path.join(self.lists, f"{number:09d}.json"), wholetext=True).first()[0]
+        return number, json.loads(text)
 
-    def _delete_own(self, path: str) -> None:
-        """Remove a staging folder this table wrote in the current run."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    def _publish(self, number: int, folders: list[dict]) -> None:
+        fs, target, hadoop_path = self._file_system(os.path.join(self.lists, f"{number:09d}.json"))
+        draft = hadoop_path(os.path.join(self.lists, f"{uuid.uuid4().hex}.draft"))
+        out = fs.create(draft, True)
+        out.write(bytearray(json.dumps(folders).encode()))
+        out.close()
+        if not fs.rename(draft, target):
+            raise RuntimeError(f"another writer has published {target}")
+
+    def _rows(self, folders: list[dict]) -> DataFrame:
+        """The last row of each key over the folders, in their order."""
+        parts = [self.spark.read.parquet(os.path.join(self.path, f["folder"])) for f in folders]
+        if len(parts) == 1:
+            return parts[0]
+        rows = parts[0].withColumn("_at", F.lit(0))
+        for i, part in enumerate(parts[1:], 1):
+            rows = rows.unionByName(part.withColumn("_at", F.lit(i)))
+        last = F.max_by(F.struct(*parts[0].columns), "_at")
+        return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in self.key]).agg(last.alias("_row")).select("_row.*")
 
     def exists(self) -> bool:
-        return self._fs_exists(self.data)
+        return bool(self._newest()[1])
 
     def read(self) -> DataFrame:
-        """All stored rows (without the bucket column)."""
-        return self.spark.read.parquet(self.data).drop("bucket")
+        """All stored rows."""
+        return self._rows(self._newest()[1])
 
     def upsert(self, rows: DataFrame, batch_id: int, order: list[str] | None = None) -> None:
         """Merge ``rows`` (unique per key) into the table.
@@ -50,27 +76,20 @@ class KeyedTable:
         the greatest by ``order`` stays (an order-free merge).  Without it the
         incoming row replaces the stored one.
         """
-        incoming = rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)))
-        if self.exists():
-            touched = incoming.select("bucket").distinct()
-            stored = self.spark.read.parquet(self.data).join(F.broadcast(touched), "bucket", "left_semi")
-            if order is None:
-                stored = stored.join(incoming.select(*self.key), self.key, "left_anti")
-                merged = stored.unionByName(incoming)
-            else:
-                both = stored.unionByName(incoming)
-                best = F.max(F.struct(*[F.col(c) for c in order], F.struct(*both.columns).alias("_r")))
-                merged = both.groupBy(*self.key).agg(best.alias("_b")).select("_b._r.*")
-        else:
-            merged = incoming
-        stage = os.path.join(self.staging, f"batch={batch_id}")
-        merged.write.mode("overwrite").parquet(stage)
-        (
-            self.spark.read.parquet(stage)
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.data)
-        )
-        self._delete_own(stage)
+        number, folders = self._newest()
+        folders = [f for f in folders if f["batch"] != batch_id]
+        if order is not None and folders:
+            stored = self._rows(folders).join(rows.select(*self.key), self.key, "left_semi")
+            both = stored.select(*rows.columns).unionByName(rows)
+            best = F.max(F.struct(*[F.col(c) for c in order], F.struct(*both.columns).alias("_r")))
+            rows = both.groupBy(*[F.col(k).alias(f"_{k}") for k in self.key]).agg(best.alias("_b")).select("_b._r.*")
+        folders.append({"batch": batch_id, "folder": self._write(rows)})
+        if len(folders) >= MERGE_AT:
+            # The latest batch stays apart, so that it can still be replayed.
+            folders = [{"batch": None, "folder": self._write(self._rows(folders[:-1]))}, folders[-1]]
+        self._publish(number + 1, folders)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(os.path.join(self.path, folder))
+        return folder

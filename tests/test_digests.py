@@ -74,19 +74,33 @@ def test_outbox_rerun_is_identical_and_leaves_other_partitions(spark, small, ref
     assert after.count() == kept + len(rewritten)
 
 
-def test_backfill_resumes_without_loss_or_repeats(spark, small, scratch, reference_outbox):
+def test_backfill_resumes_without_loss_or_repeats(spark, small, scratch, reference_outbox, monkeypatch):
     full = spark.createDataFrame(reference_outbox[1], outbox.read_outbox(spark, reference_outbox[0]).schema)
-    kw = dict(outbox_path=f"{scratch}/outbox", state_path=f"{scratch}/state", batch_size=3)
-    partial = jobs.digest_backfill_resume(spark, small, stop_after=1, **kw)
-    assert 0 < partial.count() < full.count()
+    kw = dict(outbox_path=f"{scratch}/outbox", state_path=f"{scratch}/state", batch_size=20)
+    write, calls = outbox.write_outbox, []
+
+    def stopped(msgs, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped in the second batch")
+        write(msgs, path)
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(outbox, "write_outbox", stopped)
+        jobs.digest_backfill_resume(spark, small, **kw)
+    assert 0 < outbox.read_outbox(spark, kw["outbox_path"]).count() < full.count()
     resumed = jobs.digest_backfill_resume(spark, small, **kw)
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
     assert resumed.groupBy("kind", "user_id", "as_of").count().filter("count > 1").count() == 0
 
 
-def test_backfill_window_covers_whole_partitions(spark, small, scratch):
+def test_backfill_windows_with_one_state_folder(spark, small, scratch):
+    """A second window is not taken for the first, and one without requests gives no rows."""
+    kw = dict(outbox_path=f"{scratch}/o", state_path=f"{scratch}/s")
+    assert jobs.digest_backfill_resume(spark, small, window=("2020-01-01", "2020-01-02"), **kw).count() == 0
+    jobs.digest_backfill_resume(spark, small, window=("2026-11-05 00:00:00", "2026-11-05 12:00:00"), **kw)
     lo, hi = "2026-10-25 00:00:00", "2026-10-26 00:00:00"
-    got = jobs.digest_backfill_resume(spark, small, window=(lo, hi), outbox_path=f"{scratch}/o", state_path=f"{scratch}/s")
+    got = jobs.digest_backfill_resume(spark, small, window=(lo, hi), **kw)
     ctx = Context(spark, small)
     req = ctx.landed.digest_requests.filter((F.col("requested_at") >= lo) & (F.col("requested_at") < hi))
     parts = req.join(ctx.runs, ["user_id", "kind", "as_of"]).select("kind", "local_date").distinct()

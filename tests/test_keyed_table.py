@@ -1,0 +1,35 @@
+"""The keyed table after stops at each step of an upsert, and after replays."""
+
+import pytest
+
+from dayloom.streaming import keyed_table
+from dayloom.streaming.keyed_table import KeyedTable
+
+
+def rows(table):
+    return sorted(map(tuple, table.read().select("k", "v").collect()))
+
+
+@pytest.mark.parametrize("step", ["_write", "_publish"])
+def test_stop_and_replay(spark, scratch, monkeypatch, step):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"])
+    table.upsert(spark.createDataFrame([(i, 0) for i in range(20)], "k int, v int"), 0)
+    batch = spark.createDataFrame([(i, 1) for i in range(15, 25)], "k int, v int")
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(KeyedTable, step, lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        table.upsert(batch, 1)
+    assert rows(table) == [(i, 0) for i in range(20)]
+    for _ in range(2):
+        table.upsert(batch, 1)
+        assert rows(table) == [(i, int(i >= 15)) for i in range(25)]
+
+
+def test_merging_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_AT", 3)
+    table, expected = KeyedTable(spark, f"{scratch}/t", ["k"]), {}
+    for batch in range(6):
+        new = {k: (batch * 7) % 5 for k in range(batch, batch + 4)}
+        table.upsert(spark.createDataFrame(list(new.items()), "k int, v int"), batch, order=["v"])
+        expected = {k: max(new.get(k, -1), expected.get(k, -1)) for k in new | expected}
+        assert rows(table) == sorted(expected.items())
+    assert len(table._newest()[1]) <= 3
