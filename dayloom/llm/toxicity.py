@@ -62,7 +62,7 @@ def learned(texts: list[np.ndarray], labels: np.ndarray, size: int = 4, keep: in
     if len(np.unique(labels)) < 2:
         return machine
     lengths = np.array([len(t) for t in texts])
-    flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
+    flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     held = np.bincount(flat, minlength=width)
     ones = np.bincount(flat, labels[rows], width)
     surprise = np.abs(ones - held * labels.mean()) / np.sqrt(held * labels.mean() * (1 - labels.mean()) + 1)
@@ -101,9 +101,10 @@ def trained(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([long_lists(list(terms(batch.column(0)))), batch.column(1)], ["terms", "label"])
+            found = long_lists(list(terms(batch.column(0)))).cast(pa.list_(pa.int32()))
+            yield pa.record_batch([found, batch.column(1)], ["terms", "label"])
 
-    known = training_texts(documents, labels, "toxic", rows).mapInArrow(describe, "terms array<long>, label double").toArrow()
+    known = training_texts(documents, labels, "toxic", rows).mapInArrow(describe, "terms array<int>, label double").toArrow()
     texts = [t.values.to_numpy() for t in known["terms"]]
     return learned(texts, known["label"].to_numpy())
 
