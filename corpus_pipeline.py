@@ -40,9 +40,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources give words at weights 5, 2, 1."""
-    copies = mixed_copies(docs, weights=(5, 2, 1), share=1.5, limit=2).where("copies > 0").select("doc_id", "copies")
-    taken = attach(docs, materialize(copies, "copies"), "doc_id", "inner")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = mixed_copies(docs, weights=(5, 2, 1), share=1.5, limit=2).where("copies > 0")
+    copies = materialize(copies.select("doc_id", F.col("copies").alias("__copies")), "copies")
+    taken = attach(docs, copies, "doc_id", "inner")
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

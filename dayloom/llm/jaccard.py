@@ -171,12 +171,19 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     groups = components(links)
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    # Two documents of different components cannot both be in the largest one that holds the
+    # n-gram, so one side leaves that out, and a large group never meets itself.
+    held = placed.groupBy("gram", "component").agg(F.count("*").alias("n"))
+    held = held.groupBy("gram").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("held"))
+    placed = materialize(placed.join(held.where("held > 1").drop("held"), "gram"), "placed")
     side = lambda c: placed.select(
-        "gram", F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("at").alias(f"at_{c}"), F.col("component").alias(f"c_{c}")
+        "gram", F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("at").alias(f"at_{c}"),
+        F.col("component").alias(f"c_{c}"), (F.col("component") == F.col("main")).alias(f"main_{c}"),
     )
-    rest = side("a").join(side("b"), "gram").where("a < b and c_a <> c_b")
+    rest = side("a").where("not main_a").join(side("b"), "gram").where("c_a <> c_b and (main_b or a < b)")
     rest = rest.where(possible("n_a", "at_a", "n_b", "at_b", percent))
-    rest = materialize(rest.select("a", "b").distinct().join(central, ["a", "b"], "left_anti"), "rest")
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = materialize(rest.join(central, ["a", "b"], "left_anti"), "rest")
     more = materialize(verified(rest, documents, heads, length, percent), "links")
     if more.take(1):
         groups = components(links.union(more))
