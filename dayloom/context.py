@@ -72,6 +72,12 @@ class Context:
     def current_events(self) -> DataFrame:
         return versions.current_events(self.landed.calendar_items)
 
+    @cached_property
+    def event_times(self) -> DataFrame:
+        """Current events without their long texts, for reports on when they are."""
+        columns = ["summary", "start", "end", "cal_zone"]
+        return versions.current_events(self.landed.calendar_items, columns=columns)
+
     @cached_property
     def current_tasks(self) -> DataFrame:
         return versions.current_tasks(self.landed.task_changes)

@@ -54,18 +54,18 @@ def task_changes_upsert(spark: SparkSession, base: str, cutoff=None) -> DataFram
 
 def event_start_instants(spark: SparkSession, base: str) -> DataFrame:
     """UTC start/end instants of current events."""
-    return calendars.event_start_instants(Context(spark, base).current_events)
+    return calendars.event_start_instants(Context(spark, base).event_times)
 
 
 def journal_event_starts(spark: SparkSession, base: str) -> DataFrame:
     """Journal start instants of current events (all-day at 08:00 UTC)."""
-    return calendars.journal_event_starts(Context(spark, base).current_events)
+    return calendars.journal_event_starts(Context(spark, base).event_times)
 
 
 def event_clock_labels(spark: SparkSession, base: str) -> DataFrame:
     """Local wall-clock start and 12-hour label of current events."""
     ctx = Context(spark, base)
-    return calendars.event_clock_labels(ctx.current_events, ctx.landed.members)
+    return calendars.event_clock_labels(ctx.event_times, ctx.landed.members)
 
 
 def event_time_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -371,13 +371,33 @@ def digest_backfill_resume(
 def busy_blocks_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Each user's overlapping timed events merged into busy blocks."""
     ctx = Context(spark, base)
-    return reports.busy_blocks_per_day(ctx.current_events, ctx.landed.members)
+    return reports.busy_blocks_per_day(ctx.event_times, ctx.landed.members)
 
 
 def daily_event_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per user and local date: events, all-day events, calendars, tentative."""
     ctx = Context(spark, base)
-    return reports.daily_event_counts(ctx.current_events, ctx.landed.members)
+    return reports.daily_event_counts(ctx.event_times, ctx.landed.members)
+
+
+def event_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Each member's timed events that overlap other events of theirs."""
+    ctx = Context(spark, base)
+    return reports.event_conflicts(ctx.event_times, ctx.landed.members)
+
+
+def member_setup_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Calendars, places, forecasts and labels that members' digests miss."""
+    ctx = Context(spark, base)
+    landed = ctx.landed
+    return reports.member_setup_gaps(
+        landed.members, landed.calendar_lists, landed.places, ctx.good_pulls, landed.service_snapshots
+    )
+
+
+def postponed_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks whose due dates were pushed back, how often and by how many days."""
+    return tasks.postponed_tasks(Context(spark, base).landed.task_changes)
 
 
 def snapshot_fetch_health(spark: SparkSession, base: str) -> DataFrame:
@@ -397,12 +417,12 @@ def project_paths(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_active_users_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC date, the estimated number of users with an event starting."""
-    return reports.approx_active_users_per_day(Context(spark, base).current_events)
+    return reports.approx_active_users_per_day(Context(spark, base).event_times)
 
 
 def approx_top_event_titles(spark: SparkSession, base: str) -> DataFrame:
     """Event titles making up at least one percent of current events."""
-    return reports.approx_top_event_titles(Context(spark, base).current_events)
+    return reports.approx_top_event_titles(Context(spark, base).event_times)
 
 
 def productivity_score_model(spark: SparkSession, base: str) -> DataFrame:

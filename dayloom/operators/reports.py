@@ -69,7 +69,7 @@ def daily_event_counts(current: DataFrame, members: DataFrame) -> DataFrame:
     """Per user and local date: events starting, all-day ones, calendars, tentative ones."""
     e = with_instants(current).filter(F.col("start_ts").isNotNull())
     e = e.join(members.select("user_id", "zone"), "user_id", "inner")
-    e = e.withColumn("local_date", local_date("start_ts", "zone"))
+    e = e.withColumn("local_date", local_date("start_ts", "zone")).repartition("user_id", "local_date")
     return e.groupBy("user_id", "local_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("all_day"), 1)).alias("all_day_events"),
@@ -78,6 +78,86 @@ def daily_event_counts(current: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def timed_events(current: DataFrame, members: DataFrame) -> DataFrame:
+    """Members' confirmed events with a readable start and a later end, all-day ones left out."""
+    e = with_instants(current).filter(
+        (F.col("status") == "confirmed") & ~F.col("all_day") & (F.col("end_ts") > F.col("start_ts"))
+    )
+    return e.join(members.select("user_id"), "user_id", "left_semi")
+
+
+def _overlaps(points: DataFrame, by: list[str], name: str) -> DataFrame:
+    """Add to each point its share in the number of events that overlap its own.
+
+    An event overlaps those that start before its end, less those that end by its
+    start; so its end counts the starts so far and its start takes off the ends so
+    far.  Running counts are made within days and carried over from earlier days,
+    so that one busy account spreads over many tasks.
+    """
+    within = Window.partitionBy(*by, "_day").orderBy("_t", "_opens").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    earlier = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = points.groupBy(*by, "_day").agg(F.sum("_opens").alias("_starts"), F.count("*").alias("_n"))
+    carried = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    days = days.select(*by, "_day", carried("_starts").alias("_s"), (carried("_n") - carried("_starts")).alias("_e"))
+    points = points.join(days, [*by, "_day"])
+    starts = F.col("_s") + F.sum("_opens").over(within)
+    ends = F.col("_e") + F.sum(1 - F.col("_opens")).over(within)
+    return points.withColumn(name, F.when(F.col("_opens") == 1, -ends).otherwise(starts)).drop("_s", "_e")
+
+
+def event_conflicts(current: DataFrame, members: DataFrame) -> DataFrame:
+    """Double bookings: members' timed events that overlap others of theirs, with how many.
+
+    Events that only touch do not conflict, nor do copies of one meeting (equal
+    start and summary) on several calendars.  Overlaps are counted from sorted
+    starts and ends, never by pairing events.
+    """
+    meeting = ["user_id", "start_ts", "summary"]
+    row = [*EVENT_KEY, "start_ts", "end_ts", "summary"]
+    e = timed_events(current, members).select(*row).repartition(*meeting)
+    copies = lambda *more: F.count("*").over(Window.partitionBy(*meeting, *more))
+    e = e.withColumns({"_copies": copies(), "_here": copies("calendar_id")})
+    point = lambda t, opens: F.struct(F.col(t).alias("_t"), F.lit(opens).alias("_opens"))
+    points = e.select("*", F.inline(F.array(point("start_ts", 1), point("end_ts", 0))))
+    points = points.withColumn("_day", F.to_date("_t")).repartition("user_id", "_day")
+    points = _overlaps(_overlaps(points, ["user_id"], "_all"), ["user_id", "calendar_id"], "_same")
+    found = points.groupBy(*row, "_copies", "_here").agg(F.sum("_all").alias("_all"), F.sum("_same").alias("_same"))
+    return found.select(
+        *row, (F.col("_all") - F.col("_copies")).alias("conflicts"), (F.col("_same") - F.col("_here")).alias("same_calendar")
+    ).filter("conflicts > 0")
+
+
+def member_setup_gaps(
+    members: DataFrame, calendar_lists: DataFrame, places: DataFrame, good: DataFrame, snapshots: DataFrame
+) -> DataFrame:
+    """What members' digests silently lack: one row per member, ``gap`` and ``item``.
+
+    A wanted calendar that no list has, a home place without coordinates
+    (``place``) or without a ``good`` forecast pull, or no 'Work' label in the
+    newest good labels snapshot.  Texts compare exactly.
+    """
+    from dayloom.sources.snapshots import LABEL, WORK_LABEL, is_json_array
+
+    wanted = members.select("user_id", F.explode("wanted_calendars").alias("item")).filter("item is not null").distinct()
+    calendars = wanted.join(calendar_lists.select("user_id", F.col("summary").alias("item")), ["user_id", "item"], "left_anti")
+
+    homes = members.select("user_id", F.col("home_place").alias("item"))
+    known = places.select("user_id", F.col("place_name").alias("item"), "location_id").distinct()
+    nowhere = homes.join(known, ["user_id", "item"], "left_anti")
+    unseen = homes.join(known, ["user_id", "item"]).join(good.select("location_id"), "location_id", "left_anti")
+
+    labels = snapshots.filter((F.col("resource") == "labels") & F.col("ok") & is_json_array("payload"))
+    tagged = F.exists(F.from_json("payload", LABEL), lambda x: x["name"].eqNullSafe(F.lit(WORK_LABEL)))
+    newest = labels.groupBy("user_id").agg(F.max(F.struct("fetched_at", F.coalesce(tagged, F.lit(False)).alias("work"))).alias("s"))
+    unlabelled = members.select("user_id", F.lit(WORK_LABEL).alias("item")).join(newest.filter("s.work"), "user_id", "left_anti")
+
+    gaps = {"calendar": calendars, "place": nowhere, "forecast": unseen.select("user_id", "item").distinct(), "work_label": unlabelled}
+    parts = [rows.select("user_id", F.lit(gap).alias("gap"), "item") for gap, rows in gaps.items()]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
 def busy_blocks_per_day(current: DataFrame, members: DataFrame, bucket_seconds: int = BUSY_BUCKET_SECONDS) -> DataFrame:
     """Merge each user's overlapping or touching timed events into busy blocks.
 
@@ -88,17 +168,9 @@ def busy_blocks_per_day(current: DataFrame, members: DataFrame, bucket_seconds:
     the latest end of all earlier buckets, from a running max over the small
     per-bucket summary.  Block numbers are built the same way from counts.
     """
-    e = with_instants(current).filter(
-        (F.col("status") == "confirmed")
-        & ~F.col("all_day")
-        & F.col("start_ts").isNotNull()
-        & F.col("end_ts").isNotNull()
-        & (F.col("end_ts") > F.col("start_ts"))
-    )
-    e = e.join(members.select("user_id", "zone"), "user_id", "left_semi").select(
-        "user_id", "calendar_id", "event_id", "start_ts", "end_ts"
-    )
+    e = timed_events(current, members).select("user_id", "calendar_id", "event_id", "start_ts", "end_ts")
     e = e.withColumn("_b", F.floor(F.unix_seconds("start_ts") / F.lit(bucket_seconds)))
+    e = e.repartition("user_id", "_b")  # else the join's partitions keep each user in one task
     order = ["start_ts", "end_ts", "calendar_id", "event_id"]
     in_bucket = Window.partitionBy("user_id", "_b").orderBy(*order)
     e = e.withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.times import parse_iso_date
-from dayloom.operators.versions import in_interval, task_intervals
+from dayloom.operators.versions import TASK_ALL, TASK_KEY, in_interval, newest_task, task_intervals
 
 RUN = ["user_id", "as_of"]
 
@@ -102,3 +102,28 @@ def overdue_task_summary(tasks: DataFrame, runs: DataFrame) -> DataFrame:
         "oldest_due",
         F.datediff("local_date", "oldest_due").alias("max_days_overdue"),
     )
+
+
+def postponed_tasks(changes: DataFrame) -> DataFrame:
+    """Tasks whose due date was moved later: how often, by how many days, from when to when.
+
+    Each version is compared with the dated one before it; undated versions are
+    passed over and earlier dates take nothing back.  ``content`` and ``state``
+    are the newest version's.  Window and aggregate share one shuffle.
+    """
+    due = F.col("_due")
+    dated = changes.select(*TASK_ALL, parse_iso_date("due_date").alias("_due"))
+    before = Window.partitionBy(*TASK_KEY).orderBy("changed_at", "_due").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.datediff(due, F.last("_due", ignorenulls=True).over(before))
+    at = F.when(due.isNotNull(), F.struct("changed_at", "_due"))
+    tasks = dated.withColumn("_later", F.when(moved > 0, moved)).groupBy(*TASK_KEY).agg(
+        F.count("_later").alias("postponements"),
+        F.sum("_later").alias("days_added"),
+        F.min(at)["_due"].alias("first_due"),
+        F.max(at)["_due"].alias("last_due"),
+        newest_task().alias("w"),
+    )
+    state = F.when(F.col("w.is_deleted"), "deleted").when(F.col("w.checked"), "done").otherwise("open")
+    return tasks.filter("postponements > 0").select(
+        *TASK_KEY, "w.content", state.alias("state"), "postponements", "days_added", "first_due", "last_due"
+    )

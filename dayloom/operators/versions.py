@@ -79,15 +79,21 @@ def _winner_struct(order: list[str], cols: list[str]) -> F.Column:
     return F.struct(*[F.col(c) for c in order + rest])
 
 
-def current_events(items: DataFrame, cutoff=None) -> DataFrame:
+def current_events(items: DataFrame, cutoff=None, columns: list[str] | None = None) -> DataFrame:
     """Current events: per (user, calendar, event) the version with the greatest
     ``updated``, then ``fetched_at``; cancelled winners are dropped.
 
     ``cutoff`` (an instant) keeps only rows landed at or before it.
-    ``version_count`` counts the distinct rows seen for the key.
+    ``version_count`` counts the distinct rows seen for the key.  With ``columns``
+    only the key and these are read, and nothing is counted.
     """
     if cutoff is not None:
         items = items.filter(F.col("fetched_at") <= F.lit(cutoff).cast("timestamp"))
+    if columns is not None:
+        order = ["updated", "fetched_at"]
+        cols = [c for c in ITEM_ALL if c in {*EVENT_KEY, *order, "status", *columns}]
+        best = items.groupBy(*EVENT_KEY).agg(F.max(_winner_struct(order, cols)).alias("w"))
+        return best.filter(F.col("w.status") != "cancelled").select(*[f"w.{c}" for c in cols])
     rows = _distinct_by_key(items, EVENT_KEY, ITEM_ALL)
     agg = rows.groupBy(*EVENT_KEY).agg(
         F.max(_winner_struct(["updated", "fetched_at"], ITEM_ALL)).alias("w"),
@@ -140,13 +146,18 @@ def event_intervals(items: DataFrame, columns: list[str] | None = None) -> DataF
     )
 
 
+def newest_task() -> F.Column:
+    """Aggregate: the version of a task with the greatest ``changed_at``, as a struct."""
+    return F.max(_winner_struct(["changed_at"], TASK_ALL))
+
+
 def current_tasks(changes: DataFrame, cutoff=None) -> DataFrame:
     """Open tasks: per (user, task) the version with the greatest ``changed_at``;
     a winner that is checked or deleted removes the task."""
     if cutoff is not None:
         changes = changes.filter(F.col("changed_at") <= F.lit(cutoff).cast("timestamp"))
     rows = _distinct_by_key(changes, TASK_KEY, TASK_ALL)
-    agg = rows.groupBy(*TASK_KEY).agg(F.max(_winner_struct(["changed_at"], TASK_ALL)).alias("w"))
+    agg = rows.groupBy(*TASK_KEY).agg(newest_task().alias("w"))
     return agg.filter(~F.col("w.checked") & ~F.col("w.is_deleted")).select(
         *[F.col(f"w.{c}").alias(c) for c in TASK_COLUMNS]
     )
@@ -160,7 +171,7 @@ def task_intervals(changes: DataFrame) -> DataFrame:
     """
     rows = _distinct_by_key(changes, TASK_KEY, TASK_ALL)
     per_instant = rows.groupBy(*TASK_KEY, "changed_at").agg(
-        F.max(_winner_struct(["changed_at"], TASK_ALL)).alias("best")
+        newest_task().alias("best")
     )
     w = Window.partitionBy(*TASK_KEY).orderBy("changed_at")
     spans = per_instant.select(
