@@ -18,6 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from dayloom.llm.tables import map_batches
+
 # Words whose ids a worker remembers, at about 200 bytes each; all are forgotten when it is full.
 REMEMBERED = 400_000
 _NONE = 1 << 62
@@ -153,7 +155,7 @@ def encoded(documents: DataFrame, path: str) -> DataFrame:
             columns = [batch.column(f.name) for f in schema[:-1]]
             yield pa.record_batch([*columns, pa.ListArray.from_arrays(offsets, flat)], schema.names)
 
-    return documents.drop("ids").mapInArrow(encode, schema)
+    return map_batches(documents.drop("ids"), encode, schema)
 
 
 def decoded(tokens: DataFrame, path: str) -> DataFrame:
@@ -166,7 +168,7 @@ def decoded(tokens: DataFrame, path: str) -> DataFrame:
             texts = [bpe.decode(np.array(i.as_py() or [], dtype="<u4").tobytes()) for i in batch.column("ids")]
             yield pa.record_batch([*[batch.column(f.name) for f in schema[:-1]], pa.array(texts, pa.string())], schema.names)
 
-    return tokens.drop("text").mapInArrow(decode, schema)
+    return map_batches(tokens.drop("text"), decode, schema)
 
 
 def round_trip_digests(documents: DataFrame, path: str) -> DataFrame:
@@ -190,6 +192,6 @@ def round_trip_digests(documents: DataFrame, path: str) -> DataFrame:
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_batches(
+        documents.select(F.col("doc_id").cast("long"), "text"), digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from dayloom.llm.tables import attach, components
+from dayloom.llm.tables import attach, components, map_batches
 from dayloom.llm.words import long_lists, mix, words_of
 from dayloom.session import materialize
 
@@ -61,11 +61,11 @@ def frequency_sketch(documents: DataFrame, length: int) -> np.ndarray:
                 total += np.frombuffer(row.as_py(), dtype=np.int64)
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
-    counts = documents.select("text").mapInArrow(count, "counts binary")
+    counts = map_batches(documents.select("text"), count, "counts binary")
     parts = counts.rdd.getNumPartitions()
     while parts > 8:
         parts = -(-parts // 8)
-        counts = counts.repartition(parts).mapInArrow(add, "counts binary")
+        counts = map_batches(counts.repartition(parts), add, "counts binary")
     return sum((np.frombuffer(r[0], dtype=np.int64) for r in counts.collect()), np.zeros(1 << SKETCH_BITS, np.int64))
 
 
@@ -94,8 +94,9 @@ def signatures(documents: DataFrame, length: int, percent: int) -> DataFrame:
                     ["doc_id", "n_shingles", "set_hash", "ranges", "prefix"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_hash long, ranges array<long>, prefix array<long>"
+    return map_batches(
+        documents.select(F.col("doc_id").cast("long"), "text"), sign,
+        "doc_id long, n_shingles long, set_hash long, ranges array<long>, prefix array<long>"
     )
 
 
@@ -133,7 +134,7 @@ def verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, length: i
     pairs = materialize(pairs.select("a", "b", "n_a", "n_b"), "pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     texts = attach(documents.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id", "left_semi")
-    grams = materialize(texts.mapInArrow(sets, "doc_id long, grams array<long>"), "sets")
+    grams = materialize(map_batches(texts, sets, "doc_id long, grams array<long>"), "sets")
     side = lambda c: grams.select(F.col("doc_id").alias(c), F.col("grams").alias(f"g_{c}"))
     shared = F.size(F.array_intersect("g_a", "g_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= overlap("n_a", "n_b", percent)).select("a", "b")

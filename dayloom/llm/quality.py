@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from dayloom.llm.labelled import is_held_out, training_texts
+from dayloom.llm.tables import map_batches
 from dayloom.llm.words import words_of
 
 TRAINING_ROWS = 20_000
@@ -119,7 +120,9 @@ def trained(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
             values = pa.array(list(statistics(batch.column(0))), pa.list_(pa.float64()))
             yield pa.record_batch([values, batch.column(1)], ["statistics", "label"])
 
-    known = training_texts(documents, labels, "quality", rows).mapInArrow(describe, "statistics array<double>, label double")
+    known = map_batches(
+        training_texts(documents, labels, "quality", rows), describe, "statistics array<double>, label double"
+    )
     known = known.toArrow().combine_chunks()
     width = len(_CLASSES) + 7
     values = np.concatenate([np.zeros(0), *(c.flatten().to_numpy() for c in known["statistics"].chunks)])
@@ -137,5 +140,5 @@ def quality_scores(documents: DataFrame, model: Trees) -> DataFrame:
             scores = pa.array(model.scores(statistics(batch.column(1))))
             yield pa.record_batch([batch.column(0), scores], ["doc_id", "score"])
 
-    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    found = map_batches(documents.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double")
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score")

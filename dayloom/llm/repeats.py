@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from dayloom.llm.tables import attach
+from dayloom.llm.tables import attach, map_batches
 from dayloom.llm.words import Words, long_lists, words_of
 from dayloom.session import materialize
 
@@ -67,7 +67,7 @@ def paths(documents: DataFrame, length: int) -> DataFrame:
                 [batch.column(0), *map(long_lists, columns)], ["doc_id", "start", "windows", "anchor", "content"]
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compact, PATHS)
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), compact, PATHS)
 
 
 def branching_windows(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -94,7 +94,7 @@ def branching_windows(documents: DataFrame, places: DataFrame, length: int) -> D
                 )
 
     texts = attach(documents.select(F.col("doc_id").cast("long"), "text"), places, "doc_id", "inner", "places")
-    return texts.mapInArrow(read, "doc_id long, start long, anchor long, content long")
+    return map_batches(texts, read, "doc_id long, start long, anchor long, content long")
 
 
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -163,4 +163,6 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     spans = repeated_spans(documents, length).groupBy("doc_id")
     spans = materialize(spans.agg(F.collect_set(F.struct("start", "words")).alias("spans")), "spans")
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
-    return texts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
+    return map_batches(
+        texts, cut, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
+    )

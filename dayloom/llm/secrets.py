@@ -18,7 +18,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from dayloom.llm.tables import attach
+from dayloom.llm.tables import attach, map_batches
 from dayloom.session import materialize
 
 TRAINING_ROWS = 20_000
@@ -99,7 +99,7 @@ def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
 
     place = F.col(path).cast("string") if path else F.lit("")
     rows = documents.select(F.col("doc_id").cast("long"), "text", place.alias("place"))
-    return rows.mapInArrow(find, "doc_id long, start long, length long, features array<double>")
+    return map_batches(rows, find, "doc_id long, start long, length long, features array<double>")
 
 
 def _value(name: str) -> F.Column:

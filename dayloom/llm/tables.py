@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from dayloom.session import materialize
@@ -10,6 +13,24 @@ from dayloom.session import materialize
 # elements together (some tens of MB); beyond it both sides are shuffled.
 BROADCAST_ITEMS = 1_000_000
 
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: object
+) -> DataFrame:
+    """``rows.mapInArrow`` in batches of about 4 MB, so that memory does not follow the texts' length.
+
+    The session keeps the setting, because the plan reads it when it runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
+
+    return rows.mapInArrow(bounded, schema)
+
 
 def attach(documents: DataFrame, facts: DataFrame, key: str, how: str, items: str | None = None) -> DataFrame:
     """Join ``facts``, a written table, to ``documents`` without shuffling the texts if it is small.

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from dayloom.llm.labelled import is_held_out, training_texts
+from dayloom.llm.tables import map_batches
 from dayloom.llm.words import long_lists, mix, words_of
 
 TRAINING_ROWS = 20_000
@@ -104,7 +105,9 @@ def trained(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
             found = long_lists(list(terms(batch.column(0)))).cast(pa.list_(pa.int32()))
             yield pa.record_batch([found, batch.column(1)], ["terms", "label"])
 
-    known = training_texts(documents, labels, "toxic", rows).mapInArrow(describe, "terms array<int>, label double").toArrow()
+    known = map_batches(
+        training_texts(documents, labels, "toxic", rows), describe, "terms array<int>, label double"
+    ).toArrow()
     texts = [t.values.to_numpy() for t in known["terms"]]
     return learned(texts, known["label"].to_numpy())
 
@@ -117,5 +120,5 @@ def toxicity_scores(documents: DataFrame, machine: Machine) -> DataFrame:
             scores = pa.array([machine.score(t) for t in terms(batch.column(1))], pa.float64())
             yield pa.record_batch([batch.column(0), scores], ["doc_id", "score"])
 
-    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    found = map_batches(documents.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double")
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score")
