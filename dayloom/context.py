@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.operators import activity, calendars, completions, runs, tasks, timeline, versions, weather
+from dayloom.operators import activity, calendars, completions, recurrence, runs, tasks, timeline, versions, weather
 from dayloom.plans import digests, outbox, sections
 from dayloom.sources import forecasts, snapshots
 from dayloom.sources.activity import activity_ingest
@@ -29,6 +29,9 @@ class Context:
         base: str,
         runs: DataFrame | None = None,
         materialized: frozenset[str] | bool = frozenset({"runs"}),
+        include_past: bool = False,
+        include_midnight: bool = False,
+        include_recurring: bool = False,
     ):
         """``runs`` restricts every per-run result to the given digest runs
         (as :func:`dayloom.operators.runs.digest_runs` returns them).
@@ -41,7 +44,15 @@ class Context:
         written table each branch would re-aggregate the requests in its own
         shuffle.  Other intermediates stay lazy and Catalyst optimises the
         rest of a digest as one plan.
+
+        Three options widen the digests' event sections: ``include_past`` keeps
+        the journal day's events that are over, ``include_midnight`` those that
+        start exactly at midnight (as all-day events do), and
+        ``include_recurring`` shows the instances of recurring series.
         """
+        self.include_past = include_past
+        self.include_midnight = include_midnight
+        self.include_recurring = include_recurring
         self.landed = Landed(spark, base)
         self.spark = self.landed.spark
         self._runs = runs
@@ -88,9 +99,11 @@ class Context:
 
     @cached_property
     def upcoming_events(self) -> DataFrame:
-        return calendars.upcoming_events(
-            self.runs, self.calendar_resolution, self.landed.calendar_items
-        )
+        items, past = self.landed.calendar_items, self.include_past
+        events = calendars.upcoming_events(self.runs, self.calendar_resolution, items, include_past=past)
+        if self.include_recurring:
+            events = recurrence.with_instances(events, items, self.runs, self.calendar_resolution, include_past=past)
+        return events
 
     @cached_property
     def next_events(self) -> DataFrame:
@@ -155,15 +168,15 @@ class Context:
 
     @cached_property
     def events_today(self) -> DataFrame:
-        return timeline.agenda_events_today(self.event_dedup)
+        return timeline.agenda_events_today(self.event_dedup, self.include_midnight)
 
     @cached_property
     def events_tomorrow(self) -> DataFrame:
-        return timeline.agenda_events_tomorrow(self.event_dedup)
+        return timeline.agenda_events_tomorrow(self.event_dedup, self.include_midnight)
 
     @cached_property
     def journal_events(self) -> DataFrame:
-        return timeline.journal_events_day(self.next_events, self.runs)
+        return timeline.journal_events_day(self.next_events, self.runs, self.include_midnight)
 
     # Tasks.
     @cached_property

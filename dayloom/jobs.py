@@ -315,14 +315,14 @@ def empty_section_placeholders(spark: SparkSession, base: str) -> DataFrame:
     return Context(spark, base).placeholders.drop("row_count")
 
 
-def agenda_digests(spark: SparkSession, base: str) -> DataFrame:
-    """The morning agenda of every agenda run."""
-    return Context(spark, base).agenda_digests
+def agenda_digests(spark: SparkSession, base: str, **options: bool) -> DataFrame:
+    """The morning agenda of every agenda run; ``options`` are those of :class:`Context`."""
+    return Context(spark, base, **options).agenda_digests
 
 
-def journal_digests(spark: SparkSession, base: str) -> DataFrame:
-    """The evening journal of every journal run."""
-    return Context(spark, base).journal_digests
+def journal_digests(spark: SparkSession, base: str, **options: bool) -> DataFrame:
+    """The evening journal of every journal run; ``options`` are those of :class:`Context`."""
+    return Context(spark, base, **options).journal_digests
 
 
 def outbox_write(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

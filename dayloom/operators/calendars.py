@@ -122,7 +122,7 @@ def run_calendars(runs: DataFrame, resolution: DataFrame) -> DataFrame:
     cals = resolution.groupBy("user_id", "calendar_id").agg(
         F.min("wanted_pos").alias("source_pos")
     )
-    return runs.select(*RUN_KEY, "zone").join(cals, "user_id", "inner")
+    return runs.select(*RUN_KEY, "zone", "d0").join(cals, "user_id", "inner")
 
 
 def upcoming_events(
@@ -130,9 +130,12 @@ def upcoming_events(
     resolution: DataFrame,
     items: DataFrame,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    include_past: bool = False,
 ) -> DataFrame:
     """Per run, events on its resolved calendars not yet over at the run's instant.
 
+    With ``include_past``, journal runs also keep what started earlier on their local day.
+
     Each run sees the event table as landed by its own ``as_of``: the version
     intervals of :func:`event_intervals` are joined on (user, calendar) with
     ``valid_from <= as_of < valid_to``.  Agenda runs read all-day starts at
@@ -163,6 +166,8 @@ def upcoming_events(
     upcoming = (F.col("end_ts") > F.col("as_of")) | (
         F.col("end_ts").isNull() & (F.col("start_ts") > F.col("as_of"))
     )
+    if include_past:
+        upcoming = upcoming | ((F.col("kind") == "journal") & (F.col("start_ts") >= F.col("d0")))
     return seen.filter(upcoming).select(
         *RUN_KEY,
         "calendar_id",

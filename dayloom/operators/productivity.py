@@ -3,8 +3,8 @@
 Scored report rows (productivity -2..2) train a multinomial logistic
 regression in Spark ML.  Features are the one-hot category and hashed word
 tokens of the activity name, so unseen activities of a known category still
-score well.  Rows are split into training and held-out sets by a hash of the
-user-day, so every row of one report lands on the same side.
+score well.  Whole activity names are held out, so the held-out rows show how well
+names never seen in training are scored.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringI
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.session import materialize
+
 # Scores run from -2 (very distracting) to 2 (very productive); labels are score + 2.
 SCORE_OFFSET = 2
 HELD_OUT_PERCENT = 20
@@ -24,7 +26,7 @@ def scored_rows(rows: DataFrame) -> DataFrame:
     """Unpacked report rows with a score and an activity name, labelled and split."""
     r = rows.filter(F.col("productivity").isNotNull() & F.col("activity").isNotNull())
     r = r.filter(F.col("productivity").between(-SCORE_OFFSET, SCORE_OFFSET))
-    bucket = F.pmod(F.xxhash64("user_id", "report_date"), F.lit(100))
+    bucket = F.pmod(F.xxhash64(F.lower(F.trim("activity"))), F.lit(100))
     return r.select(
         "user_id",
         "report_date",
@@ -45,14 +47,15 @@ def pipeline() -> Pipeline:
             RegexTokenizer(inputCol="activity", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=1 << 12),
             VectorAssembler(inputCols=["category_vec", "name_vec"], outputCol="features"),
-            LogisticRegression(family="multinomial", maxIter=30, regParam=1e-3),
+            LogisticRegression(family="multinomial", maxIter=30, regParam=1e-3, weightCol="weight"),
         ]
     )
 
 
 def train(scored: DataFrame) -> PipelineModel:
-    """Fit on the training split."""
-    return pipeline().fit(scored.filter(~F.col("held_out")))
+    """Fit on the training split: each distinct name, category and score once, weighted by its rows."""
+    rows = scored.filter(~F.col("held_out")).groupBy("activity", "category", "label")
+    return pipeline().fit(materialize(rows.agg(F.count("*").cast("double").alias("weight")), "scored-names"))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -71,11 +74,8 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def productivity_score_model(rows: DataFrame) -> DataFrame:
     """Train on scored rows and return predictions for the held-out rows."""
-    # Scored rows feed every fitting pass and the predictions; keep them
-    # cached for the fit instead of re-deriving them from the reports.
-    scored = scored_rows(rows).persist()
-    model = train(scored)
-    return predict(model, scored.filter(F.col("held_out")))
+    scored = scored_rows(rows)
+    return predict(train(scored), scored.filter(F.col("held_out")))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

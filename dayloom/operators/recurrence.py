@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.times import local_midnight, parse_iso_date, parse_iso_instant
+from dayloom.operators.calendars import run_calendars
+from dayloom.operators.runs import RUN_KEY
+from dayloom.operators.versions import event_intervals, in_interval
 
 RULE = r"^RRULE:FREQ=(DAILY|WEEKLY)(;INTERVAL=[1-9][0-9]*)?(;(COUNT=[0-9]+|UNTIL=[0-9]{8}T[0-9]{6}Z))?$"
 DAY_SECONDS = 86400
 
 
-def series_masters(current: DataFrame) -> DataFrame:
-    """Current events carrying a supported rule, with step (days), count and until."""
+def series_masters(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current events carrying a supported rule, with step (days), count, until and the columns ``keep``."""
     line = F.get(F.filter("recurrence", lambda r: r.rlike(RULE)), 0)
     m = current.withColumn("_rule", line).filter(F.col("_rule").isNotNull())
     parts = F.str_to_map(F.substring_index(F.col("_rule"), ":", -1), F.lit(";"), F.lit("="))
@@ -54,13 +57,19 @@ def series_masters(current: DataFrame) -> DataFrame:
         (interval * F.when(weekly, 7).otherwise(1)).alias("step_days"),
         read["COUNT"].alias("count"),
         read["UNTIL"].alias("until"),
+        *keep,
     ).filter(F.col("master_start").isNotNull())
 
 
 def recurring_instances(masters: DataFrame, runs: DataFrame) -> DataFrame:
-    """Instances with ``d0 <= start_ts < d2`` for every run of the series owner."""
+    """Instances with ``d0 <= start_ts < d2`` for every run of the series owner.
+
+    Masters with ``valid_from`` and ``valid_to`` count for the runs between these only.
+    """
     r = runs.select("user_id", "kind", "as_of", "d0", "d2")
     j = masters.join(r, "user_id", "inner").filter(F.col("master_start") < F.col("d2"))
+    if "valid_from" in masters.columns:
+        j = j.filter(in_interval("as_of"))
     # Instance k starts about k * step days after the master; a day of slack on
     # each side covers clock changes, and the exact filter follows.
     offset_lo = (F.unix_seconds("d0") - F.unix_seconds("master_start")) / F.lit(DAY_SECONDS) - 1
@@ -93,3 +102,23 @@ def recurring_instances(masters: DataFrame, runs: DataFrame) -> DataFrame:
         F.timestamp_seconds(F.unix_seconds("start_ts") + F.col("duration_s")).alias("end_ts"),
         "summary",
     )
+
+
+def with_instances(
+    upcoming: DataFrame, items: DataFrame, runs: DataFrame, resolution: DataFrame, include_past: bool = False
+) -> DataFrame:
+    """``upcoming`` events with the instances of each series in place of its master.
+
+    Series are taken as landed by the run's ``as_of``; instances that are over by
+    then are left out, except for journal runs with ``include_past``.
+    """
+    columns = ["status", "summary", "start", "end", "cal_zone", "recurrence"]
+    series = event_intervals(items, columns=columns).filter("status <> 'cancelled' and size(recurrence) > 0")
+    found = recurring_instances(series_masters(series, keep=("valid_from", "valid_to")), runs)
+    found = found.join(run_calendars(runs, resolution), [*RUN_KEY, "calendar_id"])
+    single = upcoming.join(found, [*RUN_KEY, "calendar_id", "event_id"], "left_anti")
+    shown = F.coalesce("end_ts", "start_ts") > F.col("as_of")
+    if include_past:
+        shown = shown | (F.col("kind") == "journal")
+    found = found.filter(shown).drop("event_id").withColumnRenamed("instance_id", "event_id")
+    return single.unionByName(found.select(*upcoming.columns))

@@ -35,7 +35,7 @@ def agenda_timeline(next_events: DataFrame, moments: DataFrame, runs: DataFrame)
         "start_ts",
         F.col("text").alias("summary"),
     )
-    zones = runs.filter(F.col("kind") == "agenda").select(*RUN, "zone", "d1", "d2")
+    zones = runs.filter(F.col("kind") == "agenda").select(*RUN, "zone", "d0", "d1", "d2")
     return (
         cal.unionByName(wx)
         .join(zones, RUN, "inner")
@@ -80,30 +80,40 @@ def _numbered(rows: DataFrame, order) -> DataFrame:
     return rows.withColumn("seq", F.row_number().over(w).cast("int"))
 
 
-def agenda_events_between(dedup: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Items with ``lo < start_ts < hi`` (both strict), numbered in start order."""
+def agenda_events_between(dedup: DataFrame, lo: str, hi: str, midnight: str | None = None) -> DataFrame:
+    """Items with ``lo < start_ts < hi`` (both strict), numbered in start order.
+
+    Items that start exactly at the column ``midnight``, if named, are kept too.
+    """
     lo_col = F.col("as_of") if lo == "as_of" else F.col(lo)
-    kept = dedup.filter((F.col("start_ts") > lo_col) & (F.col("start_ts") < F.col(hi)))
+    inside = (F.col("start_ts") > lo_col) & (F.col("start_ts") < F.col(hi))
+    if midnight:
+        inside = inside | (F.col("start_ts") == F.col(midnight))
+    kept = dedup.filter(inside)
     out = _numbered(kept, [F.col("start_ts"), *source_order()])
     return out.select(*RUN, "seq", "start_ts", "time_label", "summary", "source")
 
 
-def agenda_events_today(dedup: DataFrame) -> DataFrame:
-    """The rest of today: ``as_of < start_ts < d1``."""
-    return agenda_events_between(dedup, "as_of", "d1")
+def agenda_events_today(dedup: DataFrame, include_midnight: bool = False) -> DataFrame:
+    """The rest of today: ``as_of < start_ts < d1``, and starts at ``d0`` if asked for."""
+    return agenda_events_between(dedup, "as_of", "d1", "d0" if include_midnight else None)
 
 
-def agenda_events_tomorrow(dedup: DataFrame) -> DataFrame:
-    """Tomorrow: ``d1 < start_ts < d2``."""
-    return agenda_events_between(dedup, "d1", "d2")
+def agenda_events_tomorrow(dedup: DataFrame, include_midnight: bool = False) -> DataFrame:
+    """Tomorrow: ``d1 < start_ts < d2``, and starts at ``d1`` if asked for."""
+    return agenda_events_between(dedup, "d1", "d2", "d1" if include_midnight else None)
 
 
-def journal_events_day(next_events: DataFrame, runs: DataFrame) -> DataFrame:
-    """The journal run's whole local day (``d0 < start_ts < d1``), deduplicated, numbered."""
+def journal_events_day(next_events: DataFrame, runs: DataFrame, include_midnight: bool = False) -> DataFrame:
+    """The journal run's whole local day (``d0 < start_ts < d1``), deduplicated, numbered.
+
+    With ``include_midnight``, starts at ``d0`` belong to it as well.
+    """
     j = next_events.filter(F.col("kind") == "journal").join(
         runs.filter(F.col("kind") == "journal").select(*RUN, "zone", "d0", "d1"), RUN, "inner"
     )
-    j = j.filter((F.col("start_ts") > F.col("d0")) & (F.col("start_ts") < F.col("d1")))
+    begun = F.col("start_ts") >= F.col("d0") if include_midnight else F.col("start_ts") > F.col("d0")
+    j = j.filter(begun & (F.col("start_ts") < F.col("d1")))
     j = j.select(*RUN, "calendar_id", "source_pos", F.col("event_id").alias("item_id"), "start_ts", "summary", "zone")
     kept = keep_first(j, group=[*RUN, "start_ts", "summary"], order=["source_pos", "calendar_id", "item_id"])
     out = _numbered(kept, [F.col("start_ts"), *source_order()])

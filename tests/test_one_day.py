@@ -94,6 +94,7 @@ TABLES = {
         event("t", "standup", "2024-01-15T17:00:00Z", "2024-01-15T17:30:00Z", "Standup"),
         event("o", "holiday", "2024-01-16", "2024-01-17", "All day at home"),
         event("t", "trip", "2024-01-16", "2024-01-17", "Trip", zone="Pacific/Honolulu"),
+        event("o", "review", "2024-01-08T20:00:00Z", "2024-01-08T21:00:00Z", "Weekly review") | {"recurrence": ["RRULE:FREQ=WEEKLY"]},
         event("u", "other", "2024-01-15T18:00:00Z", "2024-01-15T19:00:00Z", "On another calendar"),
         *[
             event("b", f"e{i * 37 % 101}", f"2024-01-15T{14 + i // 60}:{i % 60:02d}:00Z", "2024-01-15T23:00:00Z", f"{i}", user=2)
@@ -142,7 +143,9 @@ def day(spark):
         schema = SCHEMAS[name]
         made = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
         made.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return Context(spark, folder)
+    context = Context(spark, folder)
+    context.folder = folder
+    return context
 
 
 def listed(rows, order, *columns, user=1):
@@ -159,6 +162,28 @@ def test_agenda_events(day):
     ]
 
 
+def test_options_widen_the_event_sections(spark, day):
+    event = F.col("summary")
+    past = Context(spark, day.folder, include_past=True)
+    assert listed(past.journal_events, "seq", event) == [("Starts with the run",), ("Standup",), ("<b>&",)]
+
+    midnight = Context(spark, day.folder, include_midnight=True)
+    calendar = midnight.events_tomorrow.filter("source = 'calendar'")
+    assert listed(calendar, "seq", "time_label", event) == [
+        ("12:00 AM", "All day at home"), ("12:00 AM", "Starts at midnight"), ("02:00 AM", "Trip")
+    ]
+
+    series = Context(spark, day.folder, include_recurring=True)
+    calendar = series.events_today.filter("source = 'calendar'")
+    assert listed(calendar, "seq", "time_label", event) == [
+        ("09:00 AM", "Standup"), ("12:00 PM", "Weekly review"), ("11:59 PM", "<b>&")
+    ]
+    assert listed(series.journal_events, "seq", event) == listed(day.journal_events, "seq", event)
+
+    every = Context(spark, day.folder, include_past=True, include_recurring=True)
+    assert ("Weekly review",) in listed(every.journal_events, "seq", event)
+
+
 def test_weather_moments(day):
     assert listed(day.weather_moments, "seq", "moment") == [("Sunrise",), ("TempHigh",), ("Sunset",), ("TempLow",)]
 
