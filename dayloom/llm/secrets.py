@@ -106,8 +106,8 @@ def _value(name: str) -> F.Column:
     return F.get("features", F.lit(FEATURES.index(name)))
 
 
-def seed_labels(found: DataFrame) -> DataFrame:
-    """Label the clear cases among candidates, and leave out the others.
+def seed_label() -> F.Column:
+    """The label of a clear case among candidates, and null for the others.
 
     A varied string assigned to a credential's name is a secret (1).  Numbers,
     dictionary words, and strings neither assigned nor near such a name are not (0).
@@ -115,34 +115,48 @@ def seed_labels(found: DataFrame) -> DataFrame:
     secret = (_value("credential_before") == 1) & (_value("assigned") == 1) & (_value("entropy") >= 3)
     plain = (_value("digits") + _value("signs") >= 0.95) | (_value("dictionary") > 0.5)
     plain = plain | ((_value("credential_before") == 0) & (_value("assigned") == 0))
-    label = F.when(plain, 0.0).when(secret, 1.0)
-    return found.withColumn("label", label).where("label is not null")
+    return F.when(plain, 0.0).when(secret, 1.0)
+
+
+def seed_labels(found: DataFrame) -> DataFrame:
+    """The clear cases among candidates with their ``label``, without the others."""
+    return found.withColumn("label", seed_label()).where("label is not null")
+
+
+def _with_verdict(found: DataFrame, score: F.Column) -> DataFrame:
+    return found.withColumn("score", score).withColumn("is_secret", F.col("score") >= 0.5)
 
 
 def judged(found: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``score`` (0 to 1, higher for secrets) and ``is_secret`` to candidates.
 
-    ``labelled`` has ``features`` and ``label`` (0 or 1); up to ``rows`` of them, the
-    same in every run, train the forest.  Without labels of both kinds there is
-    nothing to tell apart, and every candidate is kept as a secret with score 1.
+    ``labelled`` has ``features`` and ``label`` (0 or 1); up to ``rows`` of each label,
+    the same in every run, train the forest, so rare secrets are all among them.
+    Without labels of both kinds a forest has nothing to tell apart: ``seed_label``
+    decides then, and unclear candidates are no secrets.
     """
-    known = labelled.select("features", "label").where("label in (0, 1)").orderBy(F.xxhash64("features"), "label").limit(rows)
-    known = materialize(known.withColumn("vector", array_to_vector("features")), "labelled")
+    known = labelled.select("features", "label")
+    sample = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(rows)
+    known = sample(0).union(sample(1)).withColumn("vector", array_to_vector("features"))
+    known = materialize(known, "labelled")
     if known.select("label").distinct().count() < 2:
-        return found.select("*", F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
+        return _with_verdict(found, F.coalesce(seed_label(), F.lit(0.0)))
     forest = RandomForestClassifier(featuresCol="vector", numTrees=40, maxDepth=8, seed=1, probabilityCol="chances")
     scored = forest.fit(known).transform(found.withColumn("vector", array_to_vector("features")))
-    scored = scored.withColumn("score", F.get(vector_to_array("chances"), F.lit(1)))
-    return scored.select(*found.columns, "score", (F.col("score") >= 0.5).alias("is_secret"))
+    return _with_verdict(scored, F.get(vector_to_array("chances"), F.lit(1))).select(*found.columns, "score", "is_secret")
 
 
 def secret_findings(documents: DataFrame, labelled: DataFrame | None = None, path: str | None = None) -> DataFrame:
     """Judge every candidate in the texts: ``doc_id``, ``start``, ``length``, ``score``, ``is_secret``.
 
-    Null and empty texts have none.
+    Without ``labelled`` the clear cases keep their ``seed_label``, however rare
+    their kind is, and the forest judges the others.  Null and empty texts have none.
     """
     found = materialize(candidates(documents, path), "candidates")
-    return judged(found, seed_labels(found) if labelled is None else labelled).drop("features")
+    if labelled is not None:
+        return judged(found, labelled).drop("features")
+    scored = judged(found, seed_labels(found))
+    return _with_verdict(scored, F.coalesce(seed_label(), "score")).drop("features")
 
 
 def redacted(documents: DataFrame, findings: DataFrame, mark: str = "[secret]") -> DataFrame:
