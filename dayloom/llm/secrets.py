@@ -1,6 +1,6 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Long strings with a digit are candidates.  The forest judges each by its length,
+Keys of known form and long strings with a digit are candidates.  The forest judges each by its length,
 how its characters change, how much of it is dictionary words, the path it stands
 in, and the words around it.  It learns from labelled findings; where a team has
 none of its own, ``seed_labels`` labels the clear cases by rules.
@@ -23,7 +23,18 @@ from dayloom.session import materialize
 
 TRAINING_ROWS = 20_000
 AROUND = 48  # characters of context on each side
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=~.\-]{12,}")
+# An equals sign ends a candidate unless it pads it, so the name in NAME=value is context.
+CANDIDATE = re.compile(r"[A-Za-z0-9_+/~.\-]{12,}(?:==?(?![\w+/=~.\-]))?")
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----\s*"
+    r"([^-]*(?:-(?!----)[^-]*)*(?=-----END)|[A-Za-z0-9+/=]{40,}(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{40,})*)"
+)
+KEY_FORM = (
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w\-]{20,}"
+    r"|xox[abeoprs]-[\w\-]{10,}|AIza[\w\-]{35}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|sk-(?:[a-z]+-)?[A-Za-z0-9_]{20,}"
+    r"|npm_[A-Za-z0-9]{36}|eyJ[\w\-]{10,}\.eyJ[\w\-]+\.[\w\-]*)(?![A-Za-z0-9])"
+)
+KNOWN = re.compile(f"{PRIVATE_KEY}|{KEY_FORM}")
 # Words that make up names, placeholders and prose rather than keys.
 DICTIONARY = re.compile(
     "example|sample|dummy|placeholder|changeme|password|secret|token|test|your|user|name|value|data|file|path|"
@@ -32,11 +43,13 @@ DICTIONARY = re.compile(
 )
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
 ASSIGNED = re.compile(r"[\w\-]*\s*(?:=|:|=>)\s*[\"'`]?$")
+DIGEST = re.compile(r"commit|revision|sha-?\d|md5|digest|checksum|hash|uuid|guid|integrity", re.IGNORECASE)
 TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?/", re.IGNORECASE)
 VOWELS = set("aeiouyAEIOUY")
 FEATURES = (
     "length", "digits", "capitals", "signs", "kind_changes", "vowel_changes", "entropy", "dictionary", "slashes",
     "path_of_tests", "credential_before", "assigned", "quoted", "digits_around", "placeholder_around",
+    "known_form", "digest_before",
 )
 
 
@@ -66,9 +79,27 @@ def features(found: str, before: str, after: str, path: str) -> list[float]:
         float(before[-1:] in tuple("\"'`") and after[:1] == before[-1:]),
         sum(c.isdigit() for c in around) / max(len(around), 1),
         float(bool(DICTIONARY.search(after)) or "example" in before.lower()),
+        float(bool(KNOWN.fullmatch(found)) or before.rstrip().endswith(("PRIVATE KEY-----", "PRIVATE KEY BLOCK-----"))),
+        float(bool(DIGEST.search(before))),
     ]
 
 
+def spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each candidate, in order and apart: keys of known form, and long strings between them."""
+    at = 0
+    for m in KNOWN.finditer(text):
+        start, end = m.span(m.lastindex or 0)
+        yield from _long_strings(text, at, start)
+        at = start + len(text[start:end].rstrip())
+        if at > start:
+            yield start, at
+    yield from _long_strings(text, at, len(text))
+
+
+def _long_strings(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return (m.span() for m in CANDIDATE.finditer(text, start, end) if any(map(str.isdigit, m.group())))
+
+
 def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Every candidate: ``doc_id``, ``start`` and ``length`` in characters, and its ``features``.
 
@@ -80,13 +111,12 @@ def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
             ids, starts, lengths, values = [], [], [], []
             for i, (text, place) in enumerate(zip(batch.column(1), batch.column(2))):
                 text, place = text.as_py() or "", place.as_py() or ""
-                for m in CANDIDATE.finditer(text):
-                    found, (start, end) = m.group(), m.span()
-                    if any(map(str.isdigit, found)):
-                        ids.append(i)
-                        starts.append(start)
-                        lengths.append(end - start)
-                        values.append(features(found, text[max(start - AROUND, 0) : start], text[end : end + AROUND], place))
+                for start, end in spans(text):
+                    ids.append(i)
+                    starts.append(start)
+                    lengths.append(end - start)
+                    around = text[max(start - AROUND, 0) : start], text[end : end + AROUND]
+                    values.append(features(text[start:end], *around, place))
             yield pa.record_batch(
                 [
                     batch.column(0).take(pa.array(ids, pa.int64())),
@@ -109,13 +139,17 @@ def _value(name: str) -> F.Column:
 def seed_label() -> F.Column:
     """The label of a clear case among candidates, and null for the others.
 
-    A varied string assigned to a credential's name is a secret (1).  Numbers,
-    dictionary words, and strings neither assigned nor near such a name are not (0).
+    A varied string assigned to a credential's name is a secret (1), and so is a key of
+    known form.  Numbers, dictionary words, digests named as such, and strings neither
+    assigned nor near such a name are not (0), unless they look random.
     """
-    secret = (_value("credential_before") == 1) & (_value("assigned") == 1) & (_value("entropy") >= 3)
+    varied = _value("entropy") >= 3
+    secret = (_value("credential_before") == 1) & (_value("assigned") == 1) & varied
     plain = (_value("digits") + _value("signs") >= 0.95) | (_value("dictionary") > 0.5)
-    plain = plain | ((_value("credential_before") == 0) & (_value("assigned") == 0))
-    return F.when(plain, 0.0).when(secret, 1.0)
+    random = varied & (_value("digits") >= 0.1) & (_value("kind_changes") >= 0.15)
+    random = random & (_value("signs") <= 0.05) & (_value("dictionary") == 0) & (_value("digest_before") == 0)
+    plain = plain | ((_value("credential_before") == 0) & (_value("assigned") == 0) & ~random)
+    return F.when((_value("known_form") == 1) & varied, 1.0).when(plain, 0.0).when(secret, 1.0)
 
 
 def seed_labels(found: DataFrame) -> DataFrame:
