@@ -1,6 +1,6 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Keys of known form and long strings with a digit are candidates.  The forest judges each by its length,
+Keys of known form, values of credentials and long strings with a digit are candidates.  The forest judges each by its length,
 how its characters change, how much of it is dictionary words, the path it stands
 in, and the words around it.  It learns from labelled findings; where a team has
 none of its own, ``seed_labels`` labels the clear cases by rules.
@@ -41,7 +41,26 @@ DICTIONARY = re.compile(
     "image|index|version|release|config|default|public|static|the|and|for|with|from|this|that|http|www|com|org",
     re.IGNORECASE,
 )
-CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
+CREDENTIAL = re.compile(
+    r"token(?!i[sz])|secret(?!ar)|passw|passphrase|passcode|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|credential|bearer",
+    re.IGNORECASE,
+)
+PASSWORD = re.compile(r"(?:passw|passphrase|passcode|pwd)[\w\-]*[\"'`\]]*\s*[:=]+>?\s*[\"'`]?$", re.IGNORECASE)
+# What is assigned to a credential's name: a quoted string, four groups of four letters, or all up to white space, a
+# closing quote or tag, or the next name=value.
+VALUE_END = r"[\"'`](?:[\s,;:)}\]>&]|$)|</|[&;,][\w.\- ]{1,40}="
+NAMED = (
+    rf"(?i:(?:{CREDENTIAL.pattern})[\w\-]{{0,40}}[\"'`\]]*[ \t]*(?:=>|:=|={{1,3}}|:)[ \t]*(?:(?:bearer|basic)[ \t]+)?)"
+    r"(?![\"'`]?-----BEGIN)"
+    r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|([a-z]{4}(?: [a-z]{4}){3})\b"
+    rf"|[\"'`]?((?:(?!{VALUE_END})\S)+))"
+)
+MARKED = re.compile(f"{PRIVATE_KEY}|{NAMED}|{KEY_FORM}")
+# Values that stand for a secret kept elsewhere: calls, attributes, variables and blanks to fill in.
+REFERENCE = re.compile(
+    r"[A-Za-z_][\w.]*\(\D*|[A-Za-z_]+(?:\.[A-Za-z_]+)+(?:\[\D*)?|\$?\{.*|\$\(.*|\$[A-Z_]+|<.*|[*.x]+|%\w|none|null|true|false",
+    re.IGNORECASE,
+)
 ASSIGNED = re.compile(r"[\w\-]*\s*(?:=|:|=>)\s*[\"'`]?$")
 DIGEST = re.compile(r"commit|revision|sha-?\d|md5|digest|checksum|hash|uuid|guid|integrity", re.IGNORECASE)
 TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?/", re.IGNORECASE)
@@ -49,7 +68,7 @@ VOWELS = set("aeiouyAEIOUY")
 FEATURES = (
     "length", "digits", "capitals", "signs", "kind_changes", "vowel_changes", "entropy", "dictionary", "slashes",
     "path_of_tests", "credential_before", "assigned", "quoted", "digits_around", "placeholder_around",
-    "known_form", "digest_before",
+    "known_form", "digest_before", "password_before", "reference", "prose_after",
 )
 
 
@@ -81,17 +100,27 @@ def features(found: str, before: str, after: str, path: str) -> list[float]:
         float(bool(DICTIONARY.search(after)) or "example" in before.lower()),
         float(bool(KNOWN.fullmatch(found)) or before.rstrip().endswith(("PRIVATE KEY-----", "PRIVATE KEY BLOCK-----"))),
         float(bool(DIGEST.search(before))),
+        float(bool(PASSWORD.search(before))),
+        float(bool(REFERENCE.fullmatch(found))),
+        float(after[:1] == " " and after[1:2].isalpha()),
     ]
 
 
 def spans(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each candidate, in order and apart: keys of known form, and long strings between them."""
+    """Start and end of each candidate, in order and apart.
+
+    These are keys of known form, what is assigned to a credential's name, and long
+    strings with a digit between them.
+    """
     at = 0
-    for m in KNOWN.finditer(text):
+    for m in MARKED.finditer(text):
         start, end = m.span(m.lastindex or 0)
-        yield from _long_strings(text, at, start)
-        at = start + len(text[start:end].rstrip())
-        if at > start:
+        found = text[start:end].rstrip()
+        if m.lastindex == MARKED.groups:  # without quotes, signs at the end belong to the sentence or code
+            found = found.rstrip(",;.)]}>\"'`")
+        if found:
+            yield from _long_strings(text, at, start)
+            at = start + len(found)
             yield start, at
     yield from _long_strings(text, at, len(text))
 
@@ -140,12 +169,15 @@ def seed_label() -> F.Column:
     """The label of a clear case among candidates, and null for the others.
 
     A varied string assigned to a credential's name is a secret (1), and so is a key of
-    known form.  Numbers, dictionary words, digests named as such, and strings neither
+    known form.  Without a digit that holds for passwords only.  References, numbers, dictionary words, digests named as such, and strings neither
     assigned nor near such a name are not (0), unless they look random.
     """
     varied = _value("entropy") >= 3
     secret = (_value("credential_before") == 1) & (_value("assigned") == 1) & varied
-    plain = (_value("digits") + _value("signs") >= 0.95) | (_value("dictionary") > 0.5)
+    secret = secret & ((_value("digits") > 0) | (_value("password_before") == 1))
+    secret = secret | ((_value("password_before") == 1) & (_value("digits") > 0) & (_value("entropy") >= 2))
+    prose = (_value("digits") + _value("signs") == 0) & (_value("quoted") == 0) & (_value("prose_after") == 1)
+    plain = (_value("digits") + _value("signs") >= 0.95) | (_value("dictionary") > 0.5) | (_value("reference") == 1) | prose
     random = varied & (_value("digits") >= 0.1) & (_value("kind_changes") >= 0.15)
     random = random & (_value("signs") <= 0.05) & (_value("dictionary") == 0) & (_value("digest_before") == 0)
     plain = plain | ((_value("credential_before") == 0) & (_value("assigned") == 0) & ~random)
