@@ -29,18 +29,20 @@ def window_anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``length`` words its smallest n-gram hash, and the first window of each text."""
     size = max(1, 2 * length // 5)
     span = length - size + 1  # n-grams in a window
+    counts = np.maximum(np.diff(words.offsets) - length + 1, 0)
+    firsts = np.concatenate([[0], np.cumsum(counts)])
+    if not firsts[-1]:
+        return np.zeros(0, np.uint64), firsts
     grams, offsets = words.ngrams(size)
     least, reach = grams, 1
     while 2 * reach <= span:
         least = np.minimum(least[: len(least) - reach], least[reach:])
         reach *= 2
     rest = span - reach
-    if rest and len(least) > rest:
+    if rest:
         least = np.minimum(least[: len(least) - rest], least[rest:])
-    counts = np.maximum(np.diff(words.offsets) - length + 1, 0)
-    firsts = np.concatenate([[0], np.cumsum(counts)])
     at = np.arange(firsts[-1]) + np.repeat(offsets[:-1] - firsts[:-1], counts)
-    return (least[at] if len(at) else np.zeros(0, np.uint64)), firsts
+    return least[at], firsts
 
 
 def paths(documents: DataFrame, length: int) -> DataFrame:

@@ -56,3 +56,10 @@ def test_landed_documents(spark, medium):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("words", [25, 31, 32, 33, 49, 50])
+def test_one_short_text_in_its_partition(spark, words):
+    rows = [(1, " ".join(f"w{i}" for i in range(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert run(docs, 50) == brute_force(rows, 50)
