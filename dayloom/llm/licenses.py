@@ -1,13 +1,18 @@
 """Known licences in texts, found by the digest of their canonical form.
 
-Case, punctuation, copyright lines and spellings that mean the same are levelled
+Case, punctuation, titles, list numbers, copyright lines and spellings that mean the same are levelled
 out; after that equal texts have equal digests, and one hash join finds them.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, functions as F
 
+# Full texts, each in a file named by its SPDX identifier; after "_" stands the name of a variant.
+TEXTS = Path(__file__).parent / "license_texts"
+TERMS_END = "END OF TERMS AND CONDITIONS"
 # Short licences and notices, each with its SPDX identifier.
 KNOWN = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -54,13 +59,30 @@ SPELLINGS = (
     ("merchantibility", "merchantability"),
     ("https?://", ""),
     ("&", " and "),
+    (r"copyright\s+owner", "copyright holder"),
+    (
+        r"neither\s+the\s+names?\s+of\s[^.]{1,120}?\snor\s+the\s+names\s+of\s+its\s+contributors",
+        "neither the name of the copyright holder nor the names of its contributors",
+    ),
+    (r"(?m)^[ \t]*\(?\d{1,2}[.)][ \t]+", ""),
 )
-COPYRIGHT_LINES = r"(?m)^\W*(?:copyright\b|\(c\)|©|all rights reserved)(?=.*(?:\d{4}|©|\(c\)|reserved)).*$"
+TITLE_LINES = (
+    r"(?m)^[^\w\n]*(?:the )?(?:mit|isc|expat|(?:new |simplified |modified |revised )?bsd)(?: \d[- ]clause)?"
+    r"(?: \"[^\"\n]*\")? licen[cs]e(?: \((?:mit|isc|expat|x11|mit/x11|bsd[^)\n]*)\))?[^\w\n]*$"
+)
+COPYRIGHT_LINES = r"(?m)^\W*(?:copyright\b|\(c\)|©|all rights reserved)(?=.*(?:\d{4}|yyyy|©|\(c\)|reserved)).*$"
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """``KNOWN`` and the full texts, these also without the advice on their use that follows the terms."""
+    texts = [(file.stem.split("_")[0], file.read_text(encoding="utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    terms = [(name, text.split(TERMS_END)[0] + end) for name, text in texts if TERMS_END in text for end in ("", TERMS_END)]
+    return [*KNOWN, *texts, *terms]
 
 
 def canonical(text: Column) -> Column:
-    """A text in lower case without copyright lines, with one spelling for each word; signs are spaces, lines stay."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINES, "")
+    """A text in lower case without title and copyright lines, with one spelling for each word; signs are spaces, lines stay."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINES, ""), TITLE_LINES, "")
     for spelling, word in SPELLINGS:
         text = F.regexp_replace(text, spelling, word)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -73,12 +95,12 @@ def _digest(text: Column) -> Column:
 def license_findings(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Known licences that are a whole text, a whole paragraph or a whole line of one.
 
-    ``known`` has ``license`` and ``text``; the default is ``KNOWN``.  Returns
+    ``known`` has ``license`` and ``text``; the default is ``known_licenses``.  Returns
     ``doc_id``, ``license`` and ``part`` (``text``, ``paragraph`` or ``line``), the
     largest part for each licence.  Null, empty and blank texts match nothing.
     """
     spark = documents.sparkSession
-    known = spark.createDataFrame(KNOWN, "license string, text string") if known is None else known
+    known = spark.createDataFrame(known_licenses(), "license string, text string") if known is None else known
     digests = known.select(_digest(canonical(F.col("text"))).alias("digest"), F.col("license").alias("license"))
     digests = digests.where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct()
 

@@ -1,4 +1,4 @@
-from dayloom.llm.licenses import KNOWN, license_findings
+from dayloom.llm.licenses import KNOWN, TEXTS, license_findings
 
 
 def test_canonical_forms(spark):
@@ -15,8 +15,8 @@ def test_canonical_forms(spark):
     ]
     docs = spark.createDataFrame([(*r, "x") for r in rows + [(13, mit)]], "doc_id long, text string, license string")
     found = {(r.doc_id, r.license, r.part) for r in license_findings(docs).collect()}
-    whole = {(1, "MIT"), (3, "MIT"), (5, "Apache-2.0"), (12, "ISC"), (13, "MIT")}
-    assert found == {(*f, "text") for f in whole} | {(2, "MIT", "paragraph"), (4, "Apache-2.0", "line")}
+    whole = {(1, "MIT"), (2, "MIT"), (3, "MIT"), (5, "Apache-2.0"), (12, "ISC"), (13, "MIT")}
+    assert found == {(*f, "text") for f in whole} | {(4, "Apache-2.0", "line")}
 
 
 def test_landed_notices(spark, medium):
@@ -25,3 +25,23 @@ def test_landed_notices(spark, medium):
     expected = {(d, notices[line]) for d, t in docs.select("doc_id", "text").collect() for line in (t or "").split("\n") if line in notices}
     assert expected and {(r.doc_id, r.license) for r in license_findings(docs).collect()} == expected
     assert license_findings(docs.limit(0)).count() == 0
+
+
+def test_license_files(spark):
+    """Standard files with their title, a copyright line and their paragraphs as they are."""
+    mit, isc = (next(t for n, t in KNOWN if n == name and len(t) > 500) for name in ("MIT", "ISC"))
+    read = lambda name: (TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+    bsd, apache = read("BSD-3-Clause"), read("Apache-2.0")
+    numbered = bsd.replace("* Redistributions of", "1. Redistributions of").replace("* Redistributions in", "2. Redistributions in")
+    files = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 Some One\n\n{mit}"), ("MIT", f"The MIT License (MIT)\n\nCopyright © 2021 Another\n\n{mit}\n"),
+        ("ISC", f"ISC License\n\nCopyright (c) 2020, Some One\n\n{isc}"),
+        ("BSD-3-Clause", numbered.replace("* Neither", "3. Neither").replace("<year>, <owner>", "2019, Some One")),
+        ("BSD-3-Clause", bsd.replace("name of the copyright holder nor", "name of Some Project nor")),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")),
+        ("Apache-2.0", apache[: apache.index("   APPENDIX")]),
+        *((name, read(name)) for name in ("GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "BSD-2-Clause")),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(files)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_findings(docs).collect() if r.part == "text"}
+    assert found == {(i, name) for i, (name, _) in enumerate(files)}
