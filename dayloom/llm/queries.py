@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dayloom.llm import quality, toxicity
 from dayloom.llm.bpe import round_trip_digests
+from dayloom.llm.clusters import clustered
 from dayloom.llm.fingerprints import fingerprinted_edits
 from dayloom.llm.jaccard import similar_groups
 from dayloom.llm.licenses import license_findings
@@ -86,3 +87,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85 per cent of their four-word shingles."""
     return similar_groups(_documents(spark, folder), length=4, percent=85)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all embeddings into 16 clusters."""
+    return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"), k=16, rounds=3, dimensions=64, scale=64)
