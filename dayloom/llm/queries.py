@@ -16,6 +16,7 @@ from dayloom.llm.mixing import mixed_copies
 from dayloom.llm.neighbours import nearest_vectors
 from dayloom.llm.repeats import without_repeats
 from dayloom.llm.secrets import secret_findings
+from dayloom.llm.token_files import read_token_files, write_token_files
 
 QUALITY_CUT = 0.3
 TOXICITY_CUT = 0.5
@@ -92,3 +93,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Put all embeddings into 16 clusters."""
     return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"), k=16, rounds=3, dimensions=64, scale=64)
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into token files, read these back, and check-sum each document's ids."""
+    read = read_token_files(write_token_files(_documents(spark, folder), vocabulary_file(), end=2))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return read.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
