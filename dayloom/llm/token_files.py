@@ -25,11 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dayloom.llm.tables import map_batches
+from dayloom.llm.words import word_tokens
 from dayloom.session import materialize, scratch_path
 
 MAGIC = b"tokens01"
 BLOCK = 512
-# A file is closed once it holds this many tokens, about 18 MB, so only its last document may go beyond.
+# A file is closed once it holds this many tokens, about 18 MB; only its last 4 MB of text may go beyond.
 FILE_TOKENS = 8 << 20
 # Words whose ids a worker remembers; all are forgotten when it is full.
 REMEMBERED = 400_000
@@ -48,15 +49,15 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.words: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each UTF-8 text, as little-endian 32-bit integers."""
-        texts = [text.split() for text in texts]
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each UTF-8 word, as little-endian 32-bit integers."""
         if len(self.words) >= REMEMBERED:
             self.words.clear()
-        new = list(set().union(*texts) - self.words.keys())
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        new = [word for word in words if word not in self.words]
+        texts = [word.decode("utf-8", "replace") for word in new]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         self.words.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, found))
-        return [b"".join(map(self.words.__getitem__, words)) for words in texts]
+        return [self.words[word] for word in words]
 
 
 @lru_cache(maxsize=1)
@@ -65,20 +66,19 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def packed(documents: list[int], ids: list[bytes]) -> bytes:
-    """A file of the documents' ids."""
-    starts = np.cumsum([0, *[len(i) // 4 for i in ids]])
-    values = np.frombuffer(b"".join(ids), "<u4")
+def packed(documents: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
+    """A file of documents, with the number of tokens of each, and all their ids in a row."""
+    starts = np.concatenate([[0], np.cumsum(counts)])
     levels = []
-    while not levels or len(values):
-        more = values > 255
+    while not levels or len(ids):
+        more = ids > 255
         bits = np.packbits(more, bitorder="little").tobytes()
         marks = np.add.reduceat(more, np.arange(0, len(more), BLOCK), dtype=np.int64) if len(more) else []
         directory = np.cumsum([0, *marks]).astype("<i8")
-        levels += [np.array([len(values)], "<i8").tobytes(), (values & 255).astype("u1").tobytes(), bits, directory.tobytes()]
-        values = values[more] >> 8
+        levels += [np.array([len(ids)], "<i8").tobytes(), (ids & 255).astype("u1").tobytes(), bits, directory.tobytes()]
+        ids = ids[more] >> 8
     header = np.array([len(documents), len(levels) // 4], "<i8")
-    return b"".join([MAGIC, header.tobytes(), np.array(documents, "<i8").tobytes(), starts.astype("<i8").tobytes(), *levels])
+    return b"".join([MAGIC, header.tobytes(), documents.astype("<i8").tobytes(), starts.astype("<i8").tobytes(), *levels])
 
 
 class TokenFile:
@@ -138,45 +138,39 @@ def write_token_files(
     files of new names; the table names those that count.
 
     A null text counts as empty.  Documents of equal ids stand in the order of their
-    tokens, those without an id first.  An empty table gives no files.
+    texts, those without an id first.  An empty table gives no files.
     """
     folder = folder or scratch_path(documents.sparkSession, "token-files")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = word_encoder(vocabulary), np.array([end], "<u4").tobytes()
-        for batch in batches:
-            texts = batch.column(1).fill_null("").cast(pa.large_binary()).to_pylist()
-            ids = [found + last for found in encoder.encode(texts)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root)
-        part, number, names, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
+        encoder, part = word_encoder(vocabulary), TaskContext.get().partitionId()
+        number, size, parts = 0, 0, []
 
         def close() -> pa.RecordBatch:
             name = f"{part:06d}-{number:06d}-{uuid.uuid4().hex[:12]}.tokens"
+            documents, counts, ids = map(np.concatenate, zip(*parts))
             with system.open_output_stream(f"{root}/{name}") as file:
-                file.write(packed(names, ids))
-            row = {"part": part, "number": number, "path": f"{folder}/{name}", "documents": len(names), "tokens": size // 4}
-            return pa.RecordBatch.from_pylist([row], schema)
+                file.write(packed(documents, counts, ids))
+            row = [[part], [number], [f"{folder}/{name}"], [len(documents)], [len(ids)]]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(row, types)], ["part", "number", "path", "documents", "tokens"])
 
         for batch in batches:
-            for name, found in zip(batch.column(0).fill_null(NO_ID).to_pylist(), batch.column(1).to_pylist()):
-                names.append(name)
-                ids.append(found)
-                size += len(found)
-                if size >= 4 * file_tokens:
-                    yield close()
-                    number, names, ids, size = number + 1, [], [], 0
-        if names:
+            ids, starts = word_tokens(batch.column(1), encoder.encode)
+            parts.append((batch.column(0).fill_null(NO_ID).to_numpy(), np.diff(starts) + 1, np.insert(ids, starts[1:], end)))
+            size += len(parts[-1][2])
+            if size >= file_tokens:
+                yield close()
+                number, size, parts = number + 1, 0, []
+        if size:
             yield close()
 
-    schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())])
+    types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    ids = materialize(map_batches(texts, encode, "doc_id long, ids binary"), "token-ids")
-    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    files = materialize(map_batches(ordered, write, "part int, number int, path string, documents long, tokens long"), "token-file-list")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    files = map_batches(ordered, write, "part int, number int, path string, documents long, tokens long")
+    files = materialize(files, "token-file-list")
     before, total = [], 0
     for part, tokens in sorted(files.groupBy("part").agg(F.sum("tokens")).collect()):  # one row per task
         before.append((part, total))

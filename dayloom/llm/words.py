@@ -8,11 +8,12 @@ in constant time, so an n-gram of any length costs the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are hashed in blocks of about this many bytes (one text at least), which
 # bounds the memory of the intermediate arrays whatever the batch size.
@@ -135,3 +136,20 @@ def long_lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.zeros(0, dtype=np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.uint64).view(np.int64)))
+
+
+def word_tokens(texts: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts of a string column in a row, and where each text's ids start (one more than texts).
+
+    ``encode`` gets the distinct words and returns the ids of each as little-endian
+    32-bit integers.  Null counts as empty.
+    """
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = words.flatten().dictionary_encode()
+    found = encode(coded.dictionary.cast(pa.binary()).to_pylist())
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+    flat = np.frombuffer(b"".join(found), dtype="<u4")
+    codes = coded.indices.to_numpy()
+    ids = pa.LargeListArray.from_arrays(ends, flat).take(coded.indices).flatten().to_numpy()
+    places = np.concatenate([[0], np.cumsum(np.diff(ends)[codes])])
+    return ids, places[words.offsets.to_numpy() - words.offsets[0].as_py()]

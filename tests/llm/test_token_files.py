@@ -15,12 +15,12 @@ SCHEMA = "doc_id long, text string, ids int, start int"
 def test_any_token_of_a_file():
     rng = np.random.default_rng(2)
     ids = (rng.integers(0, 1 << 32, 5000) >> rng.integers(0, 33, 5000)).astype("<u4")
-    file = TokenFile(packed([7, 8, 9], [ids[:4000].tobytes(), b"", ids[4000:].tobytes()]))
+    file = TokenFile(packed(np.array([7, 8, 9]), np.array([4000, 0, 1000]), ids))
     assert [file.token(i) for i in range(len(file))] == ids.tolist() == file.ids().tolist()
     assert file.documents.tolist() == [7, 8, 9] and file.starts.tolist() == [0, 4000, 4000, 5000]
     with pytest.raises(IndexError):
         file.token(5000)
-    assert len(TokenFile(packed([], []))) == 0
+    assert len(TokenFile(packed(*np.zeros((3, 0), "<i8")))) == 0
     with pytest.raises(ValueError):
         TokenFile(b"another file")
 
@@ -35,8 +35,10 @@ def test_round_trip_of_tables(spark, medium):
     low, high = -(1 << 63) + 1, (1 << 63) - 1
     rows += [(i, t) for i, t in zip([low, -5, 10**7, 10**7 + 1, 10**7 + 2, high - 1, high], odd)]
     table = spark.createDataFrame([(*r, 1, 1) for r in rows], SCHEMA).repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     files = write_token_files(table, PATH, end=2, file_tokens=5000)
-    assert files.count() > 10
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert files.count() > 4
     found = sorted(map(tuple, read_token_files(files).collect()))
     start, expected = 0, []
     for name, text in sorted(rows, key=lambda r: r[0]):
