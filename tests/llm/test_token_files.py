@@ -30,10 +30,10 @@ def test_round_trip_of_tables(spark, medium):
     library = Tokenizer.from_file(PATH)
     library.no_truncation()
     library.no_padding()
-    odd = [None, "", " \n\t", "x<|endoftext|>y z é é ́", "ΟΔΟΣ İ ẞ\x1cß", "a" * 50_000, "né\x85e 日本語 🙂"]
+    odd = [None, "", " \n\t", "x<|endoftext|>y z é é ́", "ΟΔΟΣ İ ẞ\x1cß", "a" * 50_000, "né\x85e 日本語 🙂", "a\x01 b \x01"]
     rows = [tuple(r) for r in spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").collect()]
     low, high = -(1 << 63) + 1, (1 << 63) - 1
-    rows += [(i, t) for i, t in zip([low, -5, 10**7, 10**7 + 1, 10**7 + 2, high - 1, high], odd)]
+    rows += [(i, t) for i, t in zip([low, -5, 10**7, 10**7 + 1, 10**7 + 2, high - 2, high - 1, high], odd, strict=True)]
     table = spark.createDataFrame([(*r, 1, 1) for r in rows], SCHEMA).repartition(5)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     files = write_token_files(table, PATH, end=2, file_tokens=5000)
