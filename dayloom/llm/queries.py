@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dayloom.llm import quality, toxicity
 from dayloom.llm.bpe import round_trip_digests
 from dayloom.llm.clusters import clustered
+from dayloom.llm.collocations import collocations
 from dayloom.llm.fingerprints import fingerprinted_edits
 from dayloom.llm.jaccard import similar_groups
 from dayloom.llm.licenses import license_findings
@@ -100,3 +101,8 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     read = read_token_files(write_token_files(_documents(spark, folder), vocabulary_file(), end=2))
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return read.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each language's 2,000 strongest phrases of 2 to 5 words."""
+    return collocations(_documents(spark, folder), top=2000)
