@@ -24,8 +24,8 @@ TILE_BITS = 10
 # A tile is dense from this many pairs on; numbers from HEAD on are never in a dense tile.
 DENSE_PAIRS = 1 << 16
 HEAD = 1 << 20
-# Pairs that a task gathers before it counts them, at about 50 bytes each.
-GATHERED = 4 << 20
+# Pairs that a task gathers before it counts them, at about 80 bytes each.
+GATHERED = 1 << 20
 PAIRS = "left int, right int, n long"
 SEQUENCES = "words array<int>, starts array<int>"
 
