@@ -1,20 +1,21 @@
 """Runnable jobs: each takes a session and the folder of landed tables.
 
 Every function here reads the landed tables under ``base`` (Parquet, one
-``<name>.parquet`` per table) and returns a lazy DataFrame; nothing runs until
-the caller writes or collects it.
+``<name>.parquet`` per table) and returns a lazy DataFrame.  Those that keep
+tables of their own write them first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayloom.context import Context
-from dayloom.operators import activity, calendars, completions, recurrence, reports, runs, tasks, weather
+from dayloom.operators import activity, calendars, completions, recurrence, reports, runs, tasks, versions, weather
 from dayloom.plans import outbox
 from dayloom.session import scratch_path
 from dayloom.operators.weather import FIRST_DAY_FIELDS
-from dayloom.sources import forecasts
+from dayloom.sources import batches, forecasts
 
 
 def digest_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -38,18 +39,35 @@ def calendar_resolution(spark: SparkSession, base: str) -> DataFrame:
     return Context(spark, base).calendar_resolution
 
 
-def calendar_items_upsert(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
-    """Current events from landed versions (optionally as landed by ``cutoff``)."""
-    from dayloom.operators.versions import current_events
+def calendar_items_upsert(spark: SparkSession, base: str, cutoff=None, since=None, table: str | None = None) -> DataFrame:
+    """Merge what landed after ``since`` up to ``cutoff`` into a stored table of events; return the current ones.
+
+    A daily run passes the same ``table`` (by default a new one) and the instants
+    between which it takes rows in.  Windows may overlap, repeat or come in any order.
+    """
+    items = _landed_between(Context(spark, base).landed.calendar_items, "fetched_at", since, cutoff)
+    table = table or scratch_path(spark, "events")
+    batches.write_batch(versions.event_states(items), table, batches.window_name(since, cutoff))
+    return versions.merged_events(batches.read_batches(spark, table))
 
-    return current_events(Context(spark, base).landed.calendar_items, cutoff)
 
+def task_changes_upsert(spark: SparkSession, base: str, cutoff=None, since=None, table: str | None = None) -> DataFrame:
+    """Merge task versions from after ``since`` up to ``cutoff`` into a stored table; return the open tasks.
 
-def task_changes_upsert(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
-    """Current open tasks from landed versions (optionally up to ``cutoff``)."""
-    from dayloom.operators.versions import current_tasks
+    ``table`` and the window are those of :func:`calendar_items_upsert`.
+    """
+    changes = _landed_between(Context(spark, base).landed.task_changes, "changed_at", since, cutoff)
+    table = table or scratch_path(spark, "tasks")
+    batches.write_batch(versions.task_states(changes), table, batches.window_name(since, cutoff))
+    return versions.merged_tasks(batches.read_batches(spark, table))
 
-    return current_tasks(Context(spark, base).landed.task_changes, cutoff)
+
+def _landed_between(rows: DataFrame, at: str, since, cutoff) -> DataFrame:
+    if since is not None:
+        rows = rows.filter(F.col(at) > F.lit(since).cast("timestamp"))
+    if cutoff is not None:
+        rows = rows.filter(F.col(at) <= F.lit(cutoff).cast("timestamp"))
+    return rows
 
 
 def event_start_instants(spark: SparkSession, base: str) -> DataFrame:
@@ -68,9 +86,15 @@ def event_clock_labels(spark: SparkSession, base: str) -> DataFrame:
     return calendars.event_clock_labels(ctx.event_times, ctx.landed.members)
 
 
-def event_time_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Landed event rows whose times cannot be read, with the reason."""
-    return calendars.event_time_quarantine(Context(spark, base).landed.calendar_items)
+def event_time_quarantine(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Check landed event rows, set aside those whose times cannot be read, and return these with the reason.
+
+    One pass writes both tables below ``path`` (by default a new folder): the rows
+    set aside under ``set_aside=true``, all others, unchanged, under ``set_aside=false``.
+    """
+    checked = calendars.event_time_checks(Context(spark, base).landed.calendar_items)
+    _, aside = batches.write_checked(checked, path or scratch_path(spark, "checked-events"))
+    return calendars.event_time_quarantine(aside)
 
 
 def upcoming_events(spark: SparkSession, base: str) -> DataFrame:
@@ -83,14 +107,15 @@ def next_events_per_calendar(spark: SparkSession, base: str) -> DataFrame:
     return Context(spark, base).next_events
 
 
-def forecast_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed forecast days of every good pull."""
-    return Context(spark, base).forecast_days
-
+def forecast_ingest(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the typed forecast days of every good pull, set the other pulls aside, and return the days.
 
-def forecast_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Forecast pulls set aside as failed or malformed."""
-    return forecasts.quarantine(Context(spark, base).landed.forecast_pulls)
+    One pass writes both tables below ``path`` (by default a new folder): the days
+    under ``set_aside=false``, failed and malformed pulls under ``set_aside=true``.
+    """
+    checked = forecasts.checked_days(Context(spark, base).landed.forecast_pulls)
+    days, _ = batches.write_checked(checked, path or scratch_path(spark, "forecasts"))
+    return days.drop("ok", "payload")
 
 
 def forecast_fetch_health(spark: SparkSession, base: str) -> DataFrame:
@@ -348,8 +373,6 @@ def digest_backfill_resume(
     Rerunning with the same ``outbox_path`` and ``state_path`` resumes: finished
     partitions are skipped, an interrupted one is redone whole.
     """
-    from pyspark.sql import functions as F
-
     root = scratch_path(spark, "backfill")
     outbox_path = outbox_path or f"{root}/outbox"
     state_path = state_path or f"{root}/state"

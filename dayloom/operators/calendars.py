@@ -106,15 +106,10 @@ def event_time_checks(items: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def event_time_quarantine(items: DataFrame) -> DataFrame:
-    """Landed event rows whose start or end cannot be read, with the reason."""
-    checked = event_time_checks(items).filter(F.col("reason").isNotNull())
+def event_time_quarantine(aside: DataFrame) -> DataFrame:
+    """The keys of the event rows set aside, with the first reason where rows share a key."""
     rank = F.array_position(F.array(*[F.lit(r) for r in QUARANTINE_REASONS]), F.col("reason"))
-    return (
-        checked.groupBy(*EVENT_KEY, "updated", "fetched_at")
-        .agg(F.min_by("reason", rank).alias("reason"))
-        .select(*EVENT_KEY, "updated", "fetched_at", "reason")
-    )
+    return aside.groupBy(*EVENT_KEY, "updated", "fetched_at").agg(F.min_by("reason", rank).alias("reason"))
 
 
 def run_calendars(runs: DataFrame, resolution: DataFrame) -> DataFrame:

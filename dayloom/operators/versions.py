@@ -12,6 +12,10 @@ Two forms are offered:
   landing time during which each winner was current.  A run at instant ``t``
   sees the interval containing ``t``, so thousands of runs share one pass over
   the versions instead of each re-aggregating them.
+
+For tables that persist between runs, ``*_states`` condenses one batch of landed
+rows to a row per key, and ``merged_*`` gives the current state over any number of
+batches: the same whatever the batches' cut, order and repeats.
 """
 
 from __future__ import annotations
@@ -104,6 +108,27 @@ def current_events(items: DataFrame, cutoff=None, columns: list[str] | None = No
     )
 
 
+def event_states(items: DataFrame) -> DataFrame:
+    """What a batch says of each event: the ``newest`` version and a digest of every version ``seen``.
+
+    An event has few versions, so their digests fit one row.
+    """
+    instants = [F.unix_micros(c).alias(c) for c in ("updated", "fetched_at")]  # JSON would cut them to milliseconds
+    row = F.struct(*instants, *[c for c in ITEM_ALL if c not in ("updated", "fetched_at")])
+    return items.groupBy(*EVENT_KEY).agg(
+        F.max(_winner_struct(["updated", "fetched_at"], ITEM_ALL)).alias("newest"),
+        F.collect_set(F.unhex(F.md5(F.to_json(row)))).alias("seen"),
+    )
+
+
+def merged_events(states: DataFrame) -> DataFrame:
+    """Current events, as :func:`current_events` gives them, from the states of any batches."""
+    merged = states.groupBy(*EVENT_KEY).agg(
+        F.max("newest").alias("w"), F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("version_count")
+    )
+    return merged.filter(F.col("w.status") != "cancelled").select(*[f"w.{c}" for c in EVENT_COLUMNS], "version_count")
+
+
 def event_intervals(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per event key, each winner with the landing-time interval it is current in.
 
@@ -163,6 +188,17 @@ def current_tasks(changes: DataFrame, cutoff=None) -> DataFrame:
     )
 
 
+def task_states(changes: DataFrame) -> DataFrame:
+    """The ``newest`` version of each task in a batch."""
+    return changes.groupBy(*TASK_KEY).agg(newest_task().alias("newest"))
+
+
+def merged_tasks(states: DataFrame) -> DataFrame:
+    """Open tasks, as :func:`current_tasks` gives them, from the states of any batches."""
+    merged = states.groupBy(*TASK_KEY).agg(F.max("newest").alias("w"))
+    return merged.filter(~F.col("w.checked") & ~F.col("w.is_deleted")).select(*[f"w.{c}" for c in TASK_COLUMNS])
+
+
 def task_intervals(changes: DataFrame) -> DataFrame:
     """Per task, each winner with the ``changed_at`` interval it is current in.
 

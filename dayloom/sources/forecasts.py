@@ -81,15 +81,25 @@ def good_pulls(pulls: DataFrame) -> DataFrame:
     return good.groupBy(*PULL_KEY).agg(F.min_by("p", "payload").alias("p"))
 
 
-def quarantine(pulls: DataFrame) -> DataFrame:
-    """Pulls that are not good, once per distinct row, with reason failed/malformed."""
-    return classify_pulls(pulls).filter(F.col("status") != "good").select(
-        "location_id", "fetched_at", "ok", "payload", F.col("status").alias("reason")
-    )
+def checked_days(pulls: DataFrame) -> DataFrame:
+    """Typed days of the good pulls together with the pulls that are not good.
+
+    The latter have a ``reason`` ('failed' or 'malformed'), their ``ok`` and
+    ``payload``, and no day; the days have none of these.
+    """
+    bad = F.col("status") != "good"
+    own = {c: F.when(bad, F.col(c)).alias(c) for c in ("status", "ok", "payload")}
+    rows = classify_pulls(pulls).groupBy(*PULL_KEY, own["status"].alias("reason"), own["ok"], own["payload"])
+    rows = rows.agg(F.min_by("p", "payload").alias("p"))  # as in good_pulls
+    return forecast_days(rows, carry=("reason", "ok", "payload")).filter("reason is not null or day_index is not null")
+
 
+def forecast_days(good: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per good pull and element of ``daily.data``.
 
-def forecast_days(good: DataFrame) -> DataFrame:
-    """One typed row per good pull and element of ``daily.data``."""
+    With ``carry``, these columns are kept, and pulls without a day as well.
+    """
+    each_day = F.posexplode_outer if carry else F.posexplode
     alerts = F.when(
         F.col("p.alerts").isNotNull(),
         F.transform(
@@ -98,9 +108,10 @@ def forecast_days(good: DataFrame) -> DataFrame:
     )
     days = good.select(
         *PULL_KEY,
+        *carry,
         F.col("p.daily.summary").alias("week_summary"),
         alerts.alias("alerts"),
-        F.posexplode("p.daily.data").alias("day_index", "d"),
+        each_day("p.daily.data").alias("day_index", "d"),
     )
     return days.select(
         *PULL_KEY,
@@ -120,9 +131,5 @@ def forecast_days(good: DataFrame) -> DataFrame:
         F.col("d.precipType").alias("precip_type"),
         epoch_to_instant("d.precipIntensityMaxTime").alias("precip_max_time"),
         "alerts",
+        *carry,
     )
-
-
-def forecast_ingest(pulls: DataFrame) -> DataFrame:
-    """Typed forecast days of every good pull."""
-    return forecast_days(good_pulls(pulls))

@@ -1,9 +1,11 @@
 """Streaming jobs over landing folders of Parquet files.
 
 Each job reads a landing folder as a file stream (files are taken in landing
-order, ``max_files`` per micro-batch), keeps its result table current with
-``foreachBatch`` upserts, and checkpoints progress under ``checkpoint``.  A
-job stopped at any point and started again with the same ``checkpoint`` and
+order, ``max_files`` per micro-batch), condenses each micro-batch to one row
+per key, and writes that to the batch's own folder of the result table.  The
+table's view merges the folders, whatever their order (see
+:mod:`dayloom.sources.batches`).  Progress is checkpointed under ``checkpoint``:
+a job stopped at any point and started again with the same ``checkpoint`` and
 ``table`` folders resumes without losing or double-counting rows.  ``run``
 drives a job to the end of the currently landed files (``availableNow``).
 """
@@ -19,8 +21,8 @@ from dayloom.session import prepare
 from dayloom.sources import forecasts
 from dayloom.sources.activity import unpack
 from dayloom.sources.tables import SCHEMAS
-from dayloom.operators.versions import EVENT_COLUMNS, EVENT_KEY, ITEM_ALL, TASK_ALL, TASK_COLUMNS, TASK_KEY
-from dayloom.streaming.keyed_table import KeyedTable
+from dayloom.sources.batches import read_batches, write_batch
+from dayloom.operators.versions import event_states, merged_events, merged_tasks, task_states
 
 
 def landed_stream(spark: SparkSession, name: str, landing: str, max_files: int = 1) -> DataFrame:
@@ -42,67 +44,33 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-# --- current events -------------------------------------------------------
+# --- current events and open tasks ------------------------------------------
 
 
 def calendar_items_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int = 1):
-    """Keep the current-events table up to date as event versions land.
-
-    Exact repeats are dropped by a streaming deduplication on the key and a
-    hash of the whole row; the winner per key is a streaming ``max`` over
-    (updated, fetched_at, row), so late or stale deliveries land wherever
-    they belong, and the per-key count of distinct rows is the version count.
-    Both live in the checkpointed state store.  Each micro-batch upserts the
-    changed keys, cancelled winners included, into the table; the current
-    view hides cancelled ones, so a later winning version brings an event back.
+    """Add event versions to the stored table of events as they land.
+
+    Late and stale deliveries find their place when the table is read; no row is
+    dropped for lateness, and a later winning version brings a cancelled event back.
     """
     s = landed_stream(spark, "calendar_items", landing, max_files)
-    s = s.withColumn("_row", F.sha2(F.to_json(F.struct(*ITEM_ALL)), 256))
-    s = s.dropDuplicates([*EVENT_KEY, "_row"])
-    rest = [c for c in ITEM_ALL if c not in ("updated", "fetched_at")]
-    winner = F.max(F.struct("updated", "fetched_at", "_row", *rest)).alias("w")
-    agg = s.groupBy(*EVENT_KEY).agg(winner, F.count(F.lit(1)).cast("int").alias("version_count"))
-    kt = KeyedTable(spark, table, EVENT_KEY)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[F.col(f"w.{c}").alias(c) for c in EVENT_COLUMNS], "version_count")
-        kt.upsert(rows, batch_id)
-
-    return _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return _run(s.writeStream.foreachBatch(lambda rows, batch: write_batch(event_states(rows), table, batch)), checkpoint)
 
 
 def current_events_view(spark: SparkSession, table: str) -> DataFrame:
-    """The current-events table without cancelled events."""
-    return KeyedTable(spark, table, EVENT_KEY).read().filter(F.col("status") != "cancelled").select(
-        *EVENT_COLUMNS, "version_count"
-    )
-
-
-# --- open tasks -----------------------------------------------------------
+    """The events of the stored table that are not cancelled."""
+    return merged_events(read_batches(spark, table))
 
 
 def task_changes_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int = 1):
-    """Keep the current open-tasks table up to date as task versions land, out of order.
-
-    The winner per task is a streaming ``max`` over (changed_at, row), kept in
-    the state store; exact repeats cannot change a maximum.  Changed tasks are
-    upserted with their flags, and the view drops checked or deleted ones.
-    """
+    """Add task versions to the stored table of tasks as they land, out of order."""
     s = landed_stream(spark, "task_changes", landing, max_files)
-    rest = [c for c in TASK_ALL if c != "changed_at"]
-    agg = s.groupBy(*TASK_KEY).agg(F.max(F.struct("changed_at", *rest)).alias("w"))
-    kt = KeyedTable(spark, table, TASK_KEY)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        kt.upsert(batch.select(*[F.col(f"w.{c}").alias(c) for c in TASK_ALL]), batch_id)
-
-    return _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return _run(s.writeStream.foreachBatch(lambda rows, batch: write_batch(task_states(rows), table, batch)), checkpoint)
 
 
 def current_tasks_view(spark: SparkSession, table: str) -> DataFrame:
-    """Open tasks: the stored winners that are neither checked nor deleted."""
-    t = KeyedTable(spark, table, TASK_KEY).read()
-    return t.filter(~F.col("checked") & ~F.col("is_deleted")).select(*TASK_COLUMNS)
+    """The tasks of the stored table that are neither checked nor deleted."""
+    return merged_tasks(read_batches(spark, table))
 
 
 # --- latest forecast per location -----------------------------------------
@@ -122,108 +90,67 @@ FORECAST_FIELDS = [
 def forecast_stream(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, max_files: int = 1):
     """Keep each location's latest good forecast (and its first day) as pulls land.
 
-    Stateless micro-batches: good pulls are merged into the table with an
-    order-free "greatest fetched_at wins" upsert, so a pull arriving late or a
-    later failed pull never displaces a newer good one.  Bad pulls are
-    appended to the quarantine once per distinct row: each batch writes its
-    own folder, skipping rows already quarantined by earlier batches.
+    A pull arriving late or a later failed pull never displaces a newer good one.
+    Bad pulls go to ``quarantine``.
     """
     s = landed_stream(spark, "forecast_pulls", landing, max_files)
-    kt = KeyedTable(spark, table, ["location_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = forecasts.classify_pulls(batch)
-        good = classified.filter(F.col("status") == "good").select("location_id", "fetched_at", "payload", "p")
-        first = good.select(
-            "location_id", "fetched_at", "payload", F.get(F.col("p.daily.data"), 0).alias("d")
-        )
-        rows = first.select(
+        pulls = forecasts.classify_pulls(batch)
+        day = F.get("p.daily.data", 0)
+        first = pulls.filter("status = 'good'").select(
             "location_id",
             "fetched_at",
-            F.timestamp_seconds(F.col("d.time")).alias("day_time"),
-            F.col("d.summary").alias("summary"),
-            F.col("d.icon").alias("icon"),
-            F.col("d.temperatureHigh").alias("temperature_high"),
-            F.col("d.temperatureLow").alias("temperature_low"),
-            F.col("d.moonPhase").alias("moon_phase"),
-            F.col("d.precipProbability").alias("precip_probability"),
-            F.col("d.precipType").alias("precip_type"),
             "payload",
+            F.timestamp_seconds(day["time"]).alias("day_time"),
+            day["summary"].alias("summary"),
+            day["icon"].alias("icon"),
+            day["temperatureHigh"].alias("temperature_high"),
+            day["temperatureLow"].alias("temperature_low"),
+            day["moonPhase"].alias("moon_phase"),
+            day["precipProbability"].alias("precip_probability"),
+            day["precipType"].alias("precip_type"),
         )
-        # One row per location in this batch: its greatest good pull.
-        best = rows.groupBy("location_id").agg(F.max(F.struct("fetched_at", "payload", *FORECAST_FIELDS)).alias("b"))
-        best = best.select("location_id", "b.fetched_at", *[F.col(f"b.{c}").alias(c) for c in FORECAST_FIELDS], "b.payload")
-        kt.upsert(best, batch_id, order=["fetched_at", "payload"])
-        bad = classified.filter(F.col("status") != "good").select(
-            "location_id", "fetched_at", "ok", "payload", F.col("status").alias("reason")
-        )
-        earlier = _read_folder(spark, quarantine)
-        if earlier is not None:
-            earlier = earlier.filter(F.col("batch") != batch_id)
-            same = [bad[c].eqNullSafe(earlier[c]) for c in ("location_id", "fetched_at", "ok", "payload")]
-            bad = bad.join(earlier, same, "left_anti")
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        newest = F.max(F.struct("fetched_at", "payload", *FORECAST_FIELDS)).alias("newest")
+        write_batch(first.groupBy("location_id").agg(newest), table, batch_id)
+        bad = pulls.filter("status <> 'good'").withColumnRenamed("status", "reason")
+        write_batch(bad.select("location_id", "fetched_at", "ok", "payload", "reason"), quarantine, batch_id)
 
     return _run(s.writeStream.foreachBatch(process), checkpoint)
 
 
 def latest_forecast_view(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedTable(spark, table, ["location_id"]).read().select("location_id", "fetched_at", *FORECAST_FIELDS)
+    """The latest good forecast of each location."""
+    merged = read_batches(spark, table).groupBy("location_id").agg(F.max("newest").alias("w"))
+    return merged.select("location_id", "w.fetched_at", *[f"w.{c}" for c in FORECAST_FIELDS])
 
 
 def quarantine_view(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).drop("batch")
-
-
-def _read_folder(spark: SparkSession, path: str) -> DataFrame | None:
-    """A folder of batch outputs, or None while nothing has been written."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The bad pulls, each distinct row once."""
+    return read_batches(spark, quarantine).drop("batch").distinct()
 
 
 # --- activity totals per user-day ------------------------------------------
 
 
 def activity_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int = 1):
-    """Maintain per-user, per-day activity totals as reports land.
-
-    The latest report per (user, report_date) is a streaming ``max`` over
-    (fetched_at, report) in the state store, so a refetch replaces the day
-    whenever it arrives and an older fetch arriving later changes nothing.
-    Each changed day is upserted as one row holding that day's totals, which
-    replace the day's earlier totals whole.
-    """
+    """Keep the latest time-tracker report of each user and day as reports land."""
     s = landed_stream(spark, "activity_reports", landing, max_files)
-    agg = s.groupBy("user_id", "report_date").agg(
-        F.max(F.struct("fetched_at", "row_headers", "rows")).alias("r")
-    )
-    kt = KeyedTable(spark, table, ["user_id", "report_date"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("user_id", "report_date", "r.fetched_at", "r.row_headers", "r.rows")
-        rows = unpack(days, ["user_id", "report_date", "fetched_at"])
-        totals = rows.groupBy("user_id", "report_date", "activity").agg(
-            F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("seconds"),
-            F.count(F.lit(1)).alias("entries"),
-        )
-        per_day = totals.groupBy("user_id", "report_date").agg(
-            F.collect_list(F.struct("activity", "seconds", "entries")).alias("totals")
-        )
-        day_rows = days.select("user_id", "report_date", "fetched_at").join(
-            per_day, ["user_id", "report_date"], "left"
-        )
-        kt.upsert(day_rows, batch_id)
+    newest = F.max(F.struct("fetched_at", "row_headers", "rows")).alias("newest")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("user_id", "report_date").agg(newest), table, batch_id)
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return _run(s.writeStream.foreachBatch(process), checkpoint)
 
 
 def activity_totals_view(spark: SparkSession, table: str) -> DataFrame:
-    t = KeyedTable(spark, table, ["user_id", "report_date"]).read()
-    return t.select("user_id", "report_date", F.inline("totals"))
+    """Each day's totals per activity, from its latest report alone, whenever that arrived."""
+    days = read_batches(spark, table).groupBy("user_id", "report_date").agg(F.max("newest").alias("w"))
+    rows = unpack(days.select("user_id", "report_date", "w.*"), ["user_id", "report_date"])
+    return rows.groupBy("user_id", "report_date", "activity").agg(
+        F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("seconds"), F.count(F.lit(1)).alias("entries")
+    )
 
 
 # --- digests as requests arrive -------------------------------------------
@@ -237,34 +164,35 @@ def digest_requests_stream(
     checkpoint: str,
     max_files: int = 1,
 ):
-    """Produce each digest as its request lands: one message per run, ever.
+    """Produce each digest as its request lands: one message per run, however often it is requested.
 
-    Each micro-batch takes the runs of its requests, drops runs that already
-    have a message in the outbox (written by earlier batches), builds the
-    rest from the landed tables under ``base`` as of each run's instant, and
-    writes them to its own batch folder.  A replayed batch rewrites only its
-    own folder, so retries and restarts add nothing.
+    Each micro-batch builds the runs of its requests from the landed tables under
+    ``base`` as of each run's instant.  A retry can name another place, so a run
+    requested again is built anew from all its requests so far, which are kept under
+    ``requests`` in ``outbox``; the view takes its latest message.
     """
     from dayloom.context import Context
-    from dayloom.operators.runs import digest_runs
+    from dayloom.operators.runs import RUN_KEY, digest_runs
     from dayloom.plans.outbox import OUTBOX_COLUMNS
 
     s = landed_stream(spark, "digest_requests", landing, max_files)
-    members = Context(spark, base).landed.members
+    requests, messages = os.path.join(outbox, "requests"), os.path.join(outbox, "messages")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        runs = digest_runs(batch, members)
-        earlier = _read_folder(spark, outbox)
-        if earlier is not None:
-            seen = earlier.filter(F.col("batch") != batch_id).select("user_id", "kind", "as_of")
-            runs = runs.join(seen, ["user_id", "kind", "as_of"], "left_anti")
-        msgs = Context(spark, base, runs=runs).messages
-        msgs.select(*OUTBOX_COLUMNS).write.mode("overwrite").parquet(os.path.join(outbox, f"batch={batch_id}"))
+        write_batch(batch, requests, batch_id)
+        so_far = read_batches(spark, requests).filter(F.col("batch") <= batch_id)
+        wanted = so_far.join(batch.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+        runs = digest_runs(wanted, Context(spark, base).landed.members)
+        write_batch(Context(spark, base, runs=runs).messages.select(*OUTBOX_COLUMNS), messages, batch_id)
 
     return _run(s.writeStream.foreachBatch(process), checkpoint)
 
 
 def outbox_stream_view(spark: SparkSession, outbox: str) -> DataFrame:
+    """The latest message of each run."""
+    from dayloom.operators.runs import RUN_KEY
     from dayloom.plans.outbox import OUTBOX_COLUMNS
 
-    return spark.read.parquet(outbox).select(*OUTBOX_COLUMNS)
+    rows = read_batches(spark, os.path.join(outbox, "messages"))
+    latest = rows.groupBy(*RUN_KEY).agg(F.max_by(F.struct(*OUTBOX_COLUMNS), "batch").alias("m"))
+    return latest.select(*[f"m.{c}" for c in OUTBOX_COLUMNS])
