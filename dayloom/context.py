@@ -89,6 +89,12 @@ class Context:
         columns = ["summary", "start", "end", "cal_zone"]
         return versions.current_events(self.landed.calendar_items, columns=columns)
 
+    @cached_property
+    def series(self) -> DataFrame:
+        """Current events with their recurrence lines."""
+        columns = ["summary", "start", "end", "cal_zone", "recurrence"]
+        return versions.current_events(self.landed.calendar_items, columns=columns)
+
     @cached_property
     def current_tasks(self) -> DataFrame:
         return versions.current_tasks(self.landed.task_changes)

@@ -201,7 +201,14 @@ def label_dimension(spark: SparkSession, base: str) -> DataFrame:
 def recurring_instances(spark: SparkSession, base: str) -> DataFrame:
     """Daily and weekly series expanded into instances within each run's two local days."""
     ctx = Context(spark, base)
-    return recurrence.recurring_instances(recurrence.series_masters(ctx.current_events), ctx.runs)
+    return recurrence.recurring_instances(recurrence.series_masters(ctx.series), ctx.runs)
+
+
+def recurring_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """The instances of series that really take place in each run's two local days."""
+    ctx = Context(spark, base)
+    versions = recurrence.item_versions(ctx.landed.calendar_items, ctx.landed.series_items, as_landed=False)
+    return recurrence.real_instances(versions, ctx.runs)
 
 
 def agenda_timeline(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dayloom.functions.times import (
     when_instant_fixed,
 )
 from dayloom.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys, salt_facts, salt_probes
+from dayloom.operators.spans import spread_over_weeks, with_week
 from dayloom.operators.versions import EVENT_KEY, event_intervals, in_interval
 
 RUN_KEY = ["user_id", "kind", "as_of"]
@@ -132,8 +133,8 @@ def upcoming_events(
     With ``include_past``, journal runs also keep what started earlier on their local day.
 
     Each run sees the event table as landed by its own ``as_of``: the version
-    intervals of :func:`event_intervals` are joined on (user, calendar) with
-    ``valid_from <= as_of < valid_to``.  Agenda runs read all-day starts at
+    intervals of :func:`event_intervals` are joined on (user, calendar, week) with
+    ``valid_from <= as_of < valid_to``, up to the week in which the event is over.  Agenda runs read all-day starts at
     calendar-zone midnight, journal runs at 08:00 UTC.  An event is upcoming
     when it ends after ``as_of``, or has no end and starts after it.
 
@@ -150,11 +151,13 @@ def upcoming_events(
         "valid_from", "valid_to",
     )
     hot = hot_keys(items.select("user_id", "calendar_id"), ["user_id", "calendar_id"], rows_per_task)
+    last = F.greatest("start_ts", "journal_start_ts", "end_ts") + F.expr(f"interval {2 if include_past else 0} days")
+    versions = spread_over_weeks(versions.filter(last.isNotNull()), runs, F.col("valid_from"), F.least("valid_to", last))
     facts = salt_facts(versions, hot, ["user_id", "calendar_id"], F.col("event_id"))
-    probes = salt_probes(probes, hot, ["user_id", "calendar_id"])
+    probes = salt_probes(with_week(probes), hot, ["user_id", "calendar_id"])
     start = F.when(F.col("kind") == "journal", F.col("journal_start_ts")).otherwise(F.col("start_ts"))
     seen = (
-        probes.join(facts, ["user_id", "calendar_id", "_salt"], "inner")
+        probes.join(facts, ["user_id", "calendar_id", "_salt", "_week"], "inner")
         .filter(in_interval("as_of"))
         .withColumn("start_ts", start)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.times import parse_iso_date
+from dayloom.operators.spans import spread_over_weeks, with_week
 from dayloom.operators.versions import TASK_ALL, TASK_KEY, in_interval, newest_task, task_intervals
 
 RUN = ["user_id", "as_of"]
@@ -25,10 +26,9 @@ def tasks_with_projects(changes: DataFrame, runs: DataFrame, projects: DataFrame
     current at its ``as_of`` and drops tasks then checked or deleted.
     """
     agenda = runs.filter(F.col("kind") == "agenda").select(*RUN, "local_date")
-    spans = task_intervals(changes)
-    open_tasks = agenda.join(spans, "user_id", "inner").filter(
-        in_interval("as_of") & F.col("is_open")
-    )
+    spans = task_intervals(changes).filter("is_open")
+    spans = spread_over_weeks(spans, runs, F.col("valid_from"), F.col("valid_to"))
+    open_tasks = with_week(agenda).join(spans, ["user_id", "_week"], "inner").filter(in_interval("as_of"))
     p = projects.filter(F.col("kind") == "agenda").select(
         *RUN, "project_id", "project_name", "project_order"
     )

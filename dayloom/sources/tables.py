@@ -73,6 +73,23 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("cal_zone", T.StringType()),
         ]
     ),
+    "series_items": T.StructType(
+        [
+            T.StructField("user_id", T.LongType()),
+            T.StructField("calendar_id", T.StringType()),
+            T.StructField("event_id", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("updated", T.TimestampType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("summary", T.StringType()),
+            T.StructField("start", WHEN),
+            T.StructField("end", WHEN),
+            T.StructField("recurrence", T.ArrayType(T.StringType())),
+            T.StructField("cal_zone", T.StringType()),
+            T.StructField("recurring_event_id", T.StringType()),
+            T.StructField("original_start", WHEN),
+        ]
+    ),
     "forecast_pulls": T.StructType(
         [
             T.StructField("location_id", T.LongType()),
@@ -174,6 +191,10 @@ class Landed:
     def calendar_items(self) -> DataFrame:
         return self.table("calendar_items")
 
+    @cached_property
+    def series_items(self) -> DataFrame:
+        return self.table("series_items")
+
     @cached_property
     def forecast_pulls(self) -> DataFrame:
         return self.table("forecast_pulls")
