@@ -95,6 +95,11 @@ class Context:
         columns = ["summary", "start", "end", "cal_zone", "recurrence"]
         return versions.current_events(self.landed.calendar_items, columns=columns)
 
+    @cached_property
+    def landed_versions(self) -> DataFrame:
+        """Single events, series and changed instances as landed by each run."""
+        return recurrence.item_versions(self.landed.calendar_items, self.landed.series_items, as_landed=True)
+
     @cached_property
     def current_tasks(self) -> DataFrame:
         return versions.current_tasks(self.landed.task_changes)
@@ -108,7 +113,9 @@ class Context:
         items, past = self.landed.calendar_items, self.include_past
         events = calendars.upcoming_events(self.runs, self.calendar_resolution, items, include_past=past)
         if self.include_recurring:
-            events = recurrence.with_instances(events, items, self.runs, self.calendar_resolution, include_past=past)
+            events = recurrence.with_instances(
+                events, self.landed_versions, self.runs, self.calendar_resolution, include_past=past
+            )
         return events
 
     @cached_property

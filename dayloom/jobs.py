@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.context import Context
-from dayloom.operators import activity, calendars, completions, recurrence, reports, runs, tasks, versions, weather
+from dayloom.operators import activity, calendars, changes, completions, recurrence, reports, runs, tasks, timeline, versions, weather
 from dayloom.plans import outbox
 from dayloom.session import scratch_path
 from dayloom.operators.weather import FIRST_DAY_FIELDS
@@ -211,6 +211,20 @@ def recurring_exceptions(spark: SparkSession, base: str) -> DataFrame:
     return recurrence.real_instances(versions, ctx.runs)
 
 
+def full_day_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every event of each run's local days: past, midnight, all-day and recurring ones included."""
+    ctx = Context(spark, base)
+    single = recurrence.single_events(ctx.landed_versions, ctx.runs)
+    instances = recurrence.real_instances(ctx.landed_versions, ctx.runs)
+    return timeline.full_day_events(single, instances, ctx.runs, ctx.calendar_resolution)
+
+
+def calendar_event_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, the events added, moved or cancelled since the run before of the same user and kind."""
+    ctx = Context(spark, base)
+    return changes.calendar_event_changes(ctx.runs, ctx.calendar_resolution, ctx.landed.calendar_items)
+
+
 def agenda_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Agenda runs' kept calendar events united with their weather moments."""
     return Context(spark, base).timeline.select(

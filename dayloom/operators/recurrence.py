@@ -124,17 +124,14 @@ def recurring_instances(masters: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def with_instances(
-    upcoming: DataFrame, items: DataFrame, runs: DataFrame, resolution: DataFrame, include_past: bool = False
+    upcoming: DataFrame, versions: DataFrame, runs: DataFrame, resolution: DataFrame, include_past: bool = False
 ) -> DataFrame:
     """``upcoming`` events with the instances of each series in place of its master.
 
-    Series are taken as landed by the run's ``as_of``; instances that are over by
-    then are left out, except for journal runs with ``include_past``.
+    ``versions`` are those of :func:`item_versions`, as landed by the runs; instances
+    that are over by a run are left out, except for journal runs with ``include_past``.
     """
-    columns = ["status", "summary", "start", "end", "cal_zone", "recurrence"]
-    series = event_intervals(items, columns=columns).filter("status <> 'cancelled' and size(recurrence) > 0")
-    found = recurring_instances(series_masters(series, keep=("valid_from", "valid_to")), runs)
-    found = found.join(run_calendars(runs, resolution), [*RUN_KEY, "calendar_id"])
+    found = real_instances(versions, runs).join(run_calendars(runs, resolution), [*RUN_KEY, "calendar_id"])
     single = upcoming.join(found, [*RUN_KEY, "calendar_id", "event_id"], "left_anti")
     shown = F.coalesce("end_ts", "start_ts") > F.col("as_of")
     if include_past:
@@ -229,3 +226,16 @@ def real_instances(versions: DataFrame, runs: DataFrame) -> DataFrame:
     here = (F.col("c.start_ts") >= F.col("d0")) & (F.col("c.start_ts") < F.col("d2"))
     placed = changed.filter(~F.col("c.cancelled") & here)
     return kept.unionByName(placed.select(*instance, "c.start_ts", "c.end_ts", "c.summary", F.lit(True).alias("changed")))
+
+
+def single_events(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The other events, neither series nor changed instances, that start within each run's two local days."""
+    own = versions.filter("status <> 'cancelled' and recurring_event_id is null and coalesce(size(recurrence), 0) <= 0")
+    own = own.select(
+        "user_id", "calendar_id", "event_id", when_instant("start", "cal_zone").alias("start_ts"), "summary", "valid_from", "valid_to"
+    ).filter("start_ts is not null")
+    begin = F.greatest("valid_from", F.col("start_ts") - F.expr("interval 3 days"))
+    own = spread_over_weeks(own, runs, begin, F.least("valid_to", F.col("start_ts") + F.expr("interval 2 days")))
+    met = with_week(runs.select(*RUN_KEY, "d0", "d2")).join(own, ["user_id", "_week"])
+    met = met.filter(in_interval("as_of") & (F.col("start_ts") >= F.col("d0")) & (F.col("start_ts") < F.col("d2")))
+    return met.select(*RUN_KEY, "calendar_id", "event_id", "start_ts", "summary")

@@ -27,6 +27,6 @@ def spread_over_weeks(rows: DataFrame, runs: DataFrame, begin: Column, end: Colu
     return rows.filter((begin <= end) & first.isNotNull()).withColumn("_week", F.explode(F.sequence(_week(begin), _week(end))))
 
 
-def with_week(runs: DataFrame) -> DataFrame:
-    """``runs`` with the week (``_week``) of their instant, to join with spread rows."""
-    return runs.withColumn("_week", _week("as_of"))
+def with_week(rows: DataFrame, at: str = "as_of") -> DataFrame:
+    """``rows`` with the week (``_week``) of an instant, to join with spread rows."""
+    return rows.withColumn("_week", _week(at))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.times import clock_12h
+from dayloom.operators.runs import RUN_KEY
 
 RUN = ["user_id", "as_of"]
 # Source order: calendars by wanted position, weather moments last.
@@ -120,3 +121,24 @@ def journal_events_day(next_events: DataFrame, runs: DataFrame, include_midnight
     return out.select(
         *RUN, "seq", "start_ts", clock_12h("start_ts", "zone").alias("time_label"), "summary"
     )
+
+
+def full_day_events(single: DataFrame, instances: DataFrame, runs: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Every event of each run's local day, and of the next one for agendas, past and midnight ones included.
+
+    ``single`` events and the ``instances`` of series are merged under one rule: of
+    equal start and summary the first in source order stays.
+    """
+    columns = [*RUN_KEY, "calendar_id", "item_id", "start_ts", "summary"]
+    items = single.withColumnRenamed("event_id", "item_id").select(*columns)
+    items = items.unionByName(instances.withColumnRenamed("instance_id", "item_id").select(*columns))
+    wanted = resolution.groupBy("user_id", "calendar_id").agg(F.min("wanted_pos").alias("source_pos"))
+    items = items.join(wanted, ["user_id", "calendar_id"]).join(runs.select(*RUN_KEY, "zone", "d1"), RUN_KEY)
+    today = F.col("start_ts") < F.col("d1")
+    items = items.filter(today | (F.col("kind") == "agenda")).withColumn("day", F.when(today, "today").otherwise("tomorrow"))
+    kept = keep_first(items, group=[*RUN_KEY, "start_ts", "summary"], order=["source_pos", "calendar_id", "item_id"])
+    numbered = F.row_number().over(Window.partitionBy(*RUN_KEY, "day").orderBy("start_ts", *source_order()))
+    return kept.select(
+        *RUN_KEY, "day", numbered.alias("seq"), "calendar_id", "item_id", "start_ts",
+        clock_12h("start_ts", "zone").alias("time_label"), "summary",
+    )

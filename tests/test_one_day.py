@@ -101,6 +101,7 @@ TABLES = {
             for i in range(101)
         ],
     ],
+    "series_items": [],
     "forecast_pulls": [dict(location_id=3, fetched_at=LANDED, ok=True, payload=json.dumps(FORECAST))],
     "service_snapshots": [
         row

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dayloom.functions.times import local_midnight
-from dayloom.operators.recurrence import item_versions, real_instances
+from dayloom.operators.recurrence import item_versions, real_instances, single_events
+from dayloom.operators.timeline import full_day_events
 from dayloom.sources.tables import SCHEMAS
 
 LANDED = dt.datetime(2026, 11, 1)
@@ -76,3 +77,27 @@ def test_as_landed_by_the_run(spark):
     assert instances(spark, [DAILY], [late], as_landed=True) == [by_rule, rest]
     assert instances(spark, [DAILY], [late], as_landed=True, hour=8) == [moved, rest]
     assert instances(spark, [DAILY], [late]) == [moved, rest]
+
+
+def test_every_event_of_the_days(spark):
+    """Two calendars hold the same event; one more is past, one at midnight, one over a series' instance."""
+    single = lambda name, start, calendar="c", **more: item(name, start, start, **more) | {"calendar_id": calendar}
+    items = [
+        DAILY, single("past", "2026-11-09T01:00:00Z"), single("midnight", "2026-11-10"), single("next", "2026-11-11"),
+        single("z", "2026-11-09T10:00:00Z", summary="Both"), single("a", "2026-11-09T11:00:00+01:00", "d", summary="Both"),
+        single("unseen", "2026-11-09T12:00:00Z", fetched=24 * 8 + 9), single("other", "2026-11-09T12:00:00Z", "unwanted"),
+    ]
+    versions = item_versions(table(spark, "calendar_items", items), table(spark, "series_items", []), as_landed=True)
+    day = lambda d: dt.datetime(2026, 11, d, 23)
+    runs = [(1, kind, dt.datetime(2026, 11, 9, 5), BERLIN, day(8), day(9), day(10)) for kind in ("agenda", "journal")]
+    runs = spark.createDataFrame(runs, "user_id long, kind string, as_of timestamp, zone string, d0 timestamp, d1 timestamp, d2 timestamp")
+    resolution = spark.createDataFrame([(1, "c", 1), (1, "d", 0), (1, "d", 2)], "user_id long, calendar_id string, wanted_pos int")
+    found = full_day_events(single_events(versions, runs), real_instances(versions, runs), runs, resolution).collect()
+    listed = lambda kind: sorted((r.day, r.seq, r.time_label, r.calendar_id, r.item_id) for r in found if r.kind == kind)
+    today = [
+        ("today", 1, "02:00 AM", "c", "past"), ("today", 2, "10:00 AM", "c", "daily_20261109T090000Z"), ("today", 3, "11:00 AM", "d", "a"),
+    ]
+    assert listed("journal") == today
+    assert listed("agenda") == [
+        *today, ("tomorrow", 1, "12:00 AM", "c", "midnight"), ("tomorrow", 2, "10:00 AM", "c", "daily_20261110T090000Z")
+    ]
