@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayloom.operators import activity, calendars, completions, recurrence, runs, tasks, timeline, versions, weather
 from dayloom.plans import digests, outbox, sections
@@ -71,14 +72,6 @@ class Context:
             r = runs.digest_runs(self.landed.digest_requests, self.landed.members)
         return self._shared(r, "runs")
 
-    @cached_property
-    def agenda_runs(self) -> DataFrame:
-        return self.runs.filter("kind = 'agenda'")
-
-    @cached_property
-    def journal_runs(self) -> DataFrame:
-        return self.runs.filter("kind = 'journal'")
-
     @cached_property
     def current_events(self) -> DataFrame:
         return versions.current_events(self.landed.calendar_items)
@@ -255,54 +248,43 @@ class Context:
     def activity_ranked(self) -> DataFrame:
         return activity.activity_ranked(self.activity_totals)
 
-    # Rendering.
-    @cached_property
-    def section_rows(self) -> DataFrame:
-        return sections.all_section_rows(
-            {
-                "today_events": self.events_today,
-                "tomorrow_events": self.events_tomorrow,
-                "work_tasks": self.work_tasks,
-                "other_tasks": self.other_tasks,
-                "tomorrow_tasks": self.tomorrow_tasks,
-                "journal_events": self.journal_events,
-                "completed": self.completed_dedup,
-                "time": self.activity_ranked,
-            }
-        )
+    # Rendering.  Agendas and journals are built together, or one kind without what only the other shows.
+    def _sections(self, agendas: bool = True, journals: bool = True) -> DataFrame:
+        runs = self._runs_of(agendas, journals)
+        moments = self.weather_moments if agendas else None
+        cells = sections.event_cells(self.next_events, moments, runs, self.include_midnight)
+        if agendas:
+            cells = cells.unionByName(sections.task_cells(self.tasks_with_projects, self.label_dimension))
+        if journals:
+            completed = completions.earliest_completions(self.completed_with_projects)
+            cells = cells.unionByName(sections.journal_cells(completed, self.activity_totals))
+        return self._shared(sections.run_sections(runs, cells), "sections")
 
-    @cached_property
-    def section_tables(self) -> DataFrame:
-        return self._shared(
-            sections.section_html_tables(self.section_rows, self.journal_runs),
-            "sections",
-        )
+    def _runs_of(self, agendas: bool, journals: bool) -> DataFrame:
+        return self.runs if agendas and journals else self.runs.filter(F.col("kind") == ("agenda" if agendas else "journal"))
+
+    def _digests(self, **kinds: bool) -> DataFrame:
+        first_day = self.first_day if kinds["agendas"] else None
+        contents = digests.run_contents(self._runs_of(**kinds), self._sections(**kinds), first_day)
+        return digests.digests(contents, self.landed.members)
 
     @cached_property
-    def placeholders(self) -> DataFrame:
-        return sections.empty_section_placeholders(self.runs, self.section_tables)
+    def sections(self) -> DataFrame:
+        """Each run's rendered sections, from all rows of all sections at once."""
+        return self._sections()
 
     @cached_property
-    def date_labels(self) -> DataFrame:
-        return runs.date_labels(self.runs)
+    def contents(self) -> DataFrame:
+        return digests.run_contents(self.runs, self.sections, self.first_day)
 
     @cached_property
     def agenda_digests(self) -> DataFrame:
-        return digests.agenda_digests(
-            self.runs,
-            self.landed.members,
-            self.placeholders,
-            weather.weather_report_html(self.first_day, self.runs),
-            weather.moon_for_runs(self.first_day),
-            self.date_labels,
-        )
+        return digests.agenda_digests(self._digests(agendas=True, journals=False))
 
     @cached_property
     def journal_digests(self) -> DataFrame:
-        return digests.journal_digests(
-            self.runs, self.landed.members, self.placeholders, self.completed_counts
-        )
+        return digests.journal_digests(self._digests(agendas=False, journals=True), self.completed_counts)
 
     @cached_property
     def messages(self) -> DataFrame:
-        return outbox.messages(self.agenda_digests, self.journal_digests, self.landed.members)
+        return outbox.messages(digests.digests(self.contents, self.landed.members), self.landed.members)

@@ -49,6 +49,6 @@ def one_decimal_text(value) -> Column:
     return F.regexp_replace(F.format_number(_col(value), 1), ",", "")
 
 
-def trimmed(text: str) -> Column:
+def trimmed(text) -> Column:
     """A text column without white space of any kind at its ends."""
     return F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dayloom.context import Context
 from dayloom.operators import activity, calendars, changes, completions, recurrence, reports, runs, tasks, timeline, versions, weather
-from dayloom.plans import outbox
+from dayloom.plans import digests, outbox, reviews, sections
 from dayloom.session import scratch_path
 from dayloom.operators.weather import FIRST_DAY_FIELDS
 from dayloom.sources import batches, forecasts
@@ -346,6 +346,19 @@ def weekly_activity_report(spark: SparkSession, base: str) -> DataFrame:
     return activity.weekly_activity_report(Context(spark, base).activity_rows)
 
 
+def weekly_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Per member and week: events, completed tasks by project, and time per activity."""
+    ctx = Context(spark, base)
+    members = ctx.landed.members
+    return reviews.weekly_reviews(
+        reports.daily_event_counts(ctx.event_times, members),
+        completions.daily_completion_trend(ctx.completed, members),
+        activity.weekly_activity_report(ctx.activity_rows),
+        reviews.weekly_completions(ctx.completed, members, ctx.good_snapshots),
+        members,
+    )
+
+
 def approx_activity_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Per activity, approximate median and 95th percentile of daily seconds."""
     return activity.approx_activity_quantiles(Context(spark, base).activity_rows)
@@ -353,12 +366,17 @@ def approx_activity_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def section_html_tables(spark: SparkSession, base: str) -> DataFrame:
     """Each run's non-empty sections as escaped HTML tables."""
-    return Context(spark, base).section_tables
+    return sections.section_html_tables(Context(spark, base).sections)
 
 
 def empty_section_placeholders(spark: SparkSession, base: str) -> DataFrame:
     """Every section of every run, with placeholders for empty ones."""
-    return Context(spark, base).placeholders.drop("row_count")
+    return sections.empty_section_placeholders(Context(spark, base).sections).drop("row_count")
+
+
+def digest_html_parts(spark: SparkSession, base: str) -> DataFrame:
+    """The agendas' and journals' parts in order, each with its heading and content."""
+    return digests.digest_html_parts(Context(spark, base).contents)
 
 
 def agenda_digests(spark: SparkSession, base: str, **options: bool) -> DataFrame:

@@ -31,9 +31,14 @@ def activity_totals(day_rows: DataFrame) -> DataFrame:
     )
 
 
+def worth_showing(totals: DataFrame) -> DataFrame:
+    """The named activities above six seconds."""
+    return totals.filter((F.col("seconds") > MIN_SECONDS) & F.col("activity").isNotNull())
+
+
 def activity_ranked(totals: DataFrame) -> DataFrame:
     """Activities above six seconds, most time first (ties by name), with minutes."""
-    kept = totals.filter((F.col("seconds") > MIN_SECONDS) & F.col("activity").isNotNull())
+    kept = worth_showing(totals)
     w = Window.partitionBy(*RUN).orderBy(F.col("seconds").desc(), F.col("activity"))
     return kept.select(
         *RUN,

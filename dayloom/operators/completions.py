@@ -69,15 +69,17 @@ def completed_with_projects(since: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def completed_dedup(with_projects: DataFrame) -> DataFrame:
+def earliest_completions(with_projects: DataFrame) -> DataFrame:
     """One row per run, task text and project name (nulls equal): the earliest."""
-    kept = keep_first(
-        with_projects.drop("seq"),
-        group=[*RUN, "content", "project_name"],
-        order=["completed_at", "task_id"],
+    return keep_first(
+        with_projects.drop("seq"), group=[*RUN, "content", "project_name"], order=["completed_at", "task_id"]
     )
+
+
+def completed_dedup(with_projects: DataFrame) -> DataFrame:
+    """The :func:`earliest_completions`, numbered by completion time."""
     w = Window.partitionBy(*RUN).orderBy("completed_at", "task_id")
-    return kept.select(
+    return earliest_completions(with_projects).select(
         *RUN,
         F.row_number().over(w).cast("int").alias("seq"),
         "task_id",

@@ -43,20 +43,22 @@ def digest_runs(requests: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def date_labels(runs: DataFrame) -> DataFrame:
-    """The labels the digests print, from the run's local date and instant."""
+def label_columns() -> dict[str, F.Column]:
+    """The labels the digests print, from a run's ``local_date``, ``as_of`` and ``zone``."""
     d = F.col("local_date")
-    return runs.select(
-        *RUN_KEY,
-        F.date_format(d, "EEEE").alias("weekday"),
-        F.date_format(d, "EEE MMM-dd").alias("subject_date"),
-        F.concat(F.lit("Today, "), F.date_format(d, "MM.dd.EEE:")).alias("today_header"),
-        F.concat(F.lit("\nTomorrow,"), F.date_format(F.date_add(d, 1), "MM.dd.EEE:")).alias(
-            "tomorrow_header"
-        ),
-        F.date_format(d, "yyyy-MM-dd").alias("iso_date"),
-        clock_24h("as_of", "zone").alias("clock_24"),
-    )
+    return {
+        "weekday": F.date_format(d, "EEEE"),
+        "subject_date": F.date_format(d, "EEE MMM-dd"),
+        "today_header": F.concat(F.lit("Today, "), F.date_format(d, "MM.dd.EEE:")),
+        "tomorrow_header": F.concat(F.lit("\nTomorrow,"), F.date_format(F.date_add(d, 1), "MM.dd.EEE:")),
+        "iso_date": F.date_format(d, "yyyy-MM-dd"),
+        "clock_24": clock_24h("as_of", "zone"),
+    }
+
+
+def date_labels(runs: DataFrame) -> DataFrame:
+    """Each run's labels."""
+    return runs.select(*RUN_KEY, *[c.alias(n) for n, c in label_columns().items()])
 
 
 def request_lateness_report(requests: DataFrame, runs: DataFrame) -> DataFrame:

@@ -159,11 +159,8 @@ def weather_alerts(first_day: DataFrame) -> DataFrame:
     return first_day.select(*RUN_KEY, *[c.alias(n) for n, c in cols.items()])
 
 
-def weather_report_html(first_day: DataFrame, runs: DataFrame) -> DataFrame:
-    """The agenda's weather list items: week summary, today's summary with glyph, alerts."""
-    fd = first_day.filter(F.col("kind") == "agenda").join(
-        runs.select(*RUN_KEY, "zone"), RUN_KEY, "inner"
-    )
+def report_columns() -> dict[str, F.Column]:
+    """Glyph and list items of a forecast day in the zone ``zone``: week summary, today's summary, alerts."""
     g = F.coalesce(glyphs.icon_glyph("icon"), F.lit(""))
     weekday = F.date_format(F.from_utc_timestamp("day_time", F.col("zone")), "EEEE")
     html = F.concat(
@@ -178,7 +175,13 @@ def weather_report_html(first_day: DataFrame, runs: DataFrame) -> DataFrame:
         F.lit("\n</li>"),
         alerts_columns("alerts")["alerts_html"],
     )
-    return fd.select("user_id", "as_of", g.alias("icon_glyph"), html.alias("html"))
+    return {"icon_glyph": g, "html": html}
+
+
+def weather_report_html(first_day: DataFrame, runs: DataFrame) -> DataFrame:
+    """The agenda's weather list items, with the day's glyph."""
+    fd = first_day.filter(F.col("kind") == "agenda").join(runs.select(*RUN_KEY, "zone"), RUN_KEY, "inner")
+    return fd.select("user_id", "as_of", *[c.alias(n) for n, c in report_columns().items()])
 
 
 def weather_report_text(first_day: DataFrame, runs: DataFrame) -> DataFrame:
@@ -205,11 +208,6 @@ def weather_report_text(first_day: DataFrame, runs: DataFrame) -> DataFrame:
     return fd.select(*RUN_KEY, t.alias("text"))
 
 
-def moon_for_runs(first_day: DataFrame) -> DataFrame:
-    """The moon glyph of each run's forecast day."""
-    return first_day.select(*RUN_KEY, glyphs.moon_glyph("moon_phase").alias("moon_glyph"))
-
-
 def weather_icon_glyphs(days: DataFrame) -> DataFrame:
     return days.select(*DAY_KEY, "icon", glyphs.icon_glyph("icon").alias("glyph"))
 

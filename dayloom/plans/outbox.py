@@ -37,12 +37,9 @@ OUTBOX_SCHEMA = (
 )
 
 
-def messages(agenda: DataFrame, journal: DataFrame, members: DataFrame) -> DataFrame:
+def messages(digests: DataFrame, members: DataFrame) -> DataFrame:
     """Digests of both kinds as messages addressed to the member's trimmed, lower-cased e-mail."""
-    a = agenda.select("user_id", "as_of", "local_date", "subject", "html", F.lit("agenda").alias("kind"))
-    j = journal.select("user_id", "as_of", "local_date", "subject", "html", F.lit("journal").alias("kind"))
-    addr = members.select("user_id", F.lower(trimmed("email")).alias("address"))
-    m = a.unionByName(j).join(addr, "user_id", "left")
+    m = digests.join(members.select("user_id", F.lower(trimmed("email")).alias("address")), "user_id", "left")
     body = F.create_map(*[x for k, v in TEXT_BODIES.items() for x in (F.lit(k), F.lit(v))])
     return m.select(
         "kind",

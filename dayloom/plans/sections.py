@@ -1,11 +1,18 @@
-"""Rendering of digest sections into HTML tables, with placeholders for empty ones."""
+"""Digest sections as HTML tables, with placeholders for empty ones.
+
+Every row is tagged with its section and carries its place in it, so one aggregate
+per run gathers, sorts and renders all sections at once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.functions.text import html_escape, one_decimal_text
+from dayloom.functions.text import html_escape, minutes_from_seconds, one_decimal_text
+from dayloom.functions.times import clock_12h
+from dayloom.operators.activity import worth_showing
+from dayloom.operators.timeline import keep_first
 
 RUN = ["user_id", "kind", "as_of"]
 TABLE_OPEN = '<table class="table table-striped"><tbody>'
@@ -28,37 +35,66 @@ JOURNAL_SECTIONS = {
 }
 
 
-def section_rows(kind: str, section: str, rows: DataFrame, order: str, c1, c2) -> DataFrame:
-    """Normalise one section's ordered rows to (run, section, ord, c1, c2)."""
-    c1 = F.col(c1) if isinstance(c1, str) else c1
-    c2 = F.col(c2) if isinstance(c2, str) else c2
-    return rows.select(
-        "user_id",
-        F.lit(kind).alias("kind"),
-        "as_of",
-        F.lit(section).alias("section"),
-        F.col(order).cast("long").alias("ord"),
-        c1.cast("string").alias("c1"),
-        c2.cast("string").alias("c2"),
-    )
+def _cells(rows: DataFrame, section: F.Column, order: dict[str, F.Column], c1, c2) -> DataFrame:
+    """Rows as (run, section, place in the section, c1, c2); nulls come first in each part of ``order``."""
+    kinds = {"n1": "long", "n2": "long", "n3": "long", "t1": "string", "t2": "string"}
+    place = F.struct(*[order.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+    return rows.select(*RUN, section.alias("section"), place.alias("place"), F.col(c1).alias("c1"), F.col(c2).alias("c2"))
+
 
+def _nulls_last(number: str) -> F.Column:
+    return F.coalesce(number, F.lit((1 << 63) - 1))
 
-def all_section_rows(s: dict[str, DataFrame]) -> DataFrame:
-    """Every section's rows united, from the per-section DataFrames in ``s``."""
-    parts = [
-        section_rows("agenda", "today_events", s["today_events"], "seq", "time_label", "summary"),
-        section_rows("agenda", "tomorrow_events", s["tomorrow_events"], "seq", "time_label", "summary"),
-        section_rows("agenda", "work_tasks", s["work_tasks"], "seq", "content", "project_name"),
-        section_rows("agenda", "other_tasks", s["other_tasks"], "seq", "content", "project_name"),
-        section_rows("agenda", "tomorrow_tasks", s["tomorrow_tasks"], "seq", "content", "project_name"),
-        section_rows("journal", "journal_events", s["journal_events"], "seq", "time_label", "summary"),
-        section_rows("journal", "completed", s["completed"], "seq", "content", "project_name"),
-        section_rows("journal", "time", s["time"], "rank", "activity", one_decimal_text("minutes")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def event_cells(next_events: DataFrame, moments: DataFrame | None, runs: DataFrame, include_midnight: bool = False) -> DataFrame:
+    """Clock and title of the events and weather moments that the digests show.
+
+    Agendas show the rest of today and tomorrow, journals their day, between strict
+    bounds; with ``include_midnight`` each day also has what starts at its midnight.
+    """
+    rows = next_events.select(*RUN, "source_pos", "calendar_id", F.col("event_id").alias("item_id"), "start_ts", "summary")
+    if moments is not None:
+        item = {"kind": F.lit("agenda"), "item_id": F.col("moment"), "summary": F.col("text")}
+        weather = moments.select("user_id", "as_of", "start_ts", *[c.alias(n) for n, c in item.items()])
+        rows = rows.unionByName(weather, allowMissingColumns=True)
+    rows = rows.join(runs.select(*RUN, "zone", "d0", "d1", "d2"), RUN)
+    start, agenda = F.col("start_ts"), F.col("kind") == "agenda"
+
+    def within(first: str, midnight: str, end: str) -> F.Column:
+        inside = (start > F.col(first)) & (start < F.col(end))
+        return inside | (start == F.col(midnight)) if include_midnight else inside
+
+    section = (
+        F.when(agenda & within("as_of", "d0", "d1"), "today_events")
+        .when(agenda & within("d1", "d1", "d2"), "tomorrow_events")
+        .when(~agenda & within("d0", "d0", "d1"), "journal_events")
+    )
+    rows = rows.withColumn("section", section).filter("section is not null").drop("d0", "d1", "d2")
+    rows = rows.withColumns({"source_pos": _nulls_last("source_pos"), "time_label": clock_12h("start_ts", "zone")})
+    kept = keep_first(rows, group=[*RUN, "start_ts", "summary"], order=["source_pos", "calendar_id", "item_id"])
+    order = {"n1": F.unix_micros("start_ts"), "n2": F.col("source_pos"), "t1": F.col("calendar_id"), "t2": F.col("item_id")}
+    return _cells(kept, F.col("section"), order, "time_label", "summary")
+
+
+def task_cells(tasks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text and project of open tasks due today or before, with and without a work label, and of those due tomorrow."""
+    run = ["user_id", "as_of"]
+    work = labels.filter("kind = 'agenda' and is_work").groupBy(*run).agg(F.collect_set("label_id").alias("work_labels"))
+    due = tasks.filter(F.col("due_date") <= F.date_add("local_date", 1)).join(work, run, "left")
+    is_work = F.coalesce(F.arrays_overlap("label_ids", "work_labels"), F.lit(False))
+    tomorrow = F.col("due_date") > F.col("local_date")
+    section = F.when(tomorrow, "tomorrow_tasks").when(is_work, "work_tasks").otherwise("other_tasks")
+    order = {"n1": _nulls_last("project_order"), "n2": F.col("item_order"), "n3": F.col("task_id")}
+    return _cells(due.withColumn("kind", F.lit("agenda")), section, order, "content", "project_name")
+
+
+def journal_cells(completed: DataFrame, totals: DataFrame) -> DataFrame:
+    """Text and project of completed tasks, and minutes of each activity."""
+    order = {"n1": F.unix_micros("completed_at"), "n2": F.col("task_id")}
+    tasks = _cells(completed.withColumn("kind", F.lit("journal")), F.lit("completed"), order, "content", "project_name")
+    minutes = one_decimal_text(minutes_from_seconds("seconds"))
+    kept = worth_showing(totals).withColumns({"kind": F.lit("journal"), "minutes": minutes})
+    return tasks.unionByName(_cells(kept, F.lit("time"), {"n1": -F.col("seconds"), "t1": F.col("activity")}, "activity", "minutes"))
 
 
 def html_rows(cells) -> F.Column:
@@ -78,57 +114,31 @@ def html_rows(cells) -> F.Column:
     )
 
 
-def section_html_tables(rows: DataFrame, journal_runs: DataFrame) -> DataFrame:
-    """One HTML table per run and non-empty section; every journal run has a time table.
+def run_sections(runs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per run the array ``sections``, in the digest's order: ``section``, ``row_count`` and ``content``.
 
-    Rows are gathered per (run, section) and sorted inside the aggregate on
-    the section's order, since ``collect_list`` itself promises no order.
+    An empty section has its fixed message as content, the time section an empty table.
     """
-    folded = rows.groupBy(*RUN, "section").agg(
-        F.array_sort(F.collect_list(F.struct("ord", "c1", "c2"))).alias("cells")
-    )
-    tables = folded.select(
-        *RUN,
-        "section",
-        F.size("cells").cast("int").alias("row_count"),
-        F.concat(F.lit(TABLE_OPEN), html_rows(F.col("cells")), F.lit(TABLE_CLOSE)).alias("html"),
-    )
-    time_runs = journal_runs.select(*RUN, F.lit("time").alias("section"))
-    empty_time = time_runs.join(tables.filter(F.col("section") == "time"), [*RUN, "section"], "left_anti")
-    empty_time = empty_time.select(*RUN, "section", F.lit(0).alias("row_count"), F.lit(EMPTY_TABLE).alias("html"))
-    return tables.unionByName(empty_time)
+    rows = F.array_sort(F.collect_list(F.struct("place", "section", "c1", "c2")))
+    gathered = runs.select(*RUN).join(cells.groupBy(*RUN).agg(rows.alias("rows")), RUN, "left")
 
+    def rendered(section: str, message: str | None) -> F.Column:
+        own = F.filter(F.coalesce("rows", F.array()), lambda r: r["section"] == section)
+        table = F.concat(F.lit(TABLE_OPEN), html_rows(own), F.lit(TABLE_CLOSE))
+        content = table if message is None else F.when(F.size(own) == 0, message).otherwise(table)
+        return F.struct(F.lit(section).alias("section"), F.size(own).alias("row_count"), content.alias("content"))
 
-def _sections_of_kind() -> F.Column:
-    agenda = F.array(*[F.lit(s) for s in AGENDA_SECTIONS])
-    journal = F.array(*[F.lit(s) for s in JOURNAL_SECTIONS])
-    return F.when(F.col("kind") == "agenda", agenda).otherwise(journal)
+    agenda, journal = (F.array(*[rendered(*s) for s in some.items()]) for some in (AGENDA_SECTIONS, JOURNAL_SECTIONS))
+    return gathered.select(*RUN, F.when(F.col("kind") == "agenda", agenda).otherwise(journal).alias("sections"))
 
 
-def _placeholder() -> F.Column:
-    m = F.create_map(
-        *[
-            x
-            for name, msg in {**AGENDA_SECTIONS, **JOURNAL_SECTIONS}.items()
-            for x in (F.lit(name), F.lit(msg if msg is not None else EMPTY_TABLE))
-        ]
-    )
-    return m[F.col("section")]
+def section_html_tables(sections: DataFrame) -> DataFrame:
+    """One HTML table per run and non-empty section; every journal run has a time table."""
+    rows = sections.select(*RUN, F.inline("sections")).filter("row_count > 0 or section = 'time'")
+    return rows.select(*RUN, "section", "row_count", F.col("content").alias("html"))
 
 
-def empty_section_placeholders(runs: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every section of every run: its table, or the fixed message when empty,
-    with the section's ``row_count`` (0 when empty)."""
-    all_sections = runs.select(*RUN, F.explode(_sections_of_kind()).alias("section"))
-    j = all_sections.join(tables, [*RUN, "section"], "left")
-    empty = F.coalesce(F.col("row_count"), F.lit(0)) == 0
-    content = F.when(empty & (F.col("section") != "time"), _placeholder()).otherwise(
-        F.coalesce(F.col("html"), F.lit(EMPTY_TABLE))
-    )
-    return j.select(
-        *RUN,
-        "section",
-        empty.alias("is_empty"),
-        content.alias("content"),
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("int").alias("row_count"),
-    )
+def empty_section_placeholders(sections: DataFrame) -> DataFrame:
+    """Every section of every run: its table, or the fixed message when empty, with its ``row_count``."""
+    rows = sections.select(*RUN, F.inline("sections"))
+    return rows.select(*RUN, "section", (F.col("row_count") == 0).alias("is_empty"), "content", "row_count")

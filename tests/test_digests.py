@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayloom import jobs
 from dayloom.context import Context
 from dayloom.plans import outbox
-from dayloom.plans.sections import EMPTY_TABLE
+from dayloom.plans.sections import EMPTY_TABLE, empty_section_placeholders
 
 
 def test_one_digest_per_run_and_every_placeholder(spark, small):
@@ -21,7 +21,7 @@ def test_one_digest_per_run_and_every_placeholder(spark, small):
     assert a.count() == runs.filter("kind = 'agenda'").count()
     assert j.count() == runs.filter("kind = 'journal'").count()
     assert a.groupBy("user_id", "as_of").count().filter("count > 1").count() == 0
-    p = ctx.placeholders
+    p = empty_section_placeholders(ctx.sections)
     assert p.count() == runs.filter("kind = 'agenda'").count() * 5 + runs.filter("kind = 'journal'").count() * 3
     empty = p.filter("is_empty and section = 'work_tasks'").select("content").distinct().collect()
     assert [r["content"] for r in empty] in ([], ["No Tasks for Work Today"])
@@ -42,7 +42,7 @@ def test_run_without_any_data_gets_all_placeholders(spark, small):
         ctx.runs.schema,
     )
     g = Context(spark, small, runs=ghost)
-    rows = g.placeholders.collect()
+    rows = empty_section_placeholders(g.sections).collect()
     assert sorted(r["section"] for r in rows) == sorted(["today_events", "work_tasks", "tomorrow_events", "tomorrow_tasks", "other_tasks"])
     assert all(r["is_empty"] for r in rows)
     d = g.agenda_digests.collect()

@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from dayloom import jobs
 from dayloom.context import Context
 from dayloom.operators import activity, tasks
 from dayloom.plans.sections import TABLE_CLOSE, TABLE_OPEN
@@ -254,3 +255,36 @@ def test_agenda_sections_in_order(day):
     found = [html.find(p) for p in parts]
     assert -1 not in found and found == sorted(found)
     assert "midnight" not in html and "All day" not in html and "another" not in html
+
+
+def test_separate_parts(spark, day):
+    parts = jobs.digest_html_parts(spark, day.folder).filter("kind = 'agenda' or part <> 'journal_events'")
+    found = [tuple(r) for r in parts.filter("user_id = 1").orderBy("kind", "part_no").select("part_no", "part", "heading", "content").collect()]
+    [(html,)] = listed(day.agenda_digests, "as_of", "html")
+    assert [f[:3] for f in found[:8]] == [
+        (1, "header", "Daily Agenda"), (2, "weather", "Weather \N{FOG}\ufe0f"), (3, "today_events", "Today, 01.15.Mon:"), (4, "work_tasks", "Work Tasks:"),
+        (5, "moon", ""), (6, "tomorrow_events", "Tomorrow,01.16.Tue:"), (7, "tomorrow_tasks", "Tasks:"), (8, "other_tasks", "Other Tasks Today:"),
+    ]
+    places = [html.index(f[3]) for f in found[1:8]]
+    assert places == sorted(places) and found[4][3] == "\N{FULL MOON SYMBOL}"
+    assert found[8:] == [
+        (1, "header", "Daily Completions", ""), (3, "completed", "Tasks Completed Today", table(("File", ""), ("Sweep", "Garden"))),
+        (4, "time", "Time", table(("editor", "0.4"), ("mail", "0.2"))),
+    ]
+    bare = jobs.digest_html_parts(spark, day.folder).filter("user_id = 2 and part in ('weather', 'moon')")
+    assert listed(bare, "part_no", "heading", "content", user=2) == [("Weather", ""), ("", "")]
+
+
+def test_weekly_reviews(spark, day):
+    """The task of the 14th, a Sunday, belongs to the week before; the last projects snapshot of the 15th's week is empty."""
+    columns = ("week_start", "events", "completed", "tracked_seconds", "completed_html", "time_html")
+    assert listed(jobs.weekly_reviews(spark, day.folder), "week_start", *columns) == [
+        (dt.date(2024, 1, 8), 1, 1, 0, table(("The day before", "Garden")), table()),
+        (
+            dt.date(2024, 1, 15), 8, 3, 36, table(("File", ""), ("Sweep", "")),
+            table(("editor", "0.4"), ("mail", "0.2"), ("clock", "0.1")),
+        ),
+    ]
+    assert listed(jobs.weekly_reviews(spark, day.folder), "week_start", *columns, user=2) == [
+        (dt.date(2024, 1, 15), 101, 0, 0, table(), table())
+    ]

@@ -96,3 +96,19 @@ def test_activity_stream_refetch_replaces_the_day(spark, scratch):
     streams.activity_stream(spark, landing + "/*", table, ck)
     got = sorted((r["activity"], r["seconds"], r["entries"]) for r in streams.activity_totals_view(spark, table).collect())
     assert got == [("Slack", 90, 1), ("slack", 0, 1)]
+
+
+def test_a_retry_with_another_place_replaces_the_message(spark, scratch):
+    """The first delivery asks for a place without a forecast, a later retry for one that has it."""
+    from tests.test_one_day import LANDED, MORNING, TABLES, ZONE
+
+    away = dict(user_id=1, place_name="Away", latitude=0.0, longitude=0.0, zone=ZONE, location_id=4)
+    for name, rows in (TABLES | {"places": [*TABLES["places"], away]}).items():
+        rows = [tuple(r.get(f) for f in SCHEMAS[name].fieldNames()) for r in rows]
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    landing, outbox, ck = f"{scratch}/landing", f"{scratch}/outbox", f"{scratch}/ck"
+    for i, place in enumerate(["Away", "Home"]):
+        land(spark, landing, "digest_requests", [(i, 1, "agenda", MORNING, LANDED + dt.timedelta(hours=i), place)], i)
+        streams.digest_requests_stream(spark, landing + "/*", scratch, outbox, ck)
+        [message] = streams.outbox_stream_view(spark, outbox).collect()
+        assert ("Dry &amp; mild" in message.html_body) == (place == "Home")
