@@ -11,7 +11,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 
 from dayloom.llm.tables import map_batches
+from dayloom.llm.words import word_tokens
 
 # Words whose ids a worker remembers, at about 200 bytes each; all are forgotten when it is full.
 REMEMBERED = 400_000
@@ -69,18 +70,6 @@ class Bpe:
             tree[i] = min(tree[2 * i], tree[2 * i + 1])
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
-        def put(i: int) -> None:
-            """Rank the pair that starts at symbol ``i`` anew."""
-            found = merges.get((symbols[i], symbols[after[i]])) if after[i] < n and symbols[i] >= 0 else None
-            at = size + i
-            tree[at] = found[0] * n + i if found else _NONE
-            while at > 1:
-                at >>= 1
-                least = min(tree[2 * at], tree[2 * at + 1])
-                if tree[at] == least:
-                    break
-                tree[at] = least
-
         while tree[1] != _NONE:
             i = tree[1] % n
             gone = after[i]
@@ -90,10 +79,20 @@ class Bpe:
             if after[i] < n:
                 before[after[i]] = i
             if gone < n - 1:
-                put(gone)
-            put(i)
-            if before[i] >= 0:
-                put(before[i])
+                tree[size + gone] = _NONE
+            found = merges.get((symbols[i], symbols[after[i]])) if after[i] < n else None
+            tree[size + i] = found[0] * n + i if found else _NONE
+            first, last = size + i, size + min(gone, n - 2)
+            if (j := before[i]) >= 0:
+                found = merges.get((symbols[j], symbols[i]))
+                first = size + j
+                tree[first] = found[0] * n + j if found else _NONE
+            while first > 1:  # the changed leaves lie within one token's length of each other and climb together
+                first >>= 1
+                last >>= 1
+                for at in range(first, last + 1):
+                    left, right = tree[2 * at], tree[2 * at + 1]
+                    tree[at] = left if left < right else right
         return [s for s in symbols if s >= 0]
 
     def piece_ids(self, piece: str) -> list[int]:
@@ -130,6 +129,17 @@ class Bpe:
         get, make = self.words.get, self.word_ids
         return b"".join([found if (found := get(w)) is not None else make(w) for w in text.split()])
 
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each of some distinct words."""
+        get, make = self.words.get, self.word_ids
+        return [found if (found := get(w)) is not None else make(w) for w in words]
+
+    @cached_property
+    def spelled(self) -> pa.Array:
+        """Every token's text followed by a space, in the order of the ids."""
+        texts = [f"{self.tokens.get(i, '')} ".encode() for i in range(max(self.tokens) + 1)]
+        return pa.array(texts, pa.large_binary())
+
     def decode(self, ids: bytes) -> str:
         """The tokens' texts, joined by one space."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -181,12 +191,14 @@ def round_trip_digests(documents: DataFrame, path: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(path)
         for batch in batches:
-            counts, ids_digests, text_digests = [], [], []
-            for text in batch.column(1).fill_null("").cast(pa.large_binary()):
-                ids = bpe.encode(text.as_py())
-                counts.append(len(ids) // 4)
-                ids_digests.append(hashlib.sha256(ids).hexdigest())
-                text_digests.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+            ids, starts = word_tokens(batch.column(1), bpe.encode_words)
+            texts = bpe.spelled.take(pa.array(ids))
+            _, places, data = texts.buffers()  # all decoded texts in a row, each with a space too many
+            places = np.frombuffer(places, np.int64)[starts].tolist()
+            texts, ids, starts = memoryview(data or b""), memoryview(ids), starts.tolist()
+            counts = [b - a for a, b in zip(starts, starts[1:])]
+            ids_digests = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(starts, starts[1:])]
+            text_digests = [hashlib.sha256(texts[a : max(a, b - 1)]).hexdigest() for a, b in zip(places, places[1:])]
             yield pa.record_batch(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
