@@ -70,7 +70,7 @@ TITLE_LINES = (
     r"(?m)^[^\w\n]*(?:the )?(?:mit|isc|expat|(?:new |simplified |modified |revised )?bsd)(?: \d[- ]clause)?"
     r"(?: \"[^\"\n]*\")? licen[cs]e(?: \((?:mit|isc|expat|x11|mit/x11|bsd[^)\n]*)\))?[^\w\n]*$"
 )
-COPYRIGHT_LINES = r"(?m)^\W*(?:copyright\b|\(c\)|©|all rights reserved)(?=.*(?:\d{4}|yyyy|©|\(c\)|reserved)).*$"
+COPYRIGHT_LINES = r"(?m)^[^\w\n]*(?:copyright\b|\(c\)|©|all rights reserved)(?=.*(?:\d{4}|yyyy|©|\(c\)|reserved)).*$"
 
 
 def known_licenses() -> list[tuple[str, str]]:

@@ -45,3 +45,9 @@ def test_license_files(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(files)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in license_findings(docs).collect() if r.part == "text"}
     assert found == {(i, name) for i, (name, _) in enumerate(files)}
+
+
+def test_blank_lines(spark):
+    """Hundreds of thousands of blank lines before a notice, which a pattern running across lines would not get through."""
+    docs = spark.createDataFrame([(1, "\n" * 400_000 + "Released under the MIT License.")], "doc_id long, text string")
+    assert [tuple(r) for r in license_findings(docs).collect()] == [(1, "MIT", "text")]
