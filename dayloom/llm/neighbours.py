@@ -18,7 +18,10 @@ LEAF = 128
 
 
 class VantageTree:
-    """A tree over distinct vectors that splits them by their distance to one of them."""
+    """A tree over distinct vectors that splits them by their distance to one of them.
+
+    Of vectors with equal inner products, those in earlier rows are nearer.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
         squares = np.einsum("ij,ij->i", vectors, vectors)
@@ -39,8 +42,8 @@ class VantageTree:
             return (rows,)
         return point, middle, self._build(rows[near]), self._build(rows[~near])
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
-        """Rows of the ``k`` vectors found with the largest inner products for each query; -1 where fewer exist.
+    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of the ``k`` vectors with the largest inner products for each query; -1 where fewer exist.
 
         A side is left out when the triangle inequality puts it farther away than the
         k-th distance found so far divided by ``factor``: at 1 nothing nearer is missed.
@@ -56,9 +59,10 @@ class VantageTree:
             if len(node) == 1:
                 rows = node[0]
                 for part in np.array_split(who, len(who) // 512 + 1):
-                    scores = np.hstack([best[part], queries[part] @ self.vectors[rows].T])
+                    # Unlike a matrix product, this gives a pair the same score whatever stands around it.
+                    scores = np.hstack([best[part], np.einsum("qd,rd->qr", queries[part], self.vectors[rows])])
                     names = np.hstack([found[part], np.broadcast_to(rows, (len(part), len(rows)))])
-                    top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                    top = np.lexsort((names, -scores), axis=1)[:, :k]
                     best[part] = np.take_along_axis(scores, top, 1)
                     found[part] = np.take_along_axis(names, top, 1)
                 return
@@ -67,13 +71,14 @@ class VantageTree:
             within = gap <= 0
             visit(inside, who[within])
             visit(outside, who[~within])
-            reach = np.sqrt(np.maximum(squares[who] - 2 * best[who].min(axis=1), 0)) / factor
+            rounding = 1e-12 * squares[who]
+            reach = np.sqrt(np.maximum(squares[who] - 2 * best[who].min(axis=1), 0) + rounding) / factor
             open_ = np.abs(gap) <= reach * (1 + 1e-9)
             visit(outside, who[within & open_])
             visit(inside, who[~within & open_])
 
         visit(self.root, np.arange(len(queries)))
-        return found
+        return found, best
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -88,7 +93,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties by smaller id, all
     candidates if fewer than ``k``.  ``factor`` 1 searches exactly; more skips more.
     Vectors that are null, zero or hold null or non-finite numbers take no part,
-    and vectors of another length than the query's are no candidates.
+    and vectors of another length than the query's are no candidates.  Rows that
+    repeat an id are candidates each, other than for a query of that id.
     """
     x = F.col("embedding")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
@@ -108,16 +114,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor:
         if len(held) and len(asking):
             ids, wanted = held["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
             order = np.argsort(ids)
-            distinct, group = np.unique(_matrix(held["embedding"])[order] + 0.0, axis=0, return_inverse=True)
+            distinct, first, group = np.unique(
+                _matrix(held["embedding"])[order] + 0.0, axis=0, return_index=True, return_inverse=True
+            )
+            by_id = np.argsort(first)  # rows in the order of their smallest ids, which decides ties
+            distinct, group = distinct[by_id], np.argsort(by_id)[group]
             by_group = np.argsort(group, kind="stable")  # equal vectors are one point with all their ids, in order
             starts = np.searchsorted(group[by_group], np.arange(len(distinct) + 1))
             ids = ids[order][by_group]
             asking = _matrix(asking["embedding"])
-            hits = VantageTree(distinct).search(asking, min(k + 5, len(distinct)), factor)
-            for query, vector, rows in zip(wanted, asking, hits):
-                rows = rows[rows >= 0]
-                scores = (distinct[rows] * vector).sum(axis=1)
-                near = [(-s, i) for s, r in zip(scores, rows) for i in ids[starts[r] : min(starts[r] + k + 1, starts[r + 1])]]
+            # One more than k, as the query itself may be among them.
+            for query, rows, scores in zip(wanted, *VantageTree(distinct).search(asking, min(k + 1, len(distinct)), factor)):
+                near = [(-s, i) for s, r in zip(scores, rows) if r >= 0 for i in ids[starts[r] : min(starts[r] + k + 1, starts[r + 1])]]
                 out += [(query, i, -s) for s, i in sorted(near) if i != query][:k]
         columns = list(zip(*out)) or [(), (), ()]
         kinds = (pa.int64(), pa.int64(), pa.float64())

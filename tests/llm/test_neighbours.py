@@ -54,3 +54,11 @@ def test_recall_of_landed_vectors(spark, data_dir):
 def test_too_few_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert nearest_vectors(table, table).count() == 0
+
+
+def test_many_ties(spark):
+    """Made-up vectors, all different, whose first number alone meets the query's: the smallest ids win."""
+    rows = [(i, [1.0, float(i), float(-i * i)]) for i in range(1, 400)] + [(0, [0.5, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    found = gather(nearest_vectors(table, table.where("vec_id = 0"), 20, factor=1))
+    assert found == {0: [(i, 0.5) for i in range(1, 21)]}
