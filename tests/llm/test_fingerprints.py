@@ -2,6 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from dayloom.llm import fingerprints
 from dayloom.llm.fingerprints import containment, fingerprinted_edits, merged, with_sketch
 
 
@@ -58,3 +59,22 @@ def test_merge_and_containment(spark):
     a, b, c = (F.col(f"{x}_sketch") for x in "abc")
     inside, back, both = rows.select(containment(b, a), containment(a, b), containment(merged(b, c), a)).first()
     assert inside == 1 and abs(back - 0.1) < 0.03 and both > 0.95
+
+
+def test_short_texts_are_compared_exactly(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    rows = [(i, " ".join(words[: 5 + i % 6] + ["end"] * (i // 6))) for i in range(24)]
+    found = fingerprinted_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in found:
+        a, b = shingles(rows[r.doc_id][1]), shingles(rows[(r.doc_id + 1) % 24][1])
+        assert abs(r.near_next - len(a & b) / len(a | b)) < 1e-9
+
+
+def test_ids_over_64_bits(spark, monkeypatch):
+    """Ids at both ends of the range and close together in between, in more groups than one a slice."""
+    monkeypatch.setattr(fingerprints, "SLICES", 2)
+    ids = [-(2**63), 2**63 - 1, *range(-1500, 1500), *range(2**62, 2**62 + 1500), *range(-(2**63) + 1, -(2**63) + 700)]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next(docs, ["text"]).collect()}
+    ids.sort()
+    assert found == {i: f"text {after}" for i, after in zip(ids, ids[1:] + ids[:1])}
