@@ -1,9 +1,10 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Keys of known form, values of credentials and long strings with a digit are candidates.  The forest judges each by its length,
-how its characters change, how much of it is dictionary words, the path it stands
-in, and the words around it.  It learns from labelled findings; where a team has
-none of its own, ``seed_labels`` labels the clear cases by rules.
+Keys of known form, values of credentials and long strings with a digit are
+candidates.  The forest judges each by its length, how its characters change, how
+much of it is words that are common in the texts, the path it stands in, and the
+words around it.  It learns from labelled findings; where a team has none of its
+own, ``seed_labels`` labels the clear cases by rules for it to learn from.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from dayloom.session import materialize
 
 TRAINING_ROWS = 20_000
 AROUND = 48  # characters of context on each side
+# A word is common if at least one in so many texts holds it, and three texts at least.  As a text has only so many
+# words, that leaves some fifty thousand words however many texts there are.
+COMMON_ONE_IN = 2000
 # An equals sign ends a candidate unless it pads it, so the name in NAME=value is context.
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/~.\-]{12,}(?:==?(?![\w+/=~.\-]))?")
 PRIVATE_KEY = (
@@ -35,8 +39,9 @@ KEY_FORM = (
     r"|npm_[A-Za-z0-9]{36}|eyJ[\w\-]{10,}\.eyJ[\w\-]+\.[\w\-]*)(?![A-Za-z0-9])"
 )
 KNOWN = re.compile(f"{PRIVATE_KEY}|{KEY_FORM}")
-# Words that make up names, placeholders and prose rather than keys.
-DICTIONARY = re.compile(
+WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")  # as in camelCase, too
+# Words that make up names and placeholders rather than keys.
+PLACEHOLDER = re.compile(
     "example|sample|dummy|placeholder|changeme|password|secret|token|test|your|user|name|value|data|file|path|"
     "image|index|version|release|config|default|public|static|the|and|for|with|from|this|that|http|www|com|org",
     re.IGNORECASE,
@@ -66,7 +71,7 @@ DIGEST = re.compile(r"commit|revision|sha-?\d|md5|digest|checksum|hash|uuid|guid
 TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?/", re.IGNORECASE)
 VOWELS = set("aeiouyAEIOUY")
 FEATURES = (
-    "length", "digits", "capitals", "signs", "kind_changes", "vowel_changes", "entropy", "dictionary", "slashes",
+    "length", "digits", "capitals", "signs", "kind_changes", "vowel_changes", "entropy", "dictionary", "placeholder", "slashes",
     "path_of_tests", "credential_before", "assigned", "quoted", "digits_around", "placeholder_around",
     "known_form", "digest_before", "password_before", "reference", "prose_after",
 )
@@ -76,7 +81,15 @@ def _changes(kinds: list) -> float:
     return sum(a != b for a, b in zip(kinds, kinds[1:])) / max(len(kinds) - 1, 1)
 
 
-def features(found: str, before: str, after: str, path: str) -> list[float]:
+def common_words(documents: DataFrame) -> frozenset[str]:
+    """Words of 4 to 24 letters from a to z, in lower case, that are common in the texts."""
+    words = F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))
+    counts = documents.select(F.explode(words).alias("word")).where(F.length("word").between(4, 24)).groupBy("word").count()
+    least = max(3, documents.count() / COMMON_ONE_IN)
+    return frozenset(r.word for r in counts.where(F.col("count") >= least).select("word").collect())
+
+
+def features(found: str, before: str, after: str, path: str, common: frozenset[str] = frozenset()) -> list[float]:
     """The values of ``FEATURES`` for one candidate; shares are from 0 to 1."""
     n = len(found)
     kinds = ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "." for c in found]
@@ -90,14 +103,15 @@ def features(found: str, before: str, after: str, path: str) -> list[float]:
         _changes(kinds),
         _changes([c in VOWELS for c in found]),
         -sum(c / n * math.log2(c / n) for c in counts),
-        sum(len(w) for w in DICTIONARY.findall(found)) / n,
+        sum(len(w) for w in WORD.findall(found) if w.lower() in common) / n,
+        sum(len(w) for w in PLACEHOLDER.findall(found)) / n,
         found.count("/") / n,
         float(bool(TEST_PATH.search(path))),
         float(bool(CREDENTIAL.search(before))),
         float(bool(ASSIGNED.search(before))),
         float(before[-1:] in tuple("\"'`") and after[:1] == before[-1:]),
         sum(c.isdigit() for c in around) / max(len(around), 1),
-        float(bool(DICTIONARY.search(after)) or "example" in before.lower()),
+        float(bool(PLACEHOLDER.search(after)) or "example" in before.lower()),
         float(bool(KNOWN.fullmatch(found)) or before.rstrip().endswith(("PRIVATE KEY-----", "PRIVATE KEY BLOCK-----"))),
         float(bool(DIGEST.search(before))),
         float(bool(PASSWORD.search(before))),
@@ -133,7 +147,9 @@ def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Every candidate: ``doc_id``, ``start`` and ``length`` in characters, and its ``features``.
 
     ``path`` names a column that says where a text is from; null counts as empty.
+    Rows that repeat an id each have their own candidates.
     """
+    common = common_words(documents)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +161,7 @@ def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
                     starts.append(start)
                     lengths.append(end - start)
                     around = text[max(start - AROUND, 0) : start], text[end : end + AROUND]
-                    values.append(features(text[start:end], *around, place))
+                    values.append(features(text[start:end], *around, place, common))
             yield pa.record_batch(
                 [
                     batch.column(0).take(pa.array(ids, pa.int64())),
@@ -169,17 +185,18 @@ def seed_label() -> F.Column:
     """The label of a clear case among candidates, and null for the others.
 
     A varied string assigned to a credential's name is a secret (1), and so is a key of
-    known form.  Without a digit that holds for passwords only.  References, numbers, dictionary words, digests named as such, and strings neither
-    assigned nor near such a name are not (0), unless they look random.
+    known form.  Without a digit that holds for passwords only.  References, numbers,
+    placeholders, digests named as such, and strings neither assigned nor near such a
+    name are not (0), unless they look random.
     """
     varied = _value("entropy") >= 3
     secret = (_value("credential_before") == 1) & (_value("assigned") == 1) & varied
     secret = secret & ((_value("digits") > 0) | (_value("password_before") == 1))
     secret = secret | ((_value("password_before") == 1) & (_value("digits") > 0) & (_value("entropy") >= 2))
     prose = (_value("digits") + _value("signs") == 0) & (_value("quoted") == 0) & (_value("prose_after") == 1)
-    plain = (_value("digits") + _value("signs") >= 0.95) | (_value("dictionary") > 0.5) | (_value("reference") == 1) | prose
+    plain = (_value("digits") + _value("signs") >= 0.95) | (_value("placeholder") > 0.5) | (_value("reference") == 1) | prose
     random = varied & (_value("digits") >= 0.1) & (_value("kind_changes") >= 0.15)
-    random = random & (_value("signs") <= 0.05) & (_value("dictionary") == 0) & (_value("digest_before") == 0)
+    random = random & (_value("signs") <= 0.05) & (_value("placeholder") == 0) & (_value("digest_before") == 0)
     plain = plain | ((_value("credential_before") == 0) & (_value("assigned") == 0) & ~random)
     return F.when((_value("known_form") == 1) & varied, 1.0).when(plain, 0.0).when(secret, 1.0)
 
@@ -207,7 +224,10 @@ def judged(found: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) ->
     known = materialize(known, "labelled")
     if known.select("label").distinct().count() < 2:
         return _with_verdict(found, F.coalesce(seed_label(), F.lit(0.0)))
-    forest = RandomForestClassifier(featuresCol="vector", numTrees=40, maxDepth=8, seed=1, probabilityCol="chances")
+    # Every tree sees all labelled rows, so that rare kinds of secrets count in each; they differ by the features they try.
+    forest = RandomForestClassifier(
+        featuresCol="vector", numTrees=40, maxDepth=12, maxBins=128, bootstrap=False, seed=1, probabilityCol="chances"
+    )
     scored = forest.fit(known).transform(found.withColumn("vector", array_to_vector("features")))
     return _with_verdict(scored, F.get(vector_to_array("chances"), F.lit(1))).select(*found.columns, "score", "is_secret")
 
@@ -215,14 +235,11 @@ def judged(found: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) ->
 def secret_findings(documents: DataFrame, labelled: DataFrame | None = None, path: str | None = None) -> DataFrame:
     """Judge every candidate in the texts: ``doc_id``, ``start``, ``length``, ``score``, ``is_secret``.
 
-    Without ``labelled`` the clear cases keep their ``seed_label``, however rare
-    their kind is, and the forest judges the others.  Null and empty texts have none.
+    Without ``labelled`` the forest learns from the clear cases (``seed_labels``).
+    Null and empty texts have no candidates.
     """
     found = materialize(candidates(documents, path), "candidates")
-    if labelled is not None:
-        return judged(found, labelled).drop("features")
-    scored = judged(found, seed_labels(found))
-    return _with_verdict(scored, F.coalesce(seed_label(), "score")).drop("features")
+    return judged(found, seed_labels(found) if labelled is None else labelled).drop("features")
 
 
 def redacted(documents: DataFrame, findings: DataFrame, mark: str = "[secret]") -> DataFrame:
