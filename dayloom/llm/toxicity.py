@@ -22,6 +22,7 @@ from dayloom.llm.words import long_lists, mix, words_of
 TRAINING_ROWS = 20_000
 BITS = 18
 STEMS = (6, 8)  # bytes
+PAIRED = 2048  # so many of the most frequent terms are also examined in pairs
 
 
 def terms(column: pa.Array) -> Iterator[np.ndarray]:
@@ -51,11 +52,40 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(self.start + self.weights[found].sum() + pairs, -50, 50))))
 
 
+def _telling_pairs(flat: np.ndarray, rows: np.ndarray, labels: np.ndarray, share: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Terms among ``often`` of which two together tell more about the label than both by themselves.
+
+    ``share`` is each term's share of label 1.  A pair's share tells nothing new between
+    those of its terms, which say the same then, and the sum of what sets them apart from
+    all texts.
+    """
+    place = np.full(1 << BITS, -1)
+    place[often] = np.arange(len(often))
+    use = place[flat] >= 0
+    term, row = place[flat][use], rows[use]
+    both, ones = np.zeros((2, len(often), len(often)), np.float32)
+    for first in range(0, len(labels), 2000):
+        start, end = np.searchsorted(row, (first, first + 2000))
+        texts = np.zeros((min(2000, len(labels) - first), len(often)), np.float32)
+        texts[row[start:end] - first, term[start:end]] = 1
+        both += texts.T @ texts
+        toxic = texts[labels[first : first + 2000] == 1]
+        ones += toxic.T @ toxic
+    one, other = share[often][:, None], share[often]
+    sides = np.broadcast_arrays(one, other, one + other - labels.mean())
+    found = ones / np.maximum(both, 1)
+    expected = np.clip(found, np.clip(np.min(sides, axis=0), 0.01, 0.99), np.clip(np.max(sides, axis=0), 0.01, 0.99))
+    surprise = np.abs(ones - both * expected) / np.sqrt(both * expected * (1 - expected) + 1)
+    np.fill_diagonal(surprise, 0)
+    return often[surprise.max(axis=1, initial=0) > 7]
+
+
 def learned(texts: list[np.ndarray], labels: np.ndarray, size: int = 4, keep: int = 4096, rounds: int = 60) -> Machine:
     """Fit a machine to the terms of some texts; without both labels, the score is constant.
 
     Only the ``keep`` terms whose share differs most surely between the labels get
-    weights, so that long texts do not gather chance weights of rare words.
+    weights, and terms that tell in pairs, so that long texts do not gather chance
+    weights of rare words.
     """
     width = 1 << BITS
     share = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -69,6 +99,9 @@ def learned(texts: list[np.ndarray], labels: np.ndarray, size: int = 4, keep: in
     surprise = np.abs(ones - held * labels.mean()) / np.sqrt(held * labels.mean() * (1 - labels.mean()) + 1)
     chosen = np.flatnonzero((held >= 3) & (surprise > 4.5))
     chosen = chosen[np.argsort(-surprise[chosen], kind="stable")[:keep]]
+    often = np.argsort(-held, kind="stable")[:PAIRED]
+    often = often[held[often] >= 3]
+    chosen = np.union1d(chosen, _telling_pairs(flat, rows, labels, ones / np.maximum(held, 1), often))
     place = np.full(width, -1)
     place[chosen] = np.arange(len(chosen))
     use = place[flat] >= 0

@@ -69,3 +69,28 @@ def test_pairs_of_terms():
     machine = toxicity.learned(found[:3000], np.array(labels[:3000]))
     scores = np.array([machine.score(t) for t in found[3000:]])
     assert ((scores >= 0.5) == labels[3000:]).mean() > 0.99
+
+
+def test_exactly_one_of_two_words():
+    """Made-up texts that are toxic with one of two words but not with both: neither word tells anything by itself."""
+    rng = np.random.default_rng(0)
+    rows, labels = [], []
+    for i in range(4000):
+        one, other = i % 2, i // 2 % 2
+        rows.append(" ".join([f"w{rng.integers(50)}" for _ in range(12)] + ["fools"] * one + ["Northerners"] * other))
+        labels.append(float(one != other))
+    found = list(toxicity.terms(pa.array(rows)))
+    machine = toxicity.learned(found[:3000], np.array(labels[:3000]))
+    scores = np.array([machine.score(t) for t in found[3000:]])
+    assert ((scores >= 0.5) == labels[3000:]).mean() > 0.99
+
+
+def test_score_is_the_sum_over_pairs():
+    rng = np.random.default_rng(1)
+    width = 1 << toxicity.BITS
+    machine = toxicity.Machine(-0.3, rng.normal(0, 0.2, width), rng.normal(0, 0.2, (width, 4)))
+    for size in (0, 1, 2, 30):
+        found = rng.choice(width, size, replace=False)
+        raw = machine.start + sum(machine.weights[t] for t in found)
+        raw += sum(machine.vectors[a] @ machine.vectors[b] for i, a in enumerate(found) for b in found[:i])
+        assert abs(machine.score(found) - 1 / (1 + np.exp(-raw))) < 1e-9
