@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.context import Context
-from dayloom.operators import activity, calendars, changes, completions, recurrence, reports, runs, tasks, timeline, versions, weather
+from dayloom.operators import activity, calendars, changes, completions, projects, recurrence, reports, runs, tasks
+from dayloom.operators import timeline, versions, weather
 from dayloom.plans import digests, outbox, reviews, sections
-from dayloom.session import scratch_path
+from dayloom.session import materialize, scratch_path
 from dayloom.operators.weather import FIRST_DAY_FIELDS
 from dayloom.sources import batches, forecasts
 
@@ -462,6 +463,36 @@ def postponed_tasks(spark: SparkSession, base: str) -> DataFrame:
     return tasks.postponed_tasks(Context(spark, base).landed.task_changes)
 
 
+def completion_punctuality(spark: SparkSession, base: str) -> DataFrame:
+    """Per member and week: tasks completed on time, late or without a due date."""
+    ctx = Context(spark, base)
+    return completions.completion_punctuality(ctx.completed, ctx.landed.task_changes, ctx.landed.members)
+
+
+def missed_digests(spark: SparkSession, base: str, path: str | None = None, requested_at=None) -> DataFrame:
+    """Find digests that were due but never requested, and write the requests that make them up.
+
+    The requests go to the new folder ``path`` with the columns of ``digest_requests``;
+    ``requested_at`` is the present by default.
+    """
+    ctx = Context(spark, base)
+    missed = materialize(runs.missed_digests(ctx.runs, ctx.landed.members), "missed")
+    at = F.current_timestamp() if requested_at is None else F.lit(requested_at).cast("timestamp")
+    runs.as_requests(missed, ctx.landed.digest_requests, at).write.parquet(path or scratch_path(spark, "requests"))
+    return missed
+
+
+def project_history(spark: SparkSession, base: str, cutoff=None, since=None, table: str | None = None) -> DataFrame:
+    """Add the project lists fetched after ``since`` up to ``cutoff`` to a stored table; return the projects' history.
+
+    ``table`` and the window are those of :func:`calendar_items_upsert`.
+    """
+    snapshots = _landed_between(Context(spark, base).landed.service_snapshots, "fetched_at", since, cutoff)
+    table = table or scratch_path(spark, "projects")
+    batches.write_batch(projects.project_states(snapshots), table, batches.window_name(since, cutoff))
+    return projects.project_history(batches.read_batches(spark, table))
+
+
 def snapshot_fetch_health(spark: SparkSession, base: str) -> DataFrame:
     """Per resource and UTC date: fetches, failures and users without a good fetch."""
     return reports.snapshot_fetch_health(Context(spark, base).landed.service_snapshots)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayloom.functions.times import local_date
+from dayloom.functions.times import local_date, parse_iso_date
+from dayloom.operators.asof import latest_at_or_before
 from dayloom.operators.timeline import keep_first
 
 RUN = ["user_id", "as_of"]
@@ -100,3 +101,23 @@ def daily_completion_trend(completions: DataFrame, members: DataFrame) -> DataFr
         F.countDistinct("task_id").alias("distinct_tasks"),
         F.countDistinct("content").alias("distinct_texts"),
     )
+
+
+def completion_punctuality(completions: DataFrame, changes: DataFrame, members: DataFrame) -> DataFrame:
+    """Per user and Monday-starting week: completions on time, late and undated, and the days late.
+
+    Each completion is judged by the due date its task had at that instant, and by its
+    date in the member's zone.
+    """
+    done = completions.filter("completed_at is not null").join(members.select("user_id", "zone"), "user_id")
+    done = done.select("user_id", "task_id", "completed_at", local_date("completed_at", "zone").alias("day"))
+    due = changes.groupBy("user_id", "task_id", "changed_at").agg(F.max(parse_iso_date("due_date")).alias("due"))
+    done = latest_at_or_before(done, due, ["user_id", "task_id"], "completed_at", "changed_at", carry=["due"])
+    late = F.datediff("day", "due")
+    return done.groupBy("user_id", F.date_trunc("week", "day").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("completions"),
+        F.count(F.when(late <= 0, 1)).alias("on_time"),
+        F.count(F.when(late > 0, 1)).alias("late"),
+        F.count(F.when(F.col("due").isNull(), 1)).alias("undated"),
+        F.coalesce(F.sum(F.when(late > 0, late)), F.lit(0)).cast("long").alias("days_late"),
+    )

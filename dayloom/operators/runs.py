@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dayloom.functions.times import clock_24h, local_date, local_midnight
 
 RUN_KEY = ["user_id", "kind", "as_of"]
+# The local times at which digests are due.
+DUE_TIMES = {"agenda": "05:30", "journal": "20:00"}
 
 
 def digest_runs(requests: DataFrame, members: DataFrame) -> DataFrame:
@@ -76,3 +78,33 @@ def request_lateness_report(requests: DataFrame, runs: DataFrame) -> DataFrame:
         F.max(F.when(late, lateness)).alias("max_lateness_seconds"),
         F.countDistinct("user_id").alias("users"),
     )
+
+
+def missed_digests(runs: DataFrame, members: DataFrame, due_times: dict[str, str] = DUE_TIMES) -> DataFrame:
+    """Digests that were due between the first and the last run of all, but have no run on that local date.
+
+    ``due_times`` gives each kind's local time, which holds across clock changes.
+    Nothing is due before a member's ``created_at``.
+    """
+    first, last = runs.agg(F.min(F.unix_micros("as_of")), F.max(F.unix_micros("as_of"))).first()
+    first, last = (F.timestamp_micros(F.lit(at).cast("long")) for at in (first, last))
+    dates = F.sequence(local_date(first, "zone"), local_date(last, "zone"))
+    times = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(at).alias("at")) for kind, at in due_times.items()])
+    due = members.select("user_id", "zone", "created_at", F.explode(dates).alias("local_date"))
+    due = due.select("*", F.inline(times))
+    wall = F.concat_ws(" ", F.col("local_date").cast("string"), "at").cast("timestamp")
+    due = due.withColumn("as_of", F.to_utc_timestamp(wall, F.col("zone")))
+    due = due.filter(F.col("as_of").between(first, last) & (F.col("as_of") >= F.col("created_at")))
+    day = ["user_id", "kind", "local_date"]
+    return due.join(runs.select(*day), day, "left_anti").select(*day, "as_of")
+
+
+def as_requests(missed: DataFrame, requests: DataFrame, requested_at: F.Column) -> DataFrame:
+    """Digests as new requests for the member's home place, with ids above all those of ``requests``."""
+    last = requests.agg(F.max("request_id")).first()[0] or 0
+    return missed.select(
+        (F.lit(last + 1) + F.monotonically_increasing_id()).alias("request_id"),
+        *RUN_KEY,
+        requested_at.alias("requested_at"),
+        F.lit(None).cast("string").alias("place_name"),
+    )
