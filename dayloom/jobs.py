@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.context import Context
-from dayloom.operators import activity, calendars, changes, completions, projects, recurrence, reports, runs, tasks
-from dayloom.operators import timeline, versions, weather
+from dayloom.operators import activity, calendars, changes, completions, corrections, hours, projects, recurrence
+from dayloom.operators import reports, runs, tasks, timeline, versions, weather
 from dayloom.plans import digests, outbox, reviews, sections
 from dayloom.session import materialize, scratch_path
 from dayloom.operators.weather import FIRST_DAY_FIELDS
@@ -469,6 +469,22 @@ def completion_punctuality(spark: SparkSession, base: str) -> DataFrame:
     return completions.completion_punctuality(ctx.completed, ctx.landed.task_changes, ctx.landed.members)
 
 
+def planned_and_spent_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Per member and local hour: busy minutes, tracked and productive seconds, completed tasks."""
+    ctx = Context(spark, base)
+    members = ctx.landed.members
+    blocks = reports.busy_blocks_per_day(ctx.event_times, members)
+    return hours.planned_and_spent_hours(blocks, ctx.activity_rows, ctx.completed, members)
+
+
+def journal_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Per journal run: activities and completed tasks that it showed otherwise than all landed data do."""
+    ctx = Context(spark, base)
+    return corrections.journal_corrections(
+        ctx.runs, ctx.activity_totals, ctx.landed.activity_reports, ctx.completed_since, ctx.completed
+    )
+
+
 def missed_digests(spark: SparkSession, base: str, path: str | None = None, requested_at=None) -> DataFrame:
     """Find digests that were due but never requested, and write the requests that make them up.
 
