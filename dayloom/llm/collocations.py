@@ -26,6 +26,8 @@ DENSE_PAIRS = 1 << 16
 HEAD = 1 << 20
 # Pairs that a task gathers before it counts them, at about 80 bytes each.
 GATHERED = 1 << 20
+# Sequences are stored in rows of about this many words: Parquet readers hold thousands of rows at once.
+ROW_WORDS = 1000
 PAIRS = "left int, right int, n long"
 SEQUENCES = "words array<int>, starts array<int>"
 
@@ -63,6 +65,14 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return ordered.select(*rows.columns, (F.col("before") + F.col("at") % (1 << 33)).cast("int").alias("id"))
 
 
+def _in_rows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Both arrays in rows of about ``ROW_WORDS`` elements, cut only at some of ``ends``, the last of which ends the arrays."""
+    cuts = np.searchsorted(ends, np.arange(ROW_WORDS, len(words), ROW_WORDS))
+    offsets = pa.array(np.unique(np.concatenate([[0], ends[cuts], ends[-1:]])).astype(np.int32))
+    columns = [pa.ListArray.from_arrays(offsets, pa.array(a.astype(np.int32))) for a in (words, starts)]
+    return pa.record_batch(columns, ["words", "starts"])
+
+
 def word_sequences(texts: DataFrame, words: DataFrame, limit: int) -> DataFrame:
     """The numbers of all texts' words, with -1 for rare words, breaks and the end of each text.
 
@@ -89,8 +99,7 @@ def word_sequences(texts: DataFrame, words: DataFrame, limit: int) -> DataFrame:
                 place = pc.index_in(coded.dictionary, of_lang["word"].combine_chunks()).fill_null(len(of_lang))
                 row = ids[place.to_numpy()][coded.indices.to_numpy()]
                 row = row[np.append(row[1:] >= 0, True) | (row >= 0)]  # one -1 in place of several
-                row = pa.array([row], pa.list_(pa.int32()))
-                yield pa.record_batch([row, row], ["words", "starts"])
+                yield _in_rows(row, row, np.flatnonzero(row < 0) + 1)
 
     return map_batches(texts.select("lang", "text"), encode, SEQUENCES)
 
@@ -153,8 +162,8 @@ def longer_phrases(sequences: DataFrame, pairs: DataFrame, length: int, limit: i
             edges = np.bincount(at, minlength=len(words) + 1)
             edges[: len(words) + 1] -= np.bincount(at + length + 2, minlength=len(words) + 1)[: len(words) + 1]
             kept = np.cumsum(edges)[:-1] > 0
-            columns = [pa.array([a[kept].astype(np.int32)], pa.list_(pa.int32())) for a in (words, found)]
-            yield pa.record_batch(columns, ["words", "starts"])
+            last = (words < 0) | ~np.append(kept[1:], False)  # no phrase goes on after these
+            yield _in_rows(words[kept], found[kept], np.flatnonzero(last[kept]) + 1)
 
     return map_batches(sequences, extend, SEQUENCES)
 

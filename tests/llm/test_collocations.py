@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from dayloom.llm.collocations import collocations, tile_counts
+from dayloom.llm.collocations import ROW_WORDS, collocations, longer_phrases, tile_counts, word_sequences
 
 SCHEMA = "doc_id long, text string, lang string, word string, n int"
 
@@ -78,3 +78,13 @@ def test_dense_and_sparse_tiles():
     right = np.concatenate([rng.integers(1024, 1400, 200_000), rng.integers(0, 1 << 31, 5000), [(1 << 31) - 1] * 2])
     found = {(a, b): n for a, b, n in zip(*(c.tolist() for c in tile_counts(left, right)))}
     assert found == Counter(zip(left.tolist(), right.tolist()))
+
+
+def test_sequences_are_stored_in_short_rows(spark):
+    texts = spark.createDataFrame([("en", "a b. " * 5000)], "lang string, text string")
+    words = spark.createDataFrame([("en", "a", 0), ("en", "b", 1)], "lang string, word string, id int")
+    pairs = spark.createDataFrame([(0, 1, 0)], "left int, right int, id int")
+    sequences = word_sequences(texts, words, limit=10)
+    for rows in (sequences, longer_phrases(sequences, pairs, 1, limit=10)):
+        sizes = [len(r.words) for r in rows.collect()]
+        assert sum(sizes) == 15_000 and max(sizes) < 2 * ROW_WORDS
