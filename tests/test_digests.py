@@ -107,3 +107,19 @@ def test_backfill_windows_with_one_state_folder(spark, small, scratch):
     want = ctx.runs.join(parts, ["kind", "local_date"], "left_semi")
     assert got.count() == want.count()
     assert got.select("kind", "user_id", "as_of").exceptAll(want.select("kind", "user_id", "as_of")).count() == 0
+
+
+def test_backfill_builds_the_messages_of_all_batches_in_one_pass(spark, scratch):
+    rows = [(user, kind, f"2026-01-0{day} 06:00:00") for user in (1, 2) for kind in ("agenda", "journal") for day in (1, 2, 3)]
+    requests = spark.createDataFrame(rows, "user_id long, kind string, as_of string").withColumn("as_of", F.col("as_of").cast("timestamp"))
+    runs, built = requests.withColumn("local_date", F.to_date("as_of")), []
+
+    def build(wanted):
+        built.append(wanted.count())
+        return wanted.select("*", *[F.lit("x").alias(c) for c in outbox.OUTBOX_COLUMNS[4:]])
+
+    requests = requests.withColumn("requested_at", F.col("as_of"))
+    for until, expected in (("2026-01-03", [8]), ("2026-01-03", [8])):  # the second call finds all finished
+        args = (spark, build, runs, requests, ("2026-01-01", until), f"{scratch}/outbox", f"{scratch}/state")
+        assert len(outbox.backfill(*args, batch_size=1)) == 4 and built == expected
+    assert outbox.read_outbox(spark, f"{scratch}/outbox").count() == 8
