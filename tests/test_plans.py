@@ -41,6 +41,11 @@ def test_landed_rows_are_shuffled_once(spark, small):
     assert sum("report_date" in keys for keys in exchanges(activity_day_rows(ctx.landed.activity_reports, ctx.runs))) <= 2
 
 
+def test_rows_brought_together_by_user_are_not_shuffled_again_by_run(spark, small):
+    keys = exchanges(Context(spark, small).sections)
+    assert keys and not any("user_id" in k and "as_of" in k for k in keys)
+
+
 def test_rendered_digests_are_not_shuffled_to_their_members(spark, small):
     """Of all rows with sections, only those that are written go through another exchange."""
     plan = Context(spark, small).messages._jdf.queryExecution().optimizedPlan().toString()
