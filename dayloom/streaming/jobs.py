@@ -155,6 +155,9 @@ def activity_totals_view(spark: SparkSession, table: str) -> DataFrame:
 
 # --- digests as requests arrive -------------------------------------------
 
+# Up to this many runs (some tens of MB) are broadcast.
+BROADCAST_RUNS = 500_000
+
 
 def digest_requests_stream(
     spark: SparkSession,
@@ -194,5 +197,9 @@ def outbox_stream_view(spark: SparkSession, outbox: str) -> DataFrame:
     from dayloom.plans.outbox import OUTBOX_COLUMNS
 
     rows = read_batches(spark, os.path.join(outbox, "messages"))
-    latest = rows.groupBy(*RUN_KEY).agg(F.max_by(F.struct(*OUTBOX_COLUMNS), "batch").alias("m"))
-    return latest.select(*[f"m.{c}" for c in OUTBOX_COLUMNS])
+    again = rows.groupBy(*RUN_KEY).agg(F.max("batch").alias("latest"), F.min("batch").alias("first"))
+    again = again.filter("first < latest").select("latest", *[F.col(c).alias(f"_{c}") for c in RUN_KEY])
+    if again.count() <= BROADCAST_RUNS:  # few runs are built again, so the messages themselves are not shuffled
+        again = F.broadcast(again)
+    same_run = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RUN_KEY]
+    return rows.join(again, same_run, "left").filter("latest is null or batch = latest").select(*OUTBOX_COLUMNS)

@@ -6,6 +6,7 @@ import os
 
 
 from dayloom.operators import versions
+from dayloom.sources.batches import write_batch
 from dayloom.sources.tables import SCHEMAS
 from dayloom.streaming import jobs as streams
 
@@ -112,3 +113,19 @@ def test_a_retry_with_another_place_replaces_the_message(spark, scratch):
         streams.digest_requests_stream(spark, landing + "/*", scratch, outbox, ck)
         [message] = streams.outbox_stream_view(spark, outbox).collect()
         assert ("Dry &amp; mild" in message.html_body) == (place == "Home")
+
+
+def test_the_latest_of_repeated_messages_is_found_without_moving_their_texts(spark, scratch):
+    day = dt.date(2026, 10, 20)
+    for batch, users in enumerate([[1, 2], [2, None], [2, 3, None]]):
+        rows = [("agenda", day, user, T0, "a", "a", "s", "t", f"made up in {batch}") for user in users]
+        schema = (
+            "kind string, local_date date, user_id bigint, as_of timestamp, sender string, recipient string, "
+            "subject string, text_body string, html_body string"
+        )
+        write_batch(spark.createDataFrame(rows, schema), f"{scratch}/messages", batch)
+    found = streams.outbox_stream_view(spark, scratch)
+    assert {r.user_id: r.html_body[-1] for r in found.collect()} == {1: "0", 2: "2", 3: "2", None: "2"}
+    assert found.count() == 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Aggregate" in line and "html_body" in line]
